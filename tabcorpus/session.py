@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tabcorpus") -> SparkSession:
@@ -22,6 +22,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tabco
              .config("spark.sql.adaptive.skewJoin.enabled", "true")
              .config("spark.sql.session.timeZone", "UTC")
              .config("spark.ui.enabled", "false")
+             .config("spark.ui.showConsoleProgress", "false")
              .config("spark.driver.memory", "8g")
              .config("spark.sql.execution.arrow.pyspark.enabled", "true")
              .getOrCreate())
@@ -56,3 +57,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the checkpoint folder for one run."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.
+
+    This cuts the lineage of a plan that later steps use many times, so each
+    use scans a stored table instead of recomputing (and re-planning) the whole
+    subtree; a lost executor then costs one stage, not the full lineage.
+    """
+    spark = df.sparkSession
+    path = scratch_folder(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -130,10 +130,13 @@ def curated_flag(curated_roots: Iterable[str] | None = None) -> Column:
     return F.regexp_replace(F.col("root"), "/+$", "").isin(roots)
 
 
-def mark_curated(resolved: DataFrame, curated_roots: Iterable[str] | None = None) -> DataFrame:
+def mark_curated(resolved: DataFrame, curated_roots: Iterable[str] | None = None,
+                 curated_column: str | None = None) -> DataFrame:
     """Records without any filter label in curated roots become
-    (curated, accepted, true)."""
-    unlabelled = (curated_flag(curated_roots)
+    (curated, accepted, true).  ``curated_column`` names a boolean column that
+    decides curation per row instead of the root's name."""
+    flag = F.coalesce(F.col(curated_column), F.lit(False)) if curated_column else curated_flag(curated_roots)
+    unlabelled = (flag
                   & F.col("filter_status").isNull() & F.col("filter_accepted").isNull())
     return (resolved
             .withColumn("_unl", unlabelled)

@@ -34,16 +34,22 @@ def index_records(records: DataFrame, packed: DataFrame | None = None, *,
                   filter_policy: str = "include_all", missing_value_policy: str = "allow_any",
                   id_prefix: str = C.DEFAULT_ID_PREFIX, train_ratio: float = C.DEFAULT_TRAIN_RATIO,
                   val_ratio: float = C.DEFAULT_VAL_RATIO,
-                  curated_roots: Iterable[str] | None = None) -> DataFrame:
+                  curated_roots: Iterable[str] | None = None,
+                  root_flags: DataFrame | None = None) -> DataFrame:
     """Every discovered ('ok') catalog row with its manifest fields and flags.
 
     Flags: ``filter_kept`` (kept by the filter policy), ``kept`` (also kept by
-    the missing-value policy).  Rows not kept by the filter policy carry a null
+    the missing-value policy).  ``root_flags`` (root, curated), when given,
+    limits indexing to its roots and decides curation per root.  Rows not kept by the filter policy carry a null
     missing-value status.  Under allow_any no packed row is read.
     """
     C.check_ratios(train_ratio, val_ratio)
     resolved = C.resolve(C.scan_ok(records))
-    marked = C.mark_curated(resolved, curated_roots).withColumn(
+    curated_column = None
+    if root_flags is not None:
+        resolved = resolved.join(root_flags.select("root", F.col("curated").alias("_curated")), "root", "inner")
+        curated_column = "_curated"
+    marked = C.mark_curated(resolved, curated_roots, curated_column).withColumn(
         "filter_kept", C.selected_by_policy(filter_policy))
     kept_by_filter = marked.filter(F.col("filter_kept"))
     dropped_by_filter = (marked.filter(~F.col("filter_kept"))

@@ -56,12 +56,14 @@ def test_canonical_identity(spark):
 
 
 def test_missing_policy_forbid_any(spark):
-    recs = [("/r/curated", "shard_00001", i, '{"n_classes": 2}', None, T0) for i in range(3)]
-    packed = [("/r/curated", "shard_00001", "train", 0, 0, [0.0, 1.0], 0),
-              ("/r/curated", "shard_00001", "test", 0, 1, [1.0, 2.0], 1),
-              ("/r/curated", "shard_00001", "train", 1, 0, [float("nan"), 1.0], 0),
-              ("/r/curated", "shard_00001", "test", 1, 1, [1.0, 2.0], 1),
-              ("/r/curated", "shard_00001", "train", 2, 0, [1.0, 2.0], 1)]
+    # A generated root: records without filter fields keep a missing status,
+    # so include_all warns about them.
+    recs = [("/r/generated", "shard_00001", i, '{"n_classes": 2}', None, T0) for i in range(3)]
+    packed = [("/r/generated", "shard_00001", "train", 0, 0, [0.0, 1.0], 0),
+              ("/r/generated", "shard_00001", "test", 0, 1, [1.0, 2.0], 1),
+              ("/r/generated", "shard_00001", "train", 1, 0, [float("nan"), 1.0], 0),
+              ("/r/generated", "shard_00001", "test", 1, 1, [1.0, 2.0], 1),
+              ("/r/generated", "shard_00001", "train", 2, 0, [1.0, 2.0], 1)]
     idx = M.index_records(spark.createDataFrame(recs, CAT), spark.createDataFrame(packed, PACKED),
                           missing_value_policy="forbid_any")
     got = {r.dataset_index: (r.missing_value_status, r.kept) for r in idx.collect()}
@@ -69,6 +71,9 @@ def test_missing_policy_forbid_any(spark):
     summary = M.summary(idx, "include_all", "forbid_any").first()
     assert (summary.discovered, summary.selected, summary.excluded) == (3, 1, 2)
     assert summary.warnings == ["excluded_by_missing_values", "unfiltered_records"]
+    curated = M.index_records(spark.createDataFrame([("/r/curated", "shard_00001", 0, '{"n_classes": 2}', None, T0)],
+                                                    CAT))
+    assert M.summary(curated, "include_all", "allow_any").first().warnings == []
 
 
 def test_split_recombine_modes(spark):

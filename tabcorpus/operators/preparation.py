@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions.hashing import draw_key
 from ..functions.text import is_blank, is_number_text, parse_number, ustrip
-from .ranking import bucketed_take, hex_prefix_bucket
+from .ranking import bucket_counts, bucketed_take, hex_prefix_bucket
 
 RAW_COLUMNS = ["task_id", "row_key", "cells", "target"]
 REGRESSION_LISTING_TYPE = "Supervised Regression"
@@ -113,38 +113,41 @@ def subsample(ok_typed: DataFrame, new_instances: int = 200, seed: int = 0) -> D
 
     Adds ``row_index``: the 0-based rank of (row_key, draw order) in the
     sample.  Keeps cells, target and task.
+
+    The raw rows are read twice: once for one aggregation of rows per (task,
+    stratum, hash bucket), from which class sizes, feasibility and quotas all
+    follow on small tables, and once to take rows against those bounds.
     """
     if new_instances <= 0:
         raise ValueError("new_instances must be positive")
     k = int(new_instances)
+    cls = F.col("task") == "classification"
     rows = (ok_typed
             .withColumn("_h", draw_key("sample", seed, F.col("task_id"), F.col("row_key")))
-            .withColumn("_cells_text", F.to_json("cells")))
-    cls = F.col("task") == "classification"
-    per_class = (rows.groupBy("task_id", "task", F.when(cls, F.col("target")).alias("_s"))
-                 .agg(F.count(F.lit(1)).alias("_nc")))
+            .withColumn("_cells_text", F.to_json("cells"))
+            .withColumn("_stratum", F.when(cls, F.col("target")).otherwise(F.lit(""))))
+    # task depends on task_id alone; grouping by it too keeps it at hand.
+    group = ["task_id", "task", "_stratum"]
+    bucket = hex_prefix_bucket(F.col("_h"))
+    counts = bucket_counts(rows.select(*group, "_h"), group, bucket)
+    per_class = counts.groupBy(*group).agg(F.sum("_tk_n").cast("bigint").alias("n_c"))
     per_task = (per_class.groupBy("task_id", "task")
-                .agg(F.sum("_nc").alias("_n"), F.count(F.lit(1)).alias("_c"), F.min("_nc").alias("_min_nc")))
-    infeasible = (cls & (F.col("_n") > k)
-                  & ((F.col("_min_nc") == 1) | (F.lit(k) < F.col("_c")) | ((F.col("_n") - k) < F.col("_c"))))
-    plan = per_task.withColumn("_whole", F.col("_n") <= k).withColumn("_bad", infeasible)
-    rows = rows.join(plan.select("task_id", "_whole", "_bad"), "task_id", "inner").filter(~F.col("_bad"))
-    whole = rows.filter(F.col("_whole")).withColumn("_taken", F.lit(True))
-    drawn_in = (rows.filter(~F.col("_whole"))
-                .withColumn("_stratum", F.when(cls, F.col("target")).otherwise(F.lit("")))
-                .withColumn("_k", F.lit(k).cast("bigint")))
-    counts = (drawn_in.groupBy("task_id", "_stratum", "_k").agg(F.count(F.lit(1)).alias("n_c")))
-    counts = counts.join(counts.groupBy("task_id").agg(F.sum("n_c").alias("n")), "task_id")
-    quotas = stratum_quotas(counts, ["task_id"], "_stratum", F.col("_k"))
+                .agg(F.sum("n_c").alias("n"), F.count(F.lit(1)).alias("_c"), F.min("n_c").alias("_min_nc")))
+    infeasible = (cls & (F.col("n") > k)
+                  & ((F.col("_min_nc") == 1) | (F.lit(k) < F.col("_c")) | ((F.col("n") - k) < F.col("_c"))))
+    plan = (per_task.withColumn("_whole", F.col("n") <= k).filter(~infeasible)
+                    .select("task_id", "n", "_whole"))
+    strata = per_class.join(plan, "task_id", "inner")
+    whole = strata.filter(F.col("_whole")).select(*group, F.col("n_c").alias("quota"))
+    drawn = stratum_quotas(strata.filter(~F.col("_whole")).withColumn("_k", F.lit(k).cast("bigint")),
+                           ["task_id"], "_stratum", F.col("_k")).select(*group, "quota")
     order = [F.col("_h"), F.col("row_key"), F.col("_cells_text")]
-    drawn = bucketed_take(drawn_in, ["task_id", "_stratum"], order, hex_prefix_bucket(F.col("_h")),
-                          quotas.select("task_id", "_stratum", "quota"), "quota", "_taken")
-    sample = (drawn.filter(F.col("_taken")).drop("_stratum", "_k")
-              .unionByName(whole))
+    taken = bucketed_take(rows, group, order, bucket, whole.unionByName(drawn), "quota", "_taken", counts=counts)
+    sample = taken.filter(F.col("_taken")).drop("_stratum", "_taken")
     # The sample holds at most new_instances rows per task, so this window is bounded.
     w = Window.partitionBy("task_id").orderBy("row_key", "_h", "_cells_text")
     return (sample.withColumn("row_index", (F.row_number().over(w) - 1).cast("bigint"))
-                  .drop("_h", "_cells_text", "_whole", "_bad", "_taken"))
+                  .drop("_h", "_cells_text"))
 
 
 # Profiles and encoders ----------------------------------------------------------

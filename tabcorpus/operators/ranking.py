@@ -36,21 +36,29 @@ def bucketed_positions(df: DataFrame, group: Sequence[str], order: Sequence[Colu
                   .drop(b, "_rk_off"))
 
 
+def bucket_counts(df: DataFrame, group: Sequence[str], bucket: Column) -> DataFrame:
+    """Rows per (group, bucket), as :func:`bucketed_take` uses them."""
+    return df.groupBy(*group, bucket.alias("_tk_bucket")).agg(F.count(F.lit(1)).alias("_tk_n"))
+
+
 def bucketed_take(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
                   bucket: Column, quota: DataFrame, quota_col: str = "quota",
-                  flag: str = "taken") -> DataFrame:
+                  flag: str = "taken", counts: DataFrame | None = None) -> DataFrame:
     """Add boolean ``flag``: the row is among the first ``quota`` rows of its
     group in ``order``.  ``quota`` has one row per group; groups without a quota
     take nothing.
 
     Whole buckets below the boundary are taken outright; only the bucket that
     straddles the quota needs its rank.  The window is partitioned by group and
-    bucket, so a hot group is sorted by many tasks.
+    bucket, so a hot group is sorted by many tasks.  ``counts``, from
+    :func:`bucket_counts` over the same rows, saves a pass when the caller has
+    already counted them.
     """
     group = list(group)
     b = "_tk_bucket"
     with_b = df.withColumn(b, bucket)
-    counts = with_b.groupBy(*group, b).agg(F.count(F.lit(1)).alias("_tk_n"))
+    if counts is None:
+        counts = bucket_counts(df, group, bucket)
     w = Window.partitionBy(*group).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     bounds = (counts.join(quota.select(*group, F.col(quota_col).alias("_tk_q")), on=group, how="inner")
                     .withColumn("_tk_before", F.coalesce(F.sum("_tk_n").over(w), F.lit(0)))

@@ -50,6 +50,8 @@ def _finite(c: Column) -> Column:
 def normalize(listing: DataFrame, task_type: str = "classification") -> DataFrame:
     """Typed candidates or parse rejections, one per listing row of the type.
 
+    A rejected row keeps its ids, name and procedure; its figures are null.
+
     Columns: task_id, dataset_id, name, estimation_procedure, n_instances,
     n_features, n_classes, missing_pct, minority_pct, status, reason.
     """
@@ -78,7 +80,7 @@ def normalize(listing: DataFrame, task_type: str = "classification") -> DataFram
     return (rows.withColumn("_ok", F.coalesce(ok, F.lit(False)))
             .select(
                 F.coalesce(tid, F.lit(-1)).cast("bigint").alias("task_id"),
-                F.when(F.col("_ok"), did).cast("bigint").alias("dataset_id"),
+                did.cast("bigint").alias("dataset_id"),
                 name.alias("name"),
                 ustrip(F.col("estimation_procedure")).alias("estimation_procedure"),
                 fig(n_inst).alias("n_instances"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.text import is_blank
 from ..operators import preparation as P
 from ..operators.selection import DEFAULTS, Thresholds
-from ..session import materialize
+from ..session import materialize, scratch_folder
 from ..sources.tables import RAW_CELLS, TASK_LISTING, read_table
 
 
@@ -142,10 +142,17 @@ class Preparation:
         return P.holdout(self.prepared(task_type), test_size, seed)
 
 
-def raw_row_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct raw row with its status: ok, ragged or no_target."""
-    return P.clean(read_table(spark, folder, RAW_CELLS)).select(
-        "task_id", "row_key", "n_cells", "width", "status")
+def raw_row_clean(spark: SparkSession, folder: str, quarantine_out: str | None = None) -> DataFrame:
+    """Every distinct raw row with its status: ok, ragged or no_target.
+
+    The quarantined rows (every column, with n_cells, width and status) are
+    written to a side table at ``quarantine_out``, by default a new folder
+    under the checkpoint folder, so they can be inspected or repaired.
+    """
+    cleaned = materialize(P.clean(read_table(spark, folder, RAW_CELLS)), "raw-clean")
+    out = quarantine_out or scratch_folder(spark, "raw-quarantine")
+    cleaned.filter(F.col("status") != "ok").write.mode("errorifexists").parquet(out)
+    return cleaned.select("task_id", "row_key", "n_cells", "width", "status")
 
 
 def raw_row_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -171,7 +171,9 @@ def column_profile(sample: DataFrame) -> DataFrame:
     prof = prof.withColumn("kind", kind)
     kept = F.col("kind") != "dropped"
     # Bounded by the number of columns of a task.
-    w = Window.partitionBy("task_id").orderBy(F.when(F.col("kind") == "numeric", 0).otherwise(1), "position")
+    # Numeric, then categorical, then dropped columns, so kept slots have no gaps.
+    rank = F.when(F.col("kind") == "numeric", 0).when(F.col("kind") == "categorical", 1).otherwise(2)
+    w = Window.partitionBy("task_id").orderBy(rank, "position")
     return (prof.withColumn("_r", F.when(kept, F.row_number().over(w)))
                 .withColumn("slot", F.when(kept, F.col("_r") - 1).cast("int"))
                 .drop("_num", "_r"))

@@ -193,11 +193,30 @@ def feature_pack(spark: SparkSession, folder: str) -> DataFrame:
     return Preparation.of(spark, folder).features.select("task_id", "row_index", "x")
 
 
+PREPARED_SCHEMA = "row_index bigint, task string, x array<float>, y double, task_id bigint"
+
+
 def prepare_tasks(spark: SparkSession, folder: str, task_type: str = "classification",
-                  new_instances: int = 200) -> DataFrame:
-    """Model-ready rows of every dataset of the requested kind."""
+                  new_instances: int = 200, out: str | None = None) -> DataFrame:
+    """Model-ready rows of every dataset of the requested kind.
+
+    Writes three tables under ``out`` (by default a new folder under the
+    checkpoint folder): ``quarantine``, the raw rows left out with their
+    status; ``errors``, the tasks that yield no rows and why (wrong type,
+    no clean rows, infeasible sample, non-numeric target); and ``rows``, the
+    prepared rows partitioned by task.  A task holds at most new_instances
+    prepared rows, so each task's folder is written by one task.  Returns the
+    rows as read back.
+    """
+    out = (out or scratch_folder(spark, "prepare")).rstrip("/")
     prep = Preparation.of(spark, folder, new_instances=new_instances)
-    return prep.prepared(task_type).select("task_id", "row_index", "x", "y")
+    prep.cleaned.filter(F.col("status") != "ok").write.mode("errorifexists").parquet(f"{out}/quarantine")
+    prep.errors(task_type).write.mode("errorifexists").parquet(f"{out}/errors")
+    (prep.prepared(task_type).select("task_id", "task", "row_index", "x", "y")
+         .repartition("task_id").sortWithinPartitions("task_id", "row_index")
+         .write.mode("errorifexists").partitionBy("task_id").parquet(f"{out}/rows"))
+    back = spark.read.schema(PREPARED_SCHEMA).parquet(f"{out}/rows")
+    return back.select("task_id", "row_index", "x", "y")
 
 
 def preparation_errors(spark: SparkSession, folder: str, task_type: str = "classification") -> DataFrame:

@@ -82,6 +82,18 @@ def test_profile_encode_pack(spark):
     assert y == {0: 1, 1: 0, 2: 1, 3: 0}
 
 
+def test_slots_skip_dropped_columns(spark):
+    # A constant and an all-null column come before a categorical one; kept
+    # columns still take slots 0..k-1 without gaps.
+    rows = [(2, i, ["7", None, "a" if i % 2 else "b", str(i)], "c" + str(i % 2)) for i in range(6)]
+    sample = P.subsample(typed(spark, rows), 200)
+    prof = {r.position: (r.kind, r.slot) for r in P.column_profile(sample).collect()}
+    assert prof == {0: ("dropped", None), 1: ("dropped", None), 2: ("categorical", 1), 3: ("numeric", 0)}
+    vocab = P.vocabulary(sample, P.column_profile(sample))
+    widths = {len(r.x) for r in P.pack_features(sample, P.column_profile(sample), vocab).collect()}
+    assert widths == {2}
+
+
 def test_holdout_fallback_and_disjoint(spark):
     prepared = spark.createDataFrame([(1, i, [float(i)], float(v)) for i, v in enumerate([0, 0, 0, 1])],
                                      "task_id bigint, row_index bigint, x array<float>, y double")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..operators import catalog as C
 from ..operators import manifest as M
 from ..operators import packed as P
+from ..session import materialize, scratch_folder
 from ..sources.tables import CATALOG_RECORDS, PACKED_ROWS, TEACHER_PROBS, read_table
 
 KEY = C.KEY
@@ -27,9 +28,17 @@ def _packed(spark: SparkSession, folder: str) -> DataFrame:
 
 # Catalog ------------------------------------------------------------------
 
-def catalog_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct catalog rows with their JSON status and settled digest."""
-    return C.scan(_records(spark, folder)).select(*KEY, "status", "digest", "digest_source")
+def catalog_scan(spark: SparkSession, folder: str, quarantine_out: str | None = None) -> DataFrame:
+    """Distinct catalog rows with their JSON status and settled digest.
+
+    Rows that are not 'ok' are written, whole and with their status as the
+    reason, to a side table at ``quarantine_out`` (by default a new folder
+    under the checkpoint folder)."""
+    scanned = materialize(C.scan(_records(spark, folder)).drop("v"), "catalog-scan")
+    out = quarantine_out or scratch_folder(spark, "catalog-quarantine")
+    (scanned.filter(F.col("status") != "ok").withColumnRenamed("status", "reason")
+            .write.mode("errorifexists").parquet(out))
+    return scanned.select(*KEY, "status", "digest", "digest_source")
 
 
 def catalog_checksum_verify(spark: SparkSession, folder: str) -> DataFrame:

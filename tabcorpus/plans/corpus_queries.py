@@ -14,6 +14,7 @@ from ..operators import manifest as M
 from ..operators import packed as P
 from ..session import materialize, scratch_folder
 from ..sources.tables import CATALOG_RECORDS, PACKED_ROWS, TEACHER_PROBS, read_table
+from .storage_jobs import read_manifest, store_manifest
 
 KEY = C.KEY
 
@@ -157,11 +158,39 @@ def indexed(spark: SparkSession, folder: str, *, filter_policy: str = "include_a
                            train_ratio=train_ratio, val_ratio=val_ratio, curated_roots=curated_roots)
 
 
-def build_manifest(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """Manifest rows of every selected dataset."""
+def manifest_of(spark: SparkSession, folder: str, **params) -> DataFrame:
+    """Manifest rows of every selected dataset, not written."""
     return M.manifest_rows(indexed(spark, folder, **params))
 
 
+def build_manifest(spark: SparkSession, folder: str, out: str | None = None,
+                   filter_policy: str = "include_all", missing_value_policy: str = "allow_any",
+                   **params) -> DataFrame:
+    """The indexing job: catalogs (and packed rows under forbid_any) to a
+    stored manifest.
+
+    Under ``out`` (by default a new folder under the checkpoint folder) it
+    writes ``quarantine``, the catalog rows that are not valid JSON objects
+    with the reason; then, when something is discovered and selected, the
+    manifest in manifest order with locators relative to ``out`` and, last,
+    the one-row version-3 contract carrying the build summary.  Nothing
+    discovered or nothing selected is an error: no manifest is written and
+    no rows are returned.  Returns the manifest rows as read back.
+    """
+    out = (out or scratch_folder(spark, "manifest-build")).rstrip("/")
+    records = _records(spark, folder)
+    (C.scan(records).filter(F.col("status") != "ok").drop("v").withColumnRenamed("status", "reason")
+         .write.mode("errorifexists").parquet(f"{out}/quarantine"))
+    idx = materialize(indexed(spark, folder, filter_policy=filter_policy,
+                              missing_value_policy=missing_value_policy, **params), "manifest-index")
+    summary = M.summary(idx, filter_policy, missing_value_policy)
+    counts = summary.select("discovered", "selected").first()
+    if counts is None or not counts["discovered"] or not counts["selected"]:
+        return spark.createDataFrame([], idx.select(*M.MANIFEST_COLUMNS).schema)
+    store_manifest(idx.filter(F.col("kept")).select(*M.MANIFEST_COLUMNS, "root", "shard_relpath"), out, summary)
+    return read_manifest(spark, out).select(*M.MANIFEST_COLUMNS)
+
+
 def build_summary(spark: SparkSession, folder: str, filter_policy: str = "include_all",
                   missing_value_policy: str = "allow_any", **params) -> DataFrame:
     """One-row summary of a manifest build."""
@@ -172,32 +201,32 @@ def build_summary(spark: SparkSession, folder: str, filter_policy: str = "includ
 
 def manifest_inspect(spark: SparkSession, folder: str) -> DataFrame:
     """Dataset counts of the manifest by six groupings."""
-    return M.inspect(build_manifest(spark, folder))
+    return M.inspect(manifest_of(spark, folder))
 
 
 def task_split_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per task kind: datasets, train and test coverage, feature range, roots, ids."""
-    return M.task_split_coverage(build_manifest(spark, folder))
+    return M.task_split_coverage(manifest_of(spark, folder))
 
 
 def class_count_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Classification datasets per class count."""
-    return M.class_count_histogram(build_manifest(spark, folder))
+    return M.class_count_histogram(manifest_of(spark, folder))
 
 
 def manifest_profile(spark: SparkSession, folder: str) -> DataFrame:
     """One-row profile of the manifest."""
-    return M.profile(build_manifest(spark, folder))
+    return M.profile(manifest_of(spark, folder))
 
 
 def top_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The ten shard paths holding the most datasets."""
-    return M.top_shards(build_manifest(spark, folder))
+    return M.top_shards(manifest_of(spark, folder))
 
 
 def split_row_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Training and test rows per manifest split."""
-    return M.split_row_totals(build_manifest(spark, folder))
+    return M.split_row_totals(manifest_of(spark, folder))
 
 
 def _located_manifest(spark: SparkSession, folder: str, extra=()) -> DataFrame:

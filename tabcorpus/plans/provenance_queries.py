@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..operators import catalog as C
 from ..operators import manifest as M
 from ..operators import provenance as V
+from ..session import materialize, scratch_folder
 from ..sources.tables import CATALOG_RECORDS, HANDOFF_FILES, read_table
 from .corpus_queries import latest_per_key
 
@@ -39,11 +40,13 @@ def handoff_verify(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_manifest_with_handoff(spark: SparkSession, folder: str, handoff_path: str | None = None,
-                                **params) -> DataFrame:
+                                out: str | None = None, **params) -> DataFrame:
     """Manifest rows of the generated and curated folders of verified handoffs.
 
     Only a handoff whose verdict is 'ok' is indexed; its curated folder alone
     counts as curated.  ``handoff_path`` restricts the job to one handoff.
+    The build summary and the handoffs' provenance are written side by side
+    under ``out`` (by default a new folder under the checkpoint folder).
     """
     ok = verified_handoffs(spark, folder).filter(F.col("verdict") == "ok")
     if handoff_path is not None:
@@ -52,7 +55,14 @@ def build_manifest_with_handoff(spark: SparkSession, folder: str, handoff_path:
              .unionByName(ok.filter(F.col("curated_dir").isNotNull())
                           .select(F.col("curated_dir").alias("root"), F.lit(True).alias("_curated")))
              .groupBy("root").agg(F.bool_or("_curated").alias("curated")))
-    idx = M.index_records(read_table(spark, folder, CATALOG_RECORDS), None, root_flags=roots, **params)
+    idx = materialize(M.index_records(read_table(spark, folder, CATALOG_RECORDS), None, root_flags=roots,
+                                      **params), "handoff-index")
+    out = (out or scratch_folder(spark, "handoff-manifest")).rstrip("/")
+    M.summary(idx, params.get("filter_policy", "include_all"), params.get("missing_value_policy", "allow_any")) \
+        .write.mode("errorifexists").parquet(f"{out}/summary")
+    ok.select("path", "schema_version", "generate_run_id", "generated_corpus_id", "generated_dir", "curated_dir",
+              "teacher_split", "verdict") \
+        .write.mode("errorifexists").parquet(f"{out}/handoff_provenance")
     return M.manifest_rows(idx).select("dataset_id", "dataset_identity_key", "source_shard_relpath",
                                        "dataset_index", "split", "task", "filter_status", "filter_accepted")
 

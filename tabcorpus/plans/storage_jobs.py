@@ -163,12 +163,15 @@ def manifest_store(spark: SparkSession, folder: str, out: str | None = None) ->
 
 
 def load_corpus(manifest: DataFrame, records: DataFrame, packed: DataFrame, *,
-                allow_missing_values: bool = False, expected_task: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """(rows, refused) of a located manifest.
+                allow_missing_values: bool = False,
+                expected_task: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(rows, refused, tasks) of a located manifest.
 
     rows: dataset_name, task, position, x, y of every dataset that passes the
     catalog lookup, both part scans, the missing-value rule, the expected task
     and has a unique name.  refused: one row per refused dataset and reason.
+    tasks: one record per loaded dataset with its name, kind, split, row
+    count, vector width and class count, from the part scans' aggregates.
     """
     key = C.KEY
     look = M.catalog_lookup(manifest, records).select(*key, "dataset_identity_key", "status")
@@ -176,7 +179,9 @@ def load_corpus(manifest: DataFrame, records: DataFrame, packed: DataFrame, *,
     one = distinct.groupBy(*key).agg(F.max("record_json").alias("record_json"))
     named = M.resolve_names(manifest.join(one, key, "left"))
     scans = (P.packed_scan(manifest.select(*key).distinct(), packed)
-             .groupBy(*key).agg(F.bool_and(F.col("status") == "ok").alias("_scan_ok")))
+             .groupBy(*key).agg(F.bool_and(F.col("status") == "ok").alias("_scan_ok"),
+                                 F.sum("rows").cast("bigint").alias("_rows"),
+                                 F.max("max_width").cast("bigint").alias("_width")))
     nonfinite = P.nonfinite_status(packed.select(*key, "x", "y")).select(*key, F.col("status").alias("_nf"))
     j = (named.join(look.select(*key, F.col("status").alias("_lookup")), key, "left")
               .join(scans, key, "left").join(nonfinite, key, "left"))
@@ -189,23 +194,32 @@ def load_corpus(manifest: DataFrame, records: DataFrame, packed: DataFrame, *,
     judged = j.withColumn("reason", reason)
     refused = judged.filter(F.col("reason").isNotNull()).select("dataset_identity_key", *key, "name", "reason")
     good = judged.filter(F.col("reason").isNull()).select(*key, F.col("name").alias("dataset_name"), "task")
+    tasks = judged.filter(F.col("reason").isNull()).select(
+        F.col("name").alias("dataset_name"), "task", "dataset_identity_key", "split",
+        F.col("_rows").alias("n_rows"), F.col("_width").alias("n_features"), "n_classes", *key)
     rows = P.split_recombine(packed.select(*key, "part", "row_index", "x", "y"), good)
     out = (rows.join(good, key, "inner")
                .select("dataset_name", "task", "position", "x", F.col("y").cast("bigint").alias("y"), "row_index",
                        *key))
-    return out, refused
+    return out, refused, tasks
 
 
 def load_datasets(spark: SparkSession, folder: str, allow_missing_values: bool = False,
-                  expected_task: str | None = None) -> DataFrame:
+                  expected_task: str | None = None, out: str | None = None) -> DataFrame:
     """Build and store the manifest, verify its contract, and load every sound
-    dataset's rows by name."""
-    out = scratch_folder(spark, "load")
+    dataset's rows by name.
+
+    Beside the manifest under ``out`` (by default a new folder under the
+    checkpoint folder) it writes ``refused``, each refused dataset with its
+    reason, and ``tasks``, one record per loaded dataset."""
+    out = (out or scratch_folder(spark, "load")).rstrip("/")
     records = read_table(spark, folder, CATALOG_RECORDS)
     store_manifest(_located(records), out)
     man = read_manifest(spark, out)
-    rows, _ = load_corpus(man, records, read_table(spark, folder, PACKED_ROWS),
-                          allow_missing_values=allow_missing_values, expected_task=expected_task)
+    rows, refused, tasks = load_corpus(man, records, read_table(spark, folder, PACKED_ROWS),
+                                       allow_missing_values=allow_missing_values, expected_task=expected_task)
+    refused.write.mode("errorifexists").parquet(f"{out}/refused")
+    tasks.write.mode("errorifexists").parquet(f"{out}/tasks")
     return rows.select("dataset_name", "task", "position", "x", "y")
 
 
@@ -368,7 +382,7 @@ def materialize_load_roundtrip(spark: SparkSession, folder: str, bundle_path: st
     man = read_manifest(spark, out)
     records = K.read_catalog(spark, out)
     packed = K.read_packed(spark, out)
-    rows, _ = load_corpus(man, records, packed, allow_missing_values=True)
+    rows, _, _ = load_corpus(man, records, packed, allow_missing_values=True)
     names = spark.read.parquet(f"{out}/_summary").select("task_id", "shard")
     loaded = (rows.join(names, rows["shard_relpath"] == names["shard"], "inner")
                   .select("task_id", "row_index", F.col("x").alias("x_l"), F.col("y").cast("double").alias("y_l")))

@@ -9,7 +9,6 @@ in the same run; an existing output is refused.
 
 from __future__ import annotations
 
-import json
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -397,16 +396,3 @@ def materialize_load_roundtrip(spark: SparkSession, folder: str, bundle_path: st
         "task_id", F.coalesce("rows_prepared", F.lit(0)).cast("bigint").alias("rows_prepared"),
         F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
         F.coalesce("mismatched", F.lit(0)).cast("bigint").alias("mismatched"))
-
-
-def bundle_json(rows: DataFrame, name: str, version: int, selection: dict) -> str:
-    """The bundle document for accepted task rows (a bounded, bundle-sized
-    collect)."""
-    tasks = [r.asDict() for r in rows.orderBy("task_order").collect()]
-    doc = {
-        "name": name, "version": version, "selection": selection,
-        "task_ids": [t["task_id"] for t in tasks],
-        "tasks": [{k: t[k] for k in ("task_id", "dataset_name", "n_rows", "n_features", "n_classes")
-                   if not (k == "n_classes" and t[k] is None)} for t in tasks],
-    }
-    return json.dumps(doc, indent=2, sort_keys=True)

@@ -1,14 +1,15 @@
 """Compare query results as multisets of rows, independent of row order.
 
 Numbers compare after rounding to six decimals (so a count read as a double
-equals the same count read as an integer), NaN equals NaN, arrays compare
-element-wise and maps by their sorted entries.
+equals the same count read as an integer), NaN equals NaN, times compare in
+UTC, arrays compare element-wise and maps by their sorted entries.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
+from datetime import datetime, timezone
 from decimal import Decimal
 
 import duckdb
@@ -21,6 +22,8 @@ def norm(v):
         return None
     if isinstance(v, bool):
         return v
+    if isinstance(v, datetime):
+        return v.astimezone(timezone.utc).replace(tzinfo=None) if v.tzinfo else v
     if isinstance(v, (int, float, Decimal)) or type(v).__module__ == "numpy":
         try:
             f = float(v)

@@ -318,6 +318,21 @@ class Materialization:
             return set()
         return {r[0] for r in self.spark.read.parquet(self.ledger).select("batch").distinct().collect()}
 
+    def write_batch(self, summary: DataFrame, b: int) -> None:
+        """Write batch ``b``'s shards and catalogs, then record it in the ledger.
+
+        The shards of a batch are replaced, not appended, so a batch that ran
+        but was not yet recorded (a stop between the two steps) is written
+        again without duplicates."""
+        lo, hi = b * self.batch_size, (b + 1) * self.batch_size
+        part = summary.filter((F.col("task_order") > lo) & (F.col("task_order") <= hi))
+        rows = (self.held.join(part.select("task_id", "shard"), "task_id", "inner")
+                .withColumn("dataset_index", F.lit(0).cast("bigint")))
+        K.write_packed(rows, self.out, replace_shards=True)
+        cats = _catalog_records(part, self.bundle_path, self.test_size, self.seed, self.written_at)
+        K.write_catalog(cats, self.out, replace_shards=True)
+        self.spark.range(1).select(F.lit(b).alias("batch")).write.mode("append").parquet(self.ledger)
+
     def run(self, stop_after: int | None = None) -> DataFrame:
         """Write every unfinished batch, then the manifest; returns the summary.
 
@@ -334,19 +349,17 @@ class Materialization:
         batches = (n_tasks + self.batch_size - 1) // self.batch_size
         done = self._done_batches()
         written = 0
+        failed = f"{self.out}/_failed_tasks"
+        if not path_exists(self.spark, failed):
+            (self._tasks().join(summary.select("task_id"), "task_id", "left_anti")
+                 .select("task_id", "dataset_name", F.lit("no_prepared_rows").alias("reason"))
+                 .write.mode("errorifexists").parquet(failed))
         for b in range(batches):
             if b in done:
                 continue
             if stop_after is not None and written >= stop_after:
                 return summary.limit(0).select("task_id", "n_train", "n_test", "n_features", "n_classes", "mode")
-            lo, hi = b * self.batch_size, (b + 1) * self.batch_size
-            part = summary.filter((F.col("task_order") > lo) & (F.col("task_order") <= hi))
-            rows = (self.held.join(part.select("task_id", "shard"), "task_id", "inner")
-                    .withColumn("dataset_index", F.lit(0).cast("bigint")))
-            K.write_packed(rows, self.out, mode="append")
-            cats = _catalog_records(part, self.bundle_path, self.test_size, self.seed, self.written_at)
-            K.write_catalog(cats, self.out, mode="append")
-            self.spark.range(1).select(F.lit(b).alias("batch")).write.mode("append").parquet(self.ledger)
+            self.write_batch(summary, b)
             written += 1
         if not path_exists(self.spark, f"{self.out}/{K.CONTRACT_DIR}"):
             records = K.read_catalog(self.spark, self.out)

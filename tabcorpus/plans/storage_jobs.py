@@ -22,7 +22,7 @@ from ..operators import manifest as M
 from ..operators import packed as P
 from ..operators import preparation as PR
 from ..operators.selection import latest_listing, normalize
-from ..session import scratch_folder
+from ..session import materialize, scratch_folder
 from ..sources import corpus as K
 from ..sources.tables import BUNDLE_FILES, CATALOG_RECORDS, PACKED_ROWS, RAW_CELLS, TASK_LISTING, read_table
 from .preparation_queries import Preparation
@@ -190,7 +190,9 @@ def load_corpus(manifest: DataFrame, records: DataFrame, packed: DataFrame, *,
                .when(F.lit(expected_task is not None) & (F.col("task") != F.lit(expected_task or "")),
                      "unexpected_task")
                .when(F.col("collides"), "repeated_name"))
-    judged = j.withColumn("reason", reason)
+    # One row per dataset; stored once so the refusals, the task records and
+    # the rows all reuse one pass over the packed table.
+    judged = materialize(j.withColumn("reason", reason), "load-judged")
     refused = judged.filter(F.col("reason").isNotNull()).select("dataset_identity_key", *key, "name", "reason")
     good = judged.filter(F.col("reason").isNull()).select(*key, F.col("name").alias("dataset_name"), "task")
     tasks = judged.filter(F.col("reason").isNull()).select(

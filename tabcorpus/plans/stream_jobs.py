@@ -16,6 +16,7 @@ from ..operators import selection as S
 from ..session import scratch_folder
 from ..sources.tables import CATALOG_RECORDS, PACKED_ROWS, TASK_LISTING, table_path
 from ..streaming.ingest import CatalogIngest, ListingStream, PackedQualityStream
+from .storage_jobs import path_exists
 
 
 def catalog_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,30 +33,54 @@ def _manifest_of_current(current: DataFrame) -> DataFrame:
     return M.manifest_rows(M.index_records(records))
 
 
+MANIFEST_KEY = ["source_root_id", "source_shard_relpath", "dataset_index"]
+
+
+def _committed_versions(spark: SparkSession, ledger: str) -> list[int]:
+    """Batch ids whose manifest version was completely written."""
+    if not path_exists(spark, ledger):
+        return []
+    return sorted({r[0] for r in spark.read.parquet(ledger).select("batch_id").distinct().collect()})
+
+
 def manifest_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Manifest kept current while catalog rows stream in; after each batch the
-    changed keys' manifest rows are upserted and the summary rewritten."""
+    """Manifest kept current while catalog rows stream in.
+
+    After each micro-batch the manifest rows of the keys that batch changed
+    are merged by key into the stored manifest: the new version is the
+    previous version without those keys plus their new rows, written to its
+    own folder together with a rewritten build summary, and only then recorded
+    in a ledger.  A batch replayed after a restart overwrites its own version
+    folder, so the result equals one uninterrupted run.  Returns the latest
+    version.
+    """
     state = scratch_folder(spark, "manifest-incremental")
+    ledger = f"{state}/versions"
 
     def after_batch(job: CatalogIngest, batch_id: int) -> None:
         changed = job.spark.read.parquet(job.changes).filter(F.col("batch_id") == batch_id) \
             .select("root", "shard_relpath", "dataset_index").distinct()
         current = job.current().join(changed, ["root", "shard_relpath", "dataset_index"], "left_semi")
-        (_manifest_of_current(current).withColumn("batch_id", F.lit(batch_id))
-            .write.mode("append").parquet(f"{state}/manifest_changes"))
+        updates = _manifest_of_current(current)
+        earlier = [b for b in _committed_versions(job.spark, ledger) if b < batch_id]
+        merged = updates
+        if earlier:
+            previous = job.spark.read.parquet(f"{state}/manifest/v={earlier[-1]}")
+            merged = previous.join(updates.select(*MANIFEST_KEY), MANIFEST_KEY, "left_anti").unionByName(updates)
+        merged.write.mode("overwrite").parquet(f"{state}/manifest/v={batch_id}")
         everything = job.current().select("root", "shard_relpath", "dataset_index", "record_json",
                                           F.col("digest").alias("record_sha256"), "written_at")
-        (M.summary(M.index_records(everything), "include_all", "allow_any").withColumn("batch_id", F.lit(batch_id))
-            .write.mode("append").parquet(f"{state}/summaries"))
+        M.summary(M.index_records(everything), "include_all", "allow_any") \
+            .write.mode("overwrite").parquet(f"{state}/summary/v={batch_id}")
+        job.spark.range(1).select(F.lit(batch_id).alias("batch_id")).write.mode("append").parquet(ledger)
 
     job = CatalogIngest(spark, table_path(folder, CATALOG_RECORDS), f"{state}/ingest", on_batch=after_batch)
     job.run()
-    changes = spark.read.parquet(f"{state}/manifest_changes")
-    key = ["source_root_id", "source_shard_relpath", "dataset_index"]
-    cols = [c for c in changes.columns if c not in key]
-    latest = (changes.groupBy(*key).agg(F.max(F.struct("batch_id", *[c for c in cols if c != "batch_id"]))
-                                         .alias("_m")))
-    return latest.select(*key, "_m.dataset_identity_key", "_m.split", "_m.task", "_m.n_train", "_m.n_test")
+    versions = _committed_versions(spark, ledger)
+    if not versions:
+        raise ValueError("the catalog stream produced no manifest version")
+    latest = spark.read.parquet(f"{state}/manifest/v={versions[-1]}")
+    return latest.select(*MANIFEST_KEY, "dataset_identity_key", "split", "task", "n_train", "n_test")
 
 
 def packed_quality_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,9 +57,13 @@ def latest_records(changes: DataFrame) -> DataFrame:
 class CatalogIngest:
     """Stream catalog rows into a keyed catalog table.
 
-    Folders under ``state``: ``changes`` (valid rows, appended per batch),
-    ``quarantine`` (rows that are not JSON objects, with their status) and
-    ``checkpoint`` (stream offsets).
+    Folders under ``state``: ``changes`` (each batch's latest valid row per
+    key, tagged with the batch id), ``keyed/v=<batch>`` (the keyed catalog
+    after that batch: the previous version upserted with the batch's rows),
+    ``versions`` (the ledger of complete versions), ``quarantine`` (rows that
+    are not JSON objects, with their status) and ``checkpoint`` (stream
+    offsets).  A batch replayed after a restart rewrites its own version, so
+    the table ends as after one uninterrupted run.
     """
 
     def __init__(self, spark: SparkSession, source_path: str, state: str, on_batch=None):
@@ -74,12 +78,30 @@ class CatalogIngest:
     def quarantine(self) -> str:
         return f"{self.state}/quarantine"
 
+    @property
+    def ledger(self) -> str:
+        return f"{self.state}/versions"
+
+    def _versions(self) -> list[int]:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.ledger)
+        if not p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+            return []
+        return sorted({r[0] for r in self.spark.read.parquet(self.ledger).select("batch_id").distinct().collect()})
+
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         scanned = C.scan(batch).drop("v")
-        good = scanned.filter(F.col("status") == "ok")
-        latest_records(good).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(self.changes)
+        good = latest_records(scanned.filter(F.col("status") == "ok"))
+        good.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(self.changes)
+        earlier = [b for b in self._versions() if b < batch_id]
+        merged = good
+        if earlier:
+            previous = self.spark.read.parquet(f"{self.state}/keyed/v={earlier[-1]}")
+            merged = latest_records(previous.unionByName(good))
+        merged.write.mode("overwrite").parquet(f"{self.state}/keyed/v={batch_id}")
         (scanned.filter(F.col("status") != "ok").select(*C.CATALOG_COLUMNS, "status")
                 .write.mode("append").parquet(self.quarantine))
+        self.spark.range(1).select(F.lit(batch_id).alias("batch_id")).write.mode("append").parquet(self.ledger)
         if self.on_batch is not None:
             self.on_batch(self, batch_id)
 
@@ -89,8 +111,11 @@ class CatalogIngest:
         run_stream(source, self._handle, f"{self.state}/checkpoint")
 
     def current(self) -> DataFrame:
-        """The keyed catalog table: one latest good record per key."""
-        return latest_records(self.spark.read.parquet(self.changes))
+        """The keyed catalog table: one latest valid record per key."""
+        versions = self._versions()
+        if not versions:
+            raise ValueError("the catalog stream has no complete version")
+        return self.spark.read.parquet(f"{self.state}/keyed/v={versions[-1]}")
 
     def quarantined(self) -> DataFrame:
         return self.spark.read.parquet(self.quarantine).distinct()

@@ -213,21 +213,34 @@ def target_codes(sample: DataFrame) -> DataFrame:
 def pack_features(sample: DataFrame, profile: DataFrame, vocab: DataFrame) -> DataFrame:
     """Per sampled row: x, float32 values of kept columns in slot order.
     Numeric cells are parsed; categorical cells take their code; missing
-    cells are NaN.  Regrouping is keyed by (task_id, row_index)."""
-    kept = profile.filter(F.col("kind") != "dropped").select("task_id", "position", "kind", "slot")
-    cells = sample_cells(sample).join(kept, ["task_id", "position"], "inner")
-    coded = cells.join(vocab.withColumnRenamed("value", "cell"), ["task_id", "position", "cell"], "left")
+    cells are NaN.
+
+    Each task's column plan (kept positions in slot order, their kind, and a
+    map from value to code per categorical column) is one small row per
+    task; attaching it to the sampled rows lets one ``transform`` build every
+    vector without exploding and regrouping the cells.
+    """
+    kept = profile.filter(F.col("kind") != "dropped")
+    columns = (kept.groupBy("task_id")
+               .agg(F.array_sort(F.collect_list(F.struct(
+                   F.col("slot"), F.col("position"), (F.col("kind") == "numeric").alias("numeric")))).alias("_cols")))
+    codes = (vocab.groupBy("task_id", "position")
+             .agg(F.map_from_entries(F.collect_list(F.struct(F.col("value"), F.col("code")))).alias("_codes"))
+             .groupBy("task_id")
+             .agg(F.map_from_entries(F.collect_list(F.struct(F.col("position"), F.col("_codes")))).alias("_vocab")))
     nan = F.lit(float("nan")).cast("float")
-    value = (F.when(F.col("cell").isNull(), nan)
-              .when(F.col("kind") == "numeric", F.coalesce(parse_number(F.col("cell")).cast("float"), nan))
-              .otherwise(F.coalesce(F.col("code").cast("float"), nan)))
-    packed = (coded.groupBy("task_id", "row_index")
-              .agg(F.array_sort(F.collect_list(F.struct(F.col("slot"), value.alias("v")))).alias("_sv")))
-    rows = sample.select("task_id", "row_index")
-    return (rows.join(packed, ["task_id", "row_index"], "left")
-                .withColumn("x", F.coalesce(F.transform("_sv", lambda e: e["v"]),
-                                            F.array().cast("array<float>")))
-                .drop("_sv"))
+
+    def value(c):
+        cell = F.try_element_at(F.col("cells"), (c["position"] + 1).cast("int"))
+        code = F.try_element_at(F.try_element_at(F.col("_vocab"), c["position"]), cell)
+        return (F.when(cell.isNull(), nan)
+                 .when(c["numeric"], F.coalesce(parse_number(cell).cast("float"), nan))
+                 .otherwise(F.coalesce(code.cast("float"), nan)))
+
+    rows = sample.select("task_id", "row_index", "cells")
+    return (rows.join(columns, "task_id", "left").join(codes, "task_id", "left")
+                .select("task_id", "row_index",
+                        F.coalesce(F.transform("_cols", value), F.array().cast("array<float>")).alias("x")))
 
 
 # Holdout --------------------------------------------------------------------------

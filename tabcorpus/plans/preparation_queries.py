@@ -36,7 +36,10 @@ class Preparation:
 
     @cached_property
     def cleaned(self) -> DataFrame:
-        return P.clean(self.raw)
+        # Sampling, qualities, the error report and the quarantine all read
+        # the cleaned rows; storing them once replaces one de-duplicating
+        # shuffle of the raw table per reader with one write.
+        return materialize(P.clean(self.raw), "cleaned")
 
     @cached_property
     def ok(self) -> DataFrame:

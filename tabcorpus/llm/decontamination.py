@@ -145,8 +145,9 @@ def contamination(documents: DataFrame, benchmark: DataFrame, share: int = 20) -
         lambda done, s: F.struct(F.greatest(done.until, s.end).alias("until"),
                                  (done.words + F.greatest(F.lit(0), s.end - F.greatest(s.start, done.until))).alias("words")),
         lambda done: done.words.cast("bigint"))
-    found = passages.groupBy("text_key").agg(
-        covered.alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"))
+    found = materialize(passages.groupBy("text_key").agg(
+        covered.alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids")),
+        "contaminated")
     n_hit = F.coalesce("n_hit", F.lit(0).cast("bigint"))
     return scanned.join(found, "text_key", "left").select(
         "id", "text_key", "n_words", n_hit.alias("n_hit"),
@@ -155,8 +156,9 @@ def contamination(documents: DataFrame, benchmark: DataFrame, share: int = 20) -
 
 
 def clean_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents, in their own columns, that are not contaminated."""
+    """The documents, in their own columns, that are not contaminated; ``benchmark`` has ``item_id`` and ``text``."""
     texts = documents.select(F.lit(0).alias("id"), "text")
+    benchmark = benchmark.select(F.col("item_id").alias("id"), "text")
     found = contamination(texts, benchmark).where("contaminated").select("text_key").distinct()
     return documents.join(found.withColumnRenamed("text_key", "found_key"), text_key() == F.col("found_key"), "left_anti")
 

@@ -90,8 +90,8 @@ class Model:
                 "pooled": pooled, "score": score}
 
 
-def fit(rows: np.ndarray, first: np.ndarray, targets: np.ndarray, share: float, rounds: int = 300,
-        rate: float = 0.02, seed: int = 0) -> Model:
+def fit(rows: np.ndarray, first: np.ndarray, targets: np.ndarray, share: float, rounds: int = 150,
+        rate: float = 0.03, seed: int = 0) -> Model:
     """Train on all bags at once; ``share`` is how common class 1 is among documents at large."""
     rng = np.random.default_rng(seed)
     normal = lambda *shape: rng.standard_normal(shape) / np.sqrt(shape[0])
@@ -163,7 +163,7 @@ def with_scores(documents: DataFrame, model: Model | None) -> DataFrame:
     return documents.withColumn("quality_score", score("text"))
 
 
-def quality_model(documents: DataFrame, labels: DataFrame, most: int = 2500) -> Model | None:
+def quality_model(documents: DataFrame, labels: DataFrame, most: int = 1500) -> Model | None:
     """A model from at most ``most`` labelled documents of each class, none of them in the held-out fold 2 of 4."""
     share = labels.where(fold(4) != 2).agg(F.avg(F.when(F.col("quality").isin(0, 1), F.col("quality")))).first()[0]
     return train(examples(documents, labels, "quality", folds=4, held_out=2, most=most), share or 0.5)

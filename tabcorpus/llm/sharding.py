@@ -120,7 +120,17 @@ def document_slots(documents: DataFrame, slots: int = SLOTS) -> DataFrame:
     """Add ``size``, ``text_crc32`` and ``virtual_slot``; columns of these names are replaced."""
     return (documents
             .withColumns({"size": text_bytes(), "text_crc32": F.crc32(F.coalesce("text", F.lit("")))})
-            .withColumn("virtual_slot", virtual_slot("doc_id", "text_crc32", "size", slots=slots)))
+            .withColumn("virtual_slot", virtual_slot(F.col("doc_id"), F.col("text_crc32"), F.col("size"), slots=slots)))
+
+
+def with_shards(documents: DataFrame, shards: int = 24) -> DataFrame:
+    """The documents with ``virtual_slot`` and ``shard``; their texts are not shuffled."""
+    columns = [c for c in documents.columns if c not in ("virtual_slot", "shard")]
+    small = materialize(document_slots(documents.select("doc_id", "text")).drop("text"), "sized-documents")
+    slots = materialize(slot_map(slot_sizes(small), shards), "slot-map")
+    keyed = documents.withColumn("virtual_slot", virtual_slot(
+        F.col("doc_id"), F.crc32(F.coalesce("text", F.lit(""))), text_bytes()))
+    return with_shard(keyed, slots).select(*columns, "virtual_slot", "shard")
 
 
 def shard_documents(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:

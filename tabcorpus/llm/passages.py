@@ -73,8 +73,8 @@ def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each row of a sorted partition to the first text of its key and to the one before it."""
-    key, first, last = None, 0, 0
+    """Link each row of a sorted partition to the first text of its key."""
+    key, first = None, 0
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -85,13 +85,11 @@ def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, ids = keys[~ready], ids[~ready]
         if len(keys):
             start = np.searchsorted(keys, keys)
-            lead, before = ids[start], np.concatenate([[last], ids[:-1]])
-            opening = start == np.arange(len(keys))
-            before[opening] = ids[opening]
+            lead = ids[start]
             if key == keys[0]:
-                lead[start == 0], before[0] = first, last
-            pairs += [np.stack([ids, lead], 1), np.stack([ids, before], 1)]
-            key, first, last = keys[-1], lead[-1], ids[-1]
+                lead[start == 0] = first
+            pairs.append(np.stack([ids, lead], 1))
+            key, first = keys[-1], lead[-1]
         both = np.concatenate(pairs)
         both = np.unique(np.sort(both[both[:, 0] != both[:, 1]], 1), axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
@@ -113,9 +111,11 @@ def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(whole, "text"):
             words = words_of(batch["text"])
             hashes = words.hashes()
-            grams = [gram_hashes(hashes[i:j], GRAM).tobytes() for i, j in
+            grams = [(gram_hashes(hashes[i:j], GRAM) >> np.uint64(32)).astype(np.uint32).tobytes() for i, j in
                      zip(words.first, words.first[1:], strict=False)]
-            yield pa.RecordBatch.from_arrays([batch["text_id"], pa.array(grams, pa.binary())], ["text_id", "grams"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["text_id"], pa.array(np.diff(words.first), pa.int32()), pa.array(grams, pa.binary())],
+                ["text_id", "n_words", "grams"])
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +123,7 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = {"a": [], "b": [], "ranges_a": [], "ranges_b": []}
         for a, b, x, y in zip(*(batch[c] for c in ("a", "b", "grams_a", "grams_b")), strict=True):
-            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+            x, y = (np.frombuffer(v.as_buffer(), np.uint32) for v in (x, y))
             ranges = shared_ranges(x, y), shared_ranges(y, x)
             if all(ranges):
                 for name, value in zip(out, (a.as_py(), b.as_py(), *ranges), strict=True):
@@ -142,17 +142,19 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     ``doc_id`` reachable over shared passages.  Documents under fifty words, null and
     empty texts are never listed.  Texts are told apart by a 64-bit hash.
     """
-    words = F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
     texts = documents.where(F.length("text") >= 2 * LEAST_WORDS - 1).select(
         "doc_id", "text", F.xxhash64("text").alias("text_id"))
-    rows = materialize(texts.select("doc_id", "text_id", words.alias("n_words")).where(F.col("n_words") >= LEAST_WORDS),
-                       "passage-texts")
+    rows = materialize(texts.select("doc_id", "text_id"), "passage-texts")
+    copies = materialize(rows.groupBy("text_id").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id")),
+                         "passage-copies")
     met = (texts.select("text_id", "text").mapInArrow(_keyed, KEYED).repartition("key").sortWithinPartitions("key", "text_id")
            .mapInArrow(_met, "a bigint, b bigint"))
     pairs = materialize(met.distinct(), "passage-pairs")
-    ids = pairs.select(F.col("a").alias("text_id")).union(pairs.select("b")).distinct()
-    grams = materialize(texts.select("text_id", "text").join(ids, "text_id", "left_semi").mapInArrow(
-        _grams, "text_id bigint, grams binary").dropDuplicates(["text_id"]), "passage-grams")
+    ids = (pairs.select(F.col("a").alias("text_id")).union(pairs.select("b"))
+           .union(copies.where("copies > 1").select("text_id")).distinct())
+    distinct = texts.groupBy("text_id").agg(F.first("text").alias("text"))
+    grams = materialize(distinct.join(ids, "text_id", "left_semi").mapInArrow(
+        _grams, "text_id bigint, n_words int, grams binary"), "passage-grams")
     side = lambda name: grams.select(F.col("text_id").alias(name), F.col("grams").alias(f"grams_{name}"))
     range_kind = "array<struct<start:int,end:int>>"
     links = materialize(pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "grams_a", "grams_b").mapInArrow(
@@ -166,14 +168,13 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
                 F.element_at(done, -1).start.alias("start"), F.greatest(F.element_at(done, -1).end, r.end).alias("end")))))
         .otherwise(F.concat(done, F.array(r))))
     found = ranges.groupBy("text_id").agg(merged.alias("passages"))
-    copies = rows.groupBy("text_id").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"),
-                                         F.first("n_words").alias("n_words"))
     roots = components(links.select("a", "b")).withColumnRenamed("node", "text_id")
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("n_words").alias("end"))).cast(range_kind)
     classes = materialize(
-        copies.join(found, "text_id", "left").join(roots, "text_id", "left")
-        .where("copies > 1 or passages is not null")
-        .select("text_id", "first_id", F.coalesce("root", "text_id").alias("root"),
+        copies.join(grams.select("text_id", "n_words"), "text_id").join(found, "text_id", "left")
+        .join(roots, "text_id", "left")
+        .where((F.col("copies") > 1) & (F.col("n_words") >= LEAST_WORDS) | F.col("passages").isNotNull())
+        .select("text_id", "first_id", "n_words", F.coalesce("root", "text_id").alias("root"),
                 F.when(F.col("copies") > 1, whole).otherwise(F.col("passages")).alias("passages")), "passage-classes")
     names = classes.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return rows.join(classes.join(names, "root"), "text_id").select("doc_id", "n_words", "passages", "component_id")

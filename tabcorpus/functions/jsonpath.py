@@ -16,10 +16,15 @@ from .text import is_blank
 
 def parse(text: Column) -> Column:
     """Strict JSON to variant; null for invalid text (NaN, Infinity, truncation,
-    repeated keys or trailing characters after an object)."""
-    v = F.try_parse_json(text)
-    trailing = F.trim(text).startswith("{") & ~text.rlike(r"\}\s*\z")
-    return F.when(trailing, F.lit(None)).otherwise(v)
+    repeated keys or anything after the value).
+
+    The parser stops at the end of the first value.  Text that holds exactly one value
+    is also valid as the only element of an array and as the only member of an object;
+    no trailing text is valid in both places.
+    """
+    alone = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull())
+    return F.when(alone, F.try_parse_json(text))
 
 
 def node(v: Column, path: str) -> Column:

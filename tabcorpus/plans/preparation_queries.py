@@ -249,12 +249,12 @@ def approx_column_cardinality(spark: SparkSession, folder: str, lg_config_k: int
 
     A mergeable HLL sketch per column (about 0.8% standard error at
     lg_config_k=14); the sketch counts small cardinalities exactly in its list
-    mode.  Sketches merge map-side, so hot datasets stay cheap.
+    mode.  Sketches skip empty text, so each value gets a first character.  They merge map-side, so hot datasets stay cheap.
     """
     ok = P.clean_ok(read_table(spark, folder, RAW_CELLS))
     cells = ok.select("task_id", F.posexplode("cells").alias("position", "cell"))
     return (cells.groupBy("task_id", F.col("position").cast("int").alias("position"))
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("cell", lg_config_k)).alias("approx_distinct"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "cell"), lg_config_k)).alias("approx_distinct"),
                  F.count_if(F.col("cell").isNull()).alias("missing")))
 
 

@@ -12,7 +12,7 @@ from ..operators import catalog as C
 from ..operators import manifest as M
 from ..operators import provenance as V
 from ..session import materialize, scratch_folder
-from ..sources.tables import CATALOG_RECORDS, HANDOFF_FILES, read_table
+from ..sources.tables import CATALOG_RECORDS, HANDOFF_FILES, PACKED_ROWS, read_table
 from .corpus_queries import latest_per_key
 
 DEFAULT_DIFF_CUTOFF = datetime(2026, 4, 1, tzinfo=timezone.utc)
@@ -55,7 +55,9 @@ def build_manifest_with_handoff(spark: SparkSession, folder: str, handoff_path:
              .unionByName(ok.filter(F.col("curated_dir").isNotNull())
                           .select(F.col("curated_dir").alias("root"), F.lit(True).alias("_curated")))
              .groupBy("root").agg(F.bool_or("_curated").alias("curated")))
-    idx = materialize(M.index_records(read_table(spark, folder, CATALOG_RECORDS), None, root_flags=roots,
+    needs_rows = params.get("missing_value_policy", "allow_any") != "allow_any"
+    packed = read_table(spark, folder, PACKED_ROWS) if needs_rows else None
+    idx = materialize(M.index_records(read_table(spark, folder, CATALOG_RECORDS), packed, root_flags=roots,
                                       **params), "handoff-index")
     out = (out or scratch_folder(spark, "handoff-manifest")).rstrip("/")
     M.summary(idx, params.get("filter_policy", "include_all"), params.get("missing_value_policy", "allow_any")) \

@@ -81,8 +81,9 @@ def shard_names(tasks: DataFrame) -> DataFrame:
 
 
 def listing_names(listing: DataFrame, task_type: str = "classification") -> DataFrame:
-    return (normalize(latest_listing(listing), task_type).filter(F.col("status") == "candidate")
-            .select("task_id", F.col("name").alias("dataset_name")))
+    """Trimmed dataset name of each listed task, whatever its other figures say."""
+    return (normalize(latest_listing(listing), task_type).filter(F.col("task_id") >= 0)
+            .groupBy("task_id").agg(F.max("name").alias("dataset_name")))
 
 
 def packed_write(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -134,7 +135,7 @@ def read_manifest(spark: SparkSession, manifest_dir: str) -> DataFrame:
     versions = spark.read.parquet(f"{base}/{K.CONTRACT_DIR}").select("contract_version").distinct().collect()
     if [r[0] for r in versions] != [M.CONTRACT_VERSION]:
         raise ValueError(f"manifest contract must be version {M.CONTRACT_VERSION}: {base}")
-    man = spark.read.parquet(f"{base}/{K.MANIFEST_DIR}")
+    man = spark.read.parquet(f"{base}/{K.MANIFEST_DIR}").withColumn("contract_version", F.lit(versions[0][0]))
     return (man.withColumn("train_file", paths.resolve(base, F.col("train_path")))
                .withColumn("test_file", paths.resolve(base, F.col("test_path")))
                .withColumn("catalog_file", paths.resolve(base, F.col("catalog_path")))
@@ -158,7 +159,7 @@ def manifest_store(spark: SparkSession, folder: str, out: str | None = None) ->
                    M.summary(idx, "include_all", "allow_any"))
     back = read_manifest(spark, out)
     return back.select("dataset_identity_key", "dataset_index", "train_file", "test_file", "catalog_file",
-                       F.lit(M.CONTRACT_VERSION).cast("int").alias("contract_version"))
+                       F.col("contract_version").cast("int"))
 
 
 def load_corpus(manifest: DataFrame, records: DataFrame, packed: DataFrame, *,
@@ -176,7 +177,7 @@ def load_corpus(manifest: DataFrame, records: DataFrame, packed: DataFrame, *,
     look = M.catalog_lookup(manifest, records).select(*key, "dataset_identity_key", "status")
     distinct = records.select(*C.CATALOG_COLUMNS).dropDuplicates()
     one = distinct.groupBy(*key).agg(F.max("record_json").alias("record_json"))
-    named = M.resolve_names(manifest.join(one, key, "left"))
+    named = M.resolve_names(manifest.join(one, key, "left")).drop("collides")
     scans = (P.packed_scan(manifest.select(*key).distinct(), packed)
              .groupBy(*key).agg(F.bool_and(F.col("status") == "ok").alias("_scan_ok"),
                                  F.sum("rows").cast("bigint").alias("_rows"),
@@ -188,11 +189,16 @@ def load_corpus(manifest: DataFrame, records: DataFrame, packed: DataFrame, *,
                .when(~F.coalesce(F.col("_scan_ok"), F.lit(False)), "packed_scan")
                .when(F.lit(not allow_missing_values) & (F.col("_nf") == "contains_nan_or_inf"), "non_finite")
                .when(F.lit(expected_task is not None) & (F.col("task") != F.lit(expected_task or "")),
-                     "unexpected_task")
-               .when(F.col("collides"), "repeated_name"))
+                     "unexpected_task"))
     # One row per dataset; stored once so the refusals, the task records and
-    # the rows all reuse one pass over the packed table.
-    judged = materialize(j.withColumn("reason", reason), "load-judged")
+    # the rows all reuse one pass over the packed table.  Names collide only
+    # among datasets that the catalog and the packed rows both confirm.
+    sound = (F.col("_lookup") == "ok") & F.coalesce(F.col("_scan_ok"), F.lit(False))
+    judged = materialize(j.withColumns({"reason": reason, "_sound": sound}), "load-judged")
+    repeated = (judged.filter("_sound").groupBy("name").agg(F.count("*").alias("_uses"))
+                .filter("_uses > 1").select(F.col("name").alias("_repeated")))
+    judged = (judged.join(repeated, F.col("name") == F.col("_repeated"), "left")
+              .withColumn("reason", F.coalesce("reason", F.when(F.col("_repeated").isNotNull(), "repeated_name"))))
     refused = judged.filter(F.col("reason").isNotNull()).select("dataset_identity_key", *key, "name", "reason")
     good = judged.filter(F.col("reason").isNull()).select(*key, F.col("name").alias("dataset_name"), "task")
     tasks = judged.filter(F.col("reason").isNull()).select(

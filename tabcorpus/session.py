@@ -7,6 +7,7 @@ when the session has none (a local run or a test) is a private folder set.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -44,10 +45,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the checkpoint folder, setting a private one only when unset."""
+    """Return the checkpoint folder; only a local session without one gets a private folder.
+
+    On a cluster, executors would each write to their own disk, so an unset folder is an error.
+    """
     current = checkpoint_dir(spark)
     if current:
         return current
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="tabcorpus-ckpt-")
     spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir() or folder

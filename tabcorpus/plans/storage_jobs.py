@@ -9,7 +9,11 @@ in the same run; an existing output is refused.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
 from datetime import datetime, timezone
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,15 +110,24 @@ def packed_write(spark: SparkSession, folder: str, out: str | None = None) -> Da
 
 def store_manifest(manifest_located: DataFrame, manifest_dir: str, summary: DataFrame | None = None) -> None:
     """Write the manifest in manifest order with locators relative to its
-    folder, then the one-row contract side table last."""
+    folder, then the one-row contract side table last.
+
+    With a ``batch`` column the locators lead to the folders that
+    :mod:`tabcorpus.sources.corpus` writes, else to three files in each shard's folder."""
     base = manifest_dir.rstrip("/")
-    shard = F.concat(F.col("root"), F.lit("/"), F.col("shard_relpath"))
+    if "batch" in manifest_located.columns:
+        at = F.concat(F.lit("/batch="), "batch", F.lit("/shard_dir="), K.shard_folder(F.col("shard_relpath")))
+        packed = F.concat("root", F.lit(f"/{K.PACKED_DIR}"), at)
+        files = (F.concat(packed, F.lit("/part=train")), F.concat(packed, F.lit("/part=test")),
+                 F.concat("root", F.lit(f"/{K.CATALOG_DIR}"), at))
+    else:
+        files = tuple(F.concat("root", F.lit("/"), "shard_relpath", F.lit(f"/{name}.parquet"))
+                      for name in ("train", "test", "dataset_catalog"))
     out = (manifest_located
-           .withColumn("train_path", paths.relative_to(F.concat(shard, F.lit("/train.parquet")), base))
-           .withColumn("test_path", paths.relative_to(F.concat(shard, F.lit("/test.parquet")), base))
-           .withColumn("catalog_path", paths.relative_to(F.concat(shard, F.lit("/dataset_catalog.parquet")), base))
+           .withColumns({name: paths.relative_to(file, base) for name, file in
+                         zip(("train_path", "test_path", "catalog_path"), files, strict=True)})
            .withColumn("catalog_dataset_index", F.col("dataset_index"))
-           .drop("root", "shard_relpath"))
+           .drop("root", "shard_relpath", "batch"))
     out.orderBy(*M.MANIFEST_ORDER).write.mode("errorifexists").option("compression", "zstd") \
        .parquet(f"{base}/{K.MANIFEST_DIR}")
     spark = manifest_located.sparkSession
@@ -124,6 +137,10 @@ def store_manifest(manifest_located: DataFrame, manifest_dir: str, summary: Data
         .coalesce(1).write.mode("errorifexists").parquet(f"{base}/{K.CONTRACT_DIR}")
 
 
+#: Corpus folder and batch in the locator of rows that this library wrote.
+WRITTEN = rf"^(.*)/{K.PACKED_DIR}/batch=([^/]*)/shard_dir=[^/]*/part=train$"
+
+
 def read_manifest(spark: SparkSession, manifest_dir: str) -> DataFrame:
     """A stored manifest with absolute train, test and catalog files.
 
@@ -140,7 +157,8 @@ def read_manifest(spark: SparkSession, manifest_dir: str) -> DataFrame:
                .withColumn("test_file", paths.resolve(base, F.col("test_path")))
                .withColumn("catalog_file", paths.resolve(base, F.col("catalog_path")))
                .withColumn("shard_dir", F.regexp_extract("train_file", r"^(.*)/train\.parquet$", 1))
-               .withColumn("root", F.expr("substring(shard_dir, 1, length(shard_dir) - length(source_shard_relpath) - 1)"))
+               .withColumn("root", F.when(F.col("shard_dir") == "", F.regexp_extract("train_file", WRITTEN, 1)).otherwise(
+                   F.expr("substring(shard_dir, 1, length(shard_dir) - length(source_shard_relpath) - 1)")))
                .withColumn("shard_relpath", F.col("source_shard_relpath"))
                .drop("shard_dir"))
 
@@ -206,11 +224,24 @@ def load_corpus(manifest: DataFrame, records: DataFrame, packed: DataFrame, *,
         F.col("_rows").alias("n_rows"), F.col("_width").alias("n_features"), "n_classes", *key)
     rows = P.split_recombine(packed.select(*key, "part", "row_index", "x", "y"), good)
     out = (rows.join(good, key, "inner")
-               .select("dataset_name", "task", "position", "x", F.col("y").cast("bigint").alias("y"), "row_index",
-                       *key))
+               .select("dataset_name", "task", "position", "x", "y", "row_index", *key))
     return out, refused, tasks
 
 
+def load_written(spark: SparkSession, manifest_dir: str, **rules) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """:func:`load_corpus` for a materialized corpus, found through its manifest folder alone.
+
+    Only the names of corpus folders and batches are collected, one for each write."""
+    manifest = read_manifest(spark, manifest_dir)
+    written = manifest.select("root", F.regexp_extract("train_file", WRITTEN, 2).alias("batch")).where("batch <> ''")
+    batches = written.groupBy("root").agg(F.sort_array(F.collect_set("batch"))).collect()
+    if not batches:
+        raise ValueError(f"manifest lists no dataset of a materialized corpus: {manifest_dir}")
+    records, packed = (reduce(DataFrame.unionByName, [read(spark, root, names) for root, names in batches])
+                       for read in (K.read_catalog, K.read_packed))
+    return load_corpus(manifest, records, packed, **rules)
+
+
 def load_datasets(spark: SparkSession, folder: str, allow_missing_values: bool = False,
                   expected_task: str | None = None, out: str | None = None) -> DataFrame:
     """Build and store the manifest, verify its contract, and load every sound
@@ -227,7 +258,7 @@ def load_datasets(spark: SparkSession, folder: str, allow_missing_values: bool =
                                        allow_missing_values=allow_missing_values, expected_task=expected_task)
     refused.write.mode("errorifexists").parquet(f"{out}/refused")
     tasks.write.mode("errorifexists").parquet(f"{out}/tasks")
-    return rows.select("dataset_name", "task", "position", "x", "y")
+    return rows.select("dataset_name", "task", "position", "x", F.col("y").cast("bigint").alias("y"))
 
 
 # Materialization ------------------------------------------------------------------
@@ -278,13 +309,30 @@ def _catalog_records(summary: DataFrame, bundle_path: str, test_size: float, see
                   .withColumn("record_sha256", F.sha2(F.col("record_json"), 256))
 
 
+def _latest(spark: SparkSession, out: str) -> int:
+    """Number of the newest corpus under ``out``, 0 if there is none."""
+    return next(n for n in count() if not path_exists(spark, f"{out}/corpus-{n + 1}"))
+
+
+def _attempt(spark: SparkSession, path: str, mark: str = "") -> tuple[str, bool]:
+    """The finished attempt at writing ``path``, or else a name for the next one, and whether it is finished.
+
+    What a stopped attempt left stays where it is, and nothing reads it."""
+    for n in count(1):
+        if path_exists(spark, f"{path}-{n}{mark}/_SUCCESS"):
+            return f"{path}-{n}", True
+        if not path_exists(spark, f"{path}-{n}"):
+            return f"{path}-{n}", False
+
+
 class Materialization:
     """Prepare a bundle's tasks again, hold them out, and write packed shards,
-    catalogs and a manifest into one corpus folder.
+    catalogs and a manifest into a corpus folder, ``<out>/corpus-<n>``.
 
-    Tasks are written in batches; after each batch commits, its number is added
-    to a ledger, so a restart skips finished batches.  The manifest and its
-    contract are written only after every batch is done.
+    An existing output is refused, unless it is a stopped run with the same
+    parameters, which is then finished: tables and batches that it completed are
+    kept.  ``force`` starts the next corpus in the same output; earlier ones stay for
+    their readers.  The manifest is written only after every batch is done.
     """
 
     def __init__(self, spark: SparkSession, folder: str, out: str, bundle_path: str | None = None,
@@ -296,123 +344,125 @@ class Materialization:
         self.bundle = _valid_bundle(spark, read_table(spark, folder, BUNDLE_FILES), bundle_path)
         self.bundle_path = self.bundle.select("path").first()[0]
 
-    @property
-    def ledger(self) -> str:
-        return f"{self.out}/_progress"
-
     def _tasks(self) -> DataFrame:
         return B.tasks(self.bundle).select("task_id", "dataset_name", "task_order", "task", "new_instances")
 
-    def summary(self) -> DataFrame:
-        """Per bundle task with prepared rows: shard, counts, width, classes, mode."""
+    def _parameters(self) -> str:
+        """What the written rows depend on, as text."""
+        tasks = [list(r) for r in self._tasks().orderBy("task_order").collect()]
+        return json.dumps([self.folder, self.bundle_path, tasks, self.test_size, self.seed, self.batch_size,
+                           self.written_at.isoformat()])
+
+    def _open(self) -> None:
+        """Choose the corpus folder, or refuse the output before anything is written."""
+        latest = _latest(self.spark, self.out)
+        if not self.force and not latest and path_exists(self.spark, self.out):
+            raise FileExistsError(f"output exists: {self.out}")
+        self.corpus = f"{self.out}/corpus-{latest + 1 if self.force else max(latest, 1)}"
+        if _attempt(self.spark, f"{self.corpus}/index", f"/{K.CONTRACT_DIR}")[1]:
+            raise FileExistsError(f"output exists: {self.out}")
+        parameters = self._parameters()
+        stored = self._stored("parameters", lambda: self.spark.createDataFrame([(parameters,)], "value string"))
+        if stored.first()[0] != parameters:
+            raise FileExistsError(f"output holds a stopped run with other parameters: {self.out}")
+
+    def _stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A table of the corpus folder, built only if no earlier run finished it."""
+        path, finished = _attempt(self.spark, f"{self.corpus}/{name}")
+        if not finished:
+            build().write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def _held_out(self) -> DataFrame:
+        """Prepared rows of the bundle's tasks with their part; the seed moves only the holdout."""
         meta = self.bundle.select("task", "new_instances").first()
-        task_type, k = meta["task"], int(meta["new_instances"])
-        tasks = self._tasks()
-        raw = read_table(self.spark, self.folder, RAW_CELLS).join(tasks.select("task_id"), "task_id", "left_semi")
-        prep = Preparation(raw, read_table(self.spark, self.folder, TASK_LISTING), new_instances=k, seed=self.seed)
-        self.held = PR.holdout(prep.prepared(task_type), self.test_size, self.seed)
+        raw = read_table(self.spark, self.folder, RAW_CELLS).join(self._tasks().select("task_id"), "task_id", "left_semi")
+        prep = Preparation(raw, read_table(self.spark, self.folder, TASK_LISTING), new_instances=int(meta["new_instances"]))
+        return PR.holdout(prep.prepared(meta["task"]), self.test_size, self.seed)
+
+    def _summary(self) -> DataFrame:
+        """Per bundle task with prepared rows: shard, counts, width, classes, mode."""
         per = (self.held.groupBy("task_id", "task")
                .agg(F.count_if(F.col("part") == "train").alias("n_train"),
                     F.count_if(F.col("part") == "test").alias("n_test"),
                     F.max(F.size("x")).cast("int").alias("n_features"),
                     F.count_distinct("y").alias("_ny"), F.first("mode").alias("mode")))
         per = per.withColumn("n_classes", F.when(F.col("task") == "classification", F.col("_ny"))).drop("_ny")
-        named = tasks.withColumn("shard", F.format_string("shard_%05d_%s", F.col("task_order"),
-                                                          slug(F.col("dataset_name"))))
+        named = self._tasks().withColumn("shard", F.format_string("shard_%05d_%s", F.col("task_order"),
+                                                                  slug(F.col("dataset_name"))))
         return per.join(named.select("task_id", "dataset_name", "shard", "task_order"), "task_id", "inner")
 
-    def _done_batches(self) -> set[int]:
-        if not path_exists(self.spark, self.ledger):
-            return set()
-        return {r[0] for r in self.spark.read.parquet(self.ledger).select("batch").distinct().collect()}
-
-    def write_batch(self, summary: DataFrame, b: int) -> None:
-        """Write batch ``b``'s shards and catalogs, then record it in the ledger.
-
-        The shards of a batch are replaced, not appended, so a batch that ran
-        but was not yet recorded (a stop between the two steps) is written
-        again without duplicates."""
-        lo, hi = b * self.batch_size, (b + 1) * self.batch_size
-        part = summary.filter((F.col("task_order") > lo) & (F.col("task_order") <= hi))
+    def _write_batch(self, summary: DataFrame, number: int) -> str:
+        """Write a batch's shards, then its catalogs, which complete it, unless an earlier run did; its name."""
+        name = f"{number:05d}"
+        path, finished = _attempt(self.spark, f"{self.corpus}/{K.CATALOG_DIR}/batch={name}")
+        if finished:
+            return path.rpartition("=")[2]
+        packed = f"{self.corpus}/{K.PACKED_DIR}/batch={name}"
+        name = next(f"{name}-{n}" for n in count(1) if not path_exists(self.spark, f"{packed}-{n}")
+                    and not path_exists(self.spark, f"{self.corpus}/{K.CATALOG_DIR}/batch={name}-{n}"))
+        low = number * self.batch_size
+        part = summary.filter((F.col("task_order") > low) & (F.col("task_order") <= low + self.batch_size))
         rows = (self.held.join(part.select("task_id", "shard"), "task_id", "inner")
                 .withColumn("dataset_index", F.lit(0).cast("bigint")))
-        K.write_packed(rows, self.out, replace_shards=True)
-        cats = _catalog_records(part, self.bundle_path, self.test_size, self.seed, self.written_at)
-        K.write_catalog(cats, self.out, replace_shards=True)
-        self.spark.range(1).select(F.lit(b).alias("batch")).write.mode("append").parquet(self.ledger)
-
-    def run(self, stop_after: int | None = None) -> DataFrame:
-        """Write every unfinished batch, then the manifest; returns the summary.
-
-        ``stop_after`` ends the run after that many batches (to exercise a
-        restart)."""
-        if path_exists(self.spark, self.out) and not self.force and not path_exists(self.spark, self.ledger):
-            raise FileExistsError(f"output exists: {self.out}")
-        summary = self.summary()
-        stored = f"{self.out}/_summary"
-        if not path_exists(self.spark, stored):
-            summary.write.mode("errorifexists").parquet(stored)
-        summary = self.spark.read.parquet(stored)
-        n_tasks = summary.count()
-        batches = (n_tasks + self.batch_size - 1) // self.batch_size
-        done = self._done_batches()
-        written = 0
-        failed = f"{self.out}/_failed_tasks"
-        if not path_exists(self.spark, failed):
-            (self._tasks().join(summary.select("task_id"), "task_id", "left_anti")
-                 .select("task_id", "dataset_name", F.lit("no_prepared_rows").alias("reason"))
-                 .write.mode("errorifexists").parquet(failed))
-        for b in range(batches):
-            if b in done:
-                continue
-            if stop_after is not None and written >= stop_after:
-                return summary.limit(0).select("task_id", "n_train", "n_test", "n_features", "n_classes", "mode")
-            self.write_batch(summary, b)
-            written += 1
-        if not path_exists(self.spark, f"{self.out}/{K.CONTRACT_DIR}"):
-            records = K.read_catalog(self.spark, self.out)
-            idx = M.index_records(records)
-            store_manifest(idx.filter(F.col("kept")).select(*M.MANIFEST_COLUMNS, "root", "shard_relpath"), self.out,
-                           M.summary(idx, "include_all", "allow_any"))
+        K.write_packed(rows, self.corpus, name)
+        K.write_catalog(_catalog_records(part, self.bundle_path, self.test_size, self.seed, self.written_at),
+                        self.corpus, name)
+        return name
+
+    def run(self) -> DataFrame:
+        """Write every unfinished table and batch, then the manifest; returns the summary.
+
+        ``held`` then has the prepared rows and ``manifest`` the manifest's folder."""
+        self._open()
+        self.held = self._stored("held_out", self._held_out)
+        summary = self._stored("summary", self._summary)
+        self._stored("failed_tasks", lambda: self._tasks().join(summary.select("task_id"), "task_id", "left_anti").select(
+            "task_id", "dataset_name", F.lit("no_prepared_rows").alias("reason")))
+        numbers = summary.select(F.floor((F.col("task_order") - 1) / self.batch_size).cast("int")).distinct().collect()
+        batches = {number: self._write_batch(summary, number) for number, in sorted(numbers)}
+        self.manifest, _ = _attempt(self.spark, f"{self.corpus}/index", f"/{K.CONTRACT_DIR}")
+        if batches:
+            index = M.index_records(K.read_catalog(self.spark, self.corpus, batches.values()))
+            places = self.spark.createDataFrame(list(batches.items()), "number int, batch string")
+            places = summary.select(F.col("shard").alias("shard_relpath"), F.floor(
+                (F.col("task_order") - 1) / self.batch_size).cast("int").alias("number")).join(places, "number").drop("number")
+            store_manifest(index.filter("kept").select(*M.MANIFEST_COLUMNS, "root", "shard_relpath").join(
+                places, "shard_relpath"), self.manifest, M.summary(index, "include_all", "allow_any"))
         return summary.select("task_id", "n_train", "n_test", "n_features", "n_classes", "mode")
 
 
-def materialize_bundle(spark: SparkSession, folder: str, bundle_path: str | None = None,
-                       out: str | None = None) -> DataFrame:
-    """Materialize one valid bundle into a new corpus folder."""
-    out = out or scratch_folder(spark, "corpus")
-    return Materialization(spark, folder, out, bundle_path).run()
+def materialize_bundle(spark: SparkSession, folder: str, bundle_path: str | None = None, out: str | None = None,
+                       **options) -> DataFrame:
+    """Materialize one valid bundle; ``options`` are those of :class:`Materialization`."""
+    return Materialization(spark, folder, out or scratch_folder(spark, "corpus"), bundle_path, **options).run()
 
 
 def materialize_resume(spark: SparkSession, folder: str, bundle_path: str | None = None,
                        out: str | None = None, batch_size: int = 4) -> DataFrame:
-    """Materialize in small batches, stopping after the first and resuming."""
-    out = out or scratch_folder(spark, "corpus")
-    Materialization(spark, folder, out, bundle_path, batch_size=batch_size).run(stop_after=1)
-    return Materialization(spark, folder, out, bundle_path, batch_size=batch_size).run()
+    """Materialize in small batches, each kept if the run stops; a second call finishes a stopped one."""
+    return materialize_bundle(spark, folder, bundle_path, out, batch_size=batch_size)
 
 
-def materialize_load_roundtrip(spark: SparkSession, folder: str, bundle_path: str | None = None) -> DataFrame:
+def materialize_load_roundtrip(spark: SparkSession, folder: str, bundle_path: str | None = None,
+                               out: str | None = None) -> DataFrame:
     """Materialize a bundle, load it back through its manifest, and count the
     prepared rows that did not return unchanged."""
-    out = scratch_folder(spark, "roundtrip")
-    job = Materialization(spark, folder, out, bundle_path)
+    job = Materialization(spark, folder, out or scratch_folder(spark, "roundtrip"), bundle_path)
     summary = job.run()
-    held = job.held
-    man = read_manifest(spark, out)
-    records = K.read_catalog(spark, out)
-    packed = K.read_packed(spark, out)
-    rows, _, _ = load_corpus(man, records, packed, allow_missing_values=True)
-    names = spark.read.parquet(f"{out}/_summary").select("task_id", "shard")
+    if summary.isEmpty():
+        return summary.select("task_id", *(F.lit(0).cast("bigint").alias(c) for c in
+                                           ("rows_prepared", "rows_loaded", "mismatched")))
+    rows, _, _ = load_written(spark, job.manifest, allow_missing_values=True)
+    names = job._stored("summary", job._summary).select("task_id", "shard")
     loaded = (rows.join(names, rows["shard_relpath"] == names["shard"], "inner")
-                  .select("task_id", "row_index", F.col("x").alias("x_l"), F.col("y").cast("double").alias("y_l")))
-    prepared = held.select("task_id", "row_index", F.col("x").alias("x_p"), F.col("y").alias("y_p"))
+                  .select("task_id", "row_index", F.col("x").alias("x_l"), F.col("y").alias("y_l")))
+    prepared = job.held.select("task_id", "row_index", F.col("x").alias("x_p"), F.col("y").cast("double").alias("y_p"))
     j = prepared.join(loaded, ["task_id", "row_index"], "full_outer")
-    same_x = F.coalesce(F.to_json("x_p") == F.to_json("x_l"), F.lit(False))
-    same_y = F.coalesce(F.col("y_p").cast("bigint") == F.col("y_l").cast("bigint"), F.lit(False))
+    same = F.coalesce(F.to_json("x_p") == F.to_json("x_l"), F.lit(False)) & F.col("y_p").eqNullSafe(F.col("y_l"))
     per = (j.groupBy("task_id")
            .agg(F.count("x_p").alias("rows_prepared"), F.count("x_l").alias("rows_loaded"),
-                F.count_if(~(same_x & same_y)).alias("mismatched")))
+                F.count_if(~same).alias("mismatched")))
     return summary.select("task_id").join(per, "task_id", "left").select(
         "task_id", F.coalesce("rows_prepared", F.lit(0)).cast("bigint").alias("rows_prepared"),
         F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),

@@ -14,8 +14,6 @@ sampling is bounded by the sample size.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -124,7 +122,6 @@ def subsample(ok_typed: DataFrame, new_instances: int = 200, seed: int = 0) -> D
     cls = F.col("task") == "classification"
     rows = (ok_typed
             .withColumn("_h", draw_key("sample", seed, F.col("task_id"), F.col("row_key")))
-            .withColumn("_cells_text", F.to_json("cells"))
             .withColumn("_stratum", F.when(cls, F.col("target")).otherwise(F.lit(""))))
     # task depends on task_id alone; grouping by it too keeps it at hand.
     group = ["task_id", "task", "_stratum"]
@@ -141,13 +138,12 @@ def subsample(ok_typed: DataFrame, new_instances: int = 200, seed: int = 0) -> D
     whole = strata.filter(F.col("_whole")).select(*group, F.col("n_c").alias("quota"))
     drawn = stratum_quotas(strata.filter(~F.col("_whole")).withColumn("_k", F.lit(k).cast("bigint")),
                            ["task_id"], "_stratum", F.col("_k")).select(*group, "quota")
-    order = [F.col("_h"), F.col("row_key"), F.col("_cells_text")]
-    taken = bucketed_take(rows, group, order, bucket, whole.unionByName(drawn), "quota", "_taken", counts=counts)
-    sample = taken.filter(F.col("_taken")).drop("_stratum", "_taken")
+    order = [F.col("_h"), F.col("row_key"), F.to_json("cells")]
+    sample = bucketed_take(rows, group, order, bucket, whole.unionByName(drawn), "quota", "_taken", counts=counts,
+                           only_taken=True).drop("_stratum", "_taken")
     # The sample holds at most new_instances rows per task, so this window is bounded.
-    w = Window.partitionBy("task_id").orderBy("row_key", "_h", "_cells_text")
-    return (sample.withColumn("row_index", (F.row_number().over(w) - 1).cast("bigint"))
-                  .drop("_h", "_cells_text"))
+    w = Window.partitionBy("task_id").orderBy("row_key", "_h", F.to_json("cells"))
+    return sample.withColumn("row_index", (F.row_number().over(w) - 1).cast("bigint")).drop("_h")
 
 
 # Profiles and encoders ----------------------------------------------------------
@@ -276,8 +272,3 @@ def holdout(prepared: DataFrame, test_size: float = 0.20, seed: int = 0) -> Data
     return (drawn.withColumn("part", F.when(F.col("_test"), "test").otherwise("train"))
                  .withColumn("mode", F.when(F.col("_strat"), "stratified").otherwise("unstratified_fallback"))
                  .drop("_h", "_k", "_strat", "_stratum", "_test"))
-
-
-def holdout_size(n: int, test_size: float) -> int:
-    """ceil(test_size * n), as the holdout computes it."""
-    return math.ceil(test_size * n)

@@ -43,7 +43,7 @@ def bucket_counts(df: DataFrame, group: Sequence[str], bucket: Column) -> DataFr
 
 def bucketed_take(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
                   bucket: Column, quota: DataFrame, quota_col: str = "quota",
-                  flag: str = "taken", counts: DataFrame | None = None) -> DataFrame:
+                  flag: str = "taken", counts: DataFrame | None = None, only_taken: bool = False) -> DataFrame:
     """Add boolean ``flag``: the row is among the first ``quota`` rows of its
     group in ``order``.  ``quota`` has one row per group; groups without a quota
     take nothing.
@@ -53,6 +53,10 @@ def bucketed_take(df: DataFrame, group: Sequence[str], order: Sequence[Column |
     bucket, so a hot group is sorted by many tasks.  ``counts``, from
     :func:`bucket_counts` over the same rows, saves a pass when the caller has
     already counted them.
+
+    With ``only_taken`` the other rows are left out, and those of buckets past
+    the quota leave in the join, before any sort.  The bounds then have at most
+    ``quota`` rows per group, so adaptive execution can often broadcast them.
     """
     group = list(group)
     b = "_tk_bucket"
@@ -64,7 +68,10 @@ def bucketed_take(df: DataFrame, group: Sequence[str], order: Sequence[Column |
                     .withColumn("_tk_before", F.coalesce(F.sum("_tk_n").over(w), F.lit(0)))
                     .withColumn("_tk_need", F.col("_tk_q") - F.col("_tk_before"))
                     .select(*group, b, "_tk_n", "_tk_need"))
-    joined = with_b.join(bounds, on=[*group, b], how="left")
+    if only_taken:
+        joined = with_b.join(bounds.filter(F.col("_tk_need") > 0), on=[*group, b], how="inner")
+    else:
+        joined = with_b.join(bounds, on=[*group, b], how="left")
     inner = Window.partitionBy(*group, b).orderBy(*order)
     full = F.col("_tk_need") >= F.col("_tk_n")
     partial = (F.col("_tk_need") > 0) & (F.col("_tk_need") < F.col("_tk_n"))
@@ -72,7 +79,8 @@ def bucketed_take(df: DataFrame, group: Sequence[str], order: Sequence[Column |
         "_tk_rank", F.when(partial, F.row_number().over(inner)))
     taken = F.coalesce(full, F.lit(False)) | F.coalesce(partial & (F.col("_tk_rank") <= F.col("_tk_need")),
                                                         F.lit(False))
-    return ranked.withColumn(flag, taken).drop(b, "_tk_n", "_tk_need", "_tk_rank")
+    flagged = ranked.withColumn(flag, taken).drop(b, "_tk_n", "_tk_need", "_tk_rank")
+    return flagged.filter(F.col(flag)) if only_taken else flagged
 
 
 def hex_prefix_bucket(hex_col: Column, chars: int = 4) -> Column:

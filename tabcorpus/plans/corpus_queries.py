@@ -6,6 +6,8 @@ DataFrame with flat, documented columns.  None of them collects rows.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,6 +86,63 @@ def accepted_per_split(spark: SparkSession, folder: str) -> DataFrame:
     return split.groupBy("task", "split").agg(F.count(F.lit(1)).alias("datasets"))
 
 
+def manifest_changes(spark: SparkSession, folder: str, cutoff: datetime = datetime(2026, 4, 1, tzinfo=timezone.utc),
+                     old: dict | None = None, new: dict | None = None) -> DataFrame:
+    """Datasets added, removed or moved between the manifest of the catalog rows
+    written before ``cutoff`` and that of all rows.
+
+    ``old`` and ``new`` are the builds' parameters; by default the new build takes
+    accepted datasets only and splits 80/10/10.  A dataset has moved when its
+    split or its set of filter statuses differs.  No rows when either manifest
+    would be empty.
+    """
+    records = _records(spark, folder)
+    new = {"filter_policy": "accepted_only", "train_ratio": 0.80, "val_ratio": 0.10} if new is None else new
+
+    def side(rows: DataFrame, name: str, params: dict) -> DataFrame:
+        packed = _packed(spark, folder) if params.get("missing_value_policy") == "forbid_any" else None
+        statuses = F.array_sort(F.collect_set(F.coalesce("filter_status", F.lit("missing"))))
+        return materialize(M.manifest_rows(M.index_records(rows, packed, **params)).groupBy("dataset_identity_key").agg(
+            F.min("split").alias(f"{name}_split"), statuses.alias(f"{name}_statuses")), f"{name}-manifest")
+
+    left = side(records.filter(F.col("written_at") < F.lit(cutoff)), "old", old or {})
+    right = side(records, "new", new)
+    change = (F.when(F.col("old_split").isNull(), "added").when(F.col("new_split").isNull(), "removed")
+               .when((F.col("old_split") != F.col("new_split")) | (F.col("old_statuses") != F.col("new_statuses")), "moved"))
+    both = left.join(right, "dataset_identity_key", "full_outer").withColumn("change", change)
+    if left.isEmpty() or right.isEmpty():
+        both = both.limit(0)
+    return both.filter(F.col("change").isNotNull()).select(
+        "dataset_identity_key", "change", "old_split", "new_split", "old_statuses", "new_statuses")
+
+
+def corpus_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Figures of each manifest row that its stored rows contradict.
+
+    One aggregation of the packed rows per dataset gives the counts of both
+    parts and the ranges of widths and labels.  Figures that a record doesn't
+    state are never contradicted.
+    """
+    width = F.when(F.col("x").isNull(), 0).otherwise(F.size("x"))
+    stored = (_packed(spark, folder).filter(F.col("part").isin(*P.PARTS)).groupBy(*KEY)
+              .agg(F.count_if(F.col("part") == "train").alias("rows_train"),
+                   F.count_if(F.col("part") == "test").alias("rows_test"),
+                   F.min(width).alias("_narrow"), F.max(width).alias("_wide"),
+                   F.min("y").alias("_low"), F.max("y").alias("_high")))
+    rows = _located_manifest(spark, folder).join(stored, KEY, "left").fillna(0, ["rows_train", "rows_test"])
+    known = lambda name: F.col(name) != -1
+    wrong = {
+        "n_train": known("n_train") & (F.col("n_train") != F.col("rows_train")),
+        "n_test": known("n_test") & (F.col("n_test") != F.col("rows_test")),
+        "n_features": known("n_features") & ((F.col("_narrow") != F.col("n_features"))
+                                             | (F.col("_wide") != F.col("n_features"))),
+        "n_classes": (F.col("task") == "classification") & known("n_classes")
+                     & ((F.col("_low") < 0) | (F.col("_high") >= F.col("n_classes"))),
+    }
+    return rows.select(*KEY, "dataset_identity_key", "rows_train", "rows_test", F.array_compact(
+        F.array(*[F.when(test, F.lit(name)) for name, test in wrong.items()])).alias("mismatches"))
+
+
 # Packed rows ---------------------------------------------------------------
 
 def nonfinite_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,8 +240,15 @@ def build_manifest(spark: SparkSession, folder: str, out: str | None = None,
     records = _records(spark, folder)
     (C.scan(records).filter(F.col("status") != "ok").drop("v").withColumnRenamed("status", "reason")
          .write.mode("errorifexists").parquet(f"{out}/quarantine"))
-    idx = materialize(indexed(spark, folder, filter_policy=filter_policy,
-                              missing_value_policy=missing_value_policy, **params), "manifest-index")
+    return store_index(indexed(spark, folder, filter_policy=filter_policy, missing_value_policy=missing_value_policy,
+                               **params), out, filter_policy, missing_value_policy)
+
+
+def store_index(idx: DataFrame, out: str, filter_policy: str, missing_value_policy: str) -> DataFrame:
+    """Store the selected records as a manifest with its summary, and read it
+    back; nothing is written when none is selected."""
+    spark = idx.sparkSession
+    idx = materialize(idx, "manifest-index")
     summary = M.summary(idx, filter_policy, missing_value_policy)
     counts = summary.select("discovered", "selected").first()
     if counts is None or not counts["discovered"] or not counts["selected"]:

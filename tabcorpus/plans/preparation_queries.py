@@ -36,10 +36,8 @@ class Preparation:
 
     @cached_property
     def cleaned(self) -> DataFrame:
-        # Sampling, qualities, the error report and the quarantine all read
-        # the cleaned rows; storing them once replaces one de-duplicating
-        # shuffle of the raw table per reader with one write.
-        return materialize(P.clean(self.raw), "cleaned")
+        # Not stored: a copy would be as large as the raw table.
+        return P.clean(self.raw)
 
     @cached_property
     def ok(self) -> DataFrame:
@@ -152,17 +150,12 @@ def raw_row_clean(spark: SparkSession, folder: str, quarantine_out: str | None =
     written to a side table at ``quarantine_out``, by default a new folder
     under the checkpoint folder, so they can be inspected or repaired.
     """
-    cleaned = materialize(P.clean(read_table(spark, folder, RAW_CELLS)), "raw-clean")
+    cleaned = P.clean(read_table(spark, folder, RAW_CELLS))
     out = quarantine_out or scratch_folder(spark, "raw-quarantine")
     cleaned.filter(F.col("status") != "ok").write.mode("errorifexists").parquet(out)
     return cleaned.select("task_id", "row_key", "n_cells", "width", "status")
 
 
-def raw_row_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw rows that preparation leaves out, with their status."""
-    return P.clean(read_table(spark, folder, RAW_CELLS)).filter(F.col("status") != "ok")
-
-
 def dataset_qualities(spark: SparkSession, folder: str) -> DataFrame:
     """Per raw dataset: rows, predictors, classes, missing rows and minority size."""
     return Preparation.of(spark, folder).qualities().select(
@@ -222,11 +215,6 @@ def prepare_tasks(spark: SparkSession, folder: str, task_type: str = "classifica
     return back.select("task_id", "row_index", "x", "y")
 
 
-def preparation_errors(spark: SparkSession, folder: str, task_type: str = "classification") -> DataFrame:
-    """Datasets that yield no prepared rows, with the reason."""
-    return Preparation.of(spark, folder).errors(task_type)
-
-
 def task_summary(spark: SparkSession, folder: str, task_type: str = "classification") -> DataFrame:
     """Rows, kept features and observed classes per prepared dataset."""
     return Preparation.of(spark, folder).summary(task_type).select(

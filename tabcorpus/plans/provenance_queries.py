@@ -13,7 +13,7 @@ from ..operators import manifest as M
 from ..operators import provenance as V
 from ..session import materialize, scratch_folder
 from ..sources.tables import CATALOG_RECORDS, HANDOFF_FILES, PACKED_ROWS, read_table
-from .corpus_queries import latest_per_key
+from .corpus_queries import latest_per_key, store_index
 
 DEFAULT_DIFF_CUTOFF = datetime(2026, 4, 1, tzinfo=timezone.utc)
 
@@ -28,10 +28,14 @@ def corpus_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
     return V.corpus_fingerprint(C.scan_ok(read_table(spark, folder, CATALOG_RECORDS)))
 
 
-def verified_handoffs(spark: SparkSession, folder: str) -> DataFrame:
+def verified_handoffs(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Every valid handoff, or the one at ``path``, with its verdict; only their corpora are fingerprinted."""
     audited = V.audit_handoffs(read_table(spark, folder, HANDOFF_FILES))
-    fps = V.corpus_fingerprint(C.scan_ok(read_table(spark, folder, CATALOG_RECORDS)))
-    return V.verify_handoffs(audited, fps)
+    if path is not None:
+        audited = audited.filter(F.col("path") == path)
+    records = read_table(spark, folder, CATALOG_RECORDS).join(
+        audited.select(F.col("generated_dir").alias("root")), "root", "left_semi")
+    return V.verify_handoffs(audited, V.corpus_fingerprint(C.scan_ok(records)))
 
 
 def handoff_verify(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,33 +44,31 @@ def handoff_verify(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_manifest_with_handoff(spark: SparkSession, folder: str, handoff_path: str | None = None,
-                                out: str | None = None, **params) -> DataFrame:
-    """Manifest rows of the generated and curated folders of verified handoffs.
-
-    Only a handoff whose verdict is 'ok' is indexed; its curated folder alone
-    counts as curated.  ``handoff_path`` restricts the job to one handoff.
-    The build summary and the handoffs' provenance are written side by side
-    under ``out`` (by default a new folder under the checkpoint folder).
+                                out: str | None = None, filter_policy: str = "include_all",
+                                missing_value_policy: str = "allow_any", **params) -> DataFrame:
+    """Store the manifest of the generated and curated folders of one handoff.
+
+    The handoff is the one at ``handoff_path``, or the first by path that can be
+    verified.  Only its curated folder counts as curated.  The manifest, with its
+    summary, and ``handoff_provenance`` go under ``out`` (by default a new folder
+    under the checkpoint folder).  If the handoff isn't verified, or nothing is
+    selected, nothing is written and there are no rows.
     """
-    ok = verified_handoffs(spark, folder).filter(F.col("verdict") == "ok")
-    if handoff_path is not None:
-        ok = ok.filter(F.col("path") == handoff_path)
-    roots = (ok.select(F.col("generated_dir").alias("root"), F.lit(False).alias("_curated"))
-             .unionByName(ok.filter(F.col("curated_dir").isNotNull())
-                          .select(F.col("curated_dir").alias("root"), F.lit(True).alias("_curated")))
-             .groupBy("root").agg(F.bool_or("_curated").alias("curated")))
-    needs_rows = params.get("missing_value_policy", "allow_any") != "allow_any"
-    packed = read_table(spark, folder, PACKED_ROWS) if needs_rows else None
-    idx = materialize(M.index_records(read_table(spark, folder, CATALOG_RECORDS), packed, root_flags=roots,
-                                      **params), "handoff-index")
+    ok = materialize(verified_handoffs(spark, folder, handoff_path).filter(F.col("verdict") == "ok")
+                     .orderBy("path").limit(1), "verified-handoff")
+    generated = ok.select(F.col("generated_dir").alias("root"), F.lit(False).alias("curated"))
+    curated = ok.filter(F.col("curated_dir").isNotNull()).select("curated_dir", F.lit(True))
+    roots = generated.union(curated).groupBy("root").agg(F.bool_or("curated").alias("curated"))
+    packed = read_table(spark, folder, PACKED_ROWS) if missing_value_policy == "forbid_any" else None
+    idx = M.index_records(read_table(spark, folder, CATALOG_RECORDS), packed, root_flags=roots,
+                          filter_policy=filter_policy, missing_value_policy=missing_value_policy, **params)
     out = (out or scratch_folder(spark, "handoff-manifest")).rstrip("/")
-    M.summary(idx, params.get("filter_policy", "include_all"), params.get("missing_value_policy", "allow_any")) \
-        .write.mode("errorifexists").parquet(f"{out}/summary")
-    ok.select("path", "schema_version", "generate_run_id", "generated_corpus_id", "generated_dir", "curated_dir",
-              "teacher_split", "verdict") \
-        .write.mode("errorifexists").parquet(f"{out}/handoff_provenance")
-    return M.manifest_rows(idx).select("dataset_id", "dataset_identity_key", "source_shard_relpath",
-                                       "dataset_index", "split", "task", "filter_status", "filter_accepted")
+    rows = store_index(idx, out, filter_policy, missing_value_policy)
+    if not rows.isEmpty():
+        ok.select("path", "schema_version", "generate_run_id", "generated_corpus_id", "generated_dir", "curated_dir",
+                  "teacher_split", "verdict").write.mode("errorifexists").parquet(f"{out}/handoff_provenance")
+    return rows.select("dataset_id", "dataset_identity_key", "source_shard_relpath", "dataset_index", "split", "task",
+                       "filter_status", "filter_accepted")
 
 
 def catalog_diff(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_DIFF_CUTOFF) -> DataFrame:

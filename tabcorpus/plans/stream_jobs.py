@@ -1,9 +1,10 @@
 """Streaming jobs over the input tables: catalog ingest, incremental
 manifest, packed-row quality and listing screening.
 
-Each job streams the table's Parquet files, keeps its checkpoint and change
-tables in a new folder under the session's checkpoint folder, and returns the
-final state.
+Each job streams the table's Parquet files and returns the final state.  It keeps
+its offsets and results in ``state``; call it again with the same folder to go on
+after a stop, or when files have been added.  Without ``state`` a run starts anew
+in a folder under the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -15,85 +16,62 @@ from ..operators import manifest as M
 from ..operators import selection as S
 from ..session import scratch_folder
 from ..sources.tables import CATALOG_RECORDS, PACKED_ROWS, TASK_LISTING, table_path
-from ..streaming.ingest import CatalogIngest, ListingStream, PackedQualityStream
-from .storage_jobs import path_exists
+from ..streaming.ingest import FILES_PER_BATCH, CatalogIngest, ListingStream, PackedQualityStream, Versions
 
+KEY = M.KEY
 
-def catalog_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+
+def catalog_stream_ingest(spark: SparkSession, folder: str, state: str | None = None,
+                          files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Latest good catalog record per dataset key after streaming the table."""
-    job = CatalogIngest(spark, table_path(folder, CATALOG_RECORDS), scratch_folder(spark, "catalog-ingest"))
+    job = CatalogIngest(spark, table_path(folder, CATALOG_RECORDS), state or scratch_folder(spark, "catalog-ingest"),
+                        files_per_batch)
     job.run()
-    return job.current().select("root", "shard_relpath", "dataset_index", "record_json", "digest", "written_at")
-
-
-def _manifest_of_current(current: DataFrame) -> DataFrame:
-    """Manifest rows (allow_any) of the current keyed catalog."""
-    records = current.select("root", "shard_relpath", "dataset_index", "record_json",
-                             F.col("digest").alias("record_sha256"), "written_at")
-    return M.manifest_rows(M.index_records(records))
-
+    return job.current().select(*KEY, "record_json", "digest", "written_at")
 
-MANIFEST_KEY = ["source_root_id", "source_shard_relpath", "dataset_index"]
 
-
-def _committed_versions(spark: SparkSession, ledger: str) -> list[int]:
-    """Batch ids whose manifest version was completely written."""
-    if not path_exists(spark, ledger):
-        return []
-    return sorted({r[0] for r in spark.read.parquet(ledger).select("batch_id").distinct().collect()})
-
-
-def manifest_incremental(spark: SparkSession, folder: str) -> DataFrame:
+def manifest_incremental(spark: SparkSession, folder: str, state: str | None = None,
+                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Manifest kept current while catalog rows stream in.
 
-    After each micro-batch the manifest rows of the keys that batch changed
-    are merged by key into the stored manifest: the new version is the
-    previous version without those keys plus their new rows, written to its
-    own folder together with a rewritten build summary, and only then recorded
-    in a ledger.  A batch replayed after a restart overwrites its own version
-    folder, so the result equals one uninterrupted run.  Returns the latest
-    version.
+    Each batch indexes only the records that it changed, and puts them in place
+    of the earlier rows with their keys.  The build summary follows from the
+    stored rows, so no record is parsed again.  Returns the latest version.
     """
-    state = scratch_folder(spark, "manifest-incremental")
-    ledger = f"{state}/versions"
-
-    def after_batch(job: CatalogIngest, batch_id: int) -> None:
-        changed = job.spark.read.parquet(job.changes).filter(F.col("batch_id") == batch_id) \
-            .select("root", "shard_relpath", "dataset_index").distinct()
-        current = job.current().join(changed, ["root", "shard_relpath", "dataset_index"], "left_semi")
-        updates = _manifest_of_current(current)
-        earlier = [b for b in _committed_versions(job.spark, ledger) if b < batch_id]
-        merged = updates
-        if earlier:
-            previous = job.spark.read.parquet(f"{state}/manifest/v={earlier[-1]}")
-            merged = previous.join(updates.select(*MANIFEST_KEY), MANIFEST_KEY, "left_anti").unionByName(updates)
-        merged.write.mode("overwrite").parquet(f"{state}/manifest/v={batch_id}")
-        everything = job.current().select("root", "shard_relpath", "dataset_index", "record_json",
-                                          F.col("digest").alias("record_sha256"), "written_at")
-        M.summary(M.index_records(everything), "include_all", "allow_any") \
-            .write.mode("overwrite").parquet(f"{state}/summary/v={batch_id}")
-        job.spark.range(1).select(F.lit(batch_id).alias("batch_id")).write.mode("append").parquet(ledger)
-
-    job = CatalogIngest(spark, table_path(folder, CATALOG_RECORDS), f"{state}/ingest", on_batch=after_batch)
-    job.run()
-    versions = _committed_versions(spark, ledger)
-    if not versions:
+    state = (state or scratch_folder(spark, "manifest-incremental")).rstrip("/")
+    manifest, summaries = Versions(spark, f"{state}/manifest"), Versions(spark, f"{state}/summary")
+
+    def update(batch_id: int, changed: DataFrame) -> None:
+        rows = M.index_records(changed.withColumnRenamed("digest", "record_sha256")).select(
+            *M.MANIFEST_COLUMNS, "root", "shard_relpath", "filter_kept", "kept")
+        previous = manifest.latest(before=batch_id)
+        if previous is not None:
+            rows = previous.join(changed.select(*KEY), KEY, "left_anti").unionByName(rows)
+        summaries.add(batch_id, M.summary(manifest.add(batch_id, rows), "include_all", "allow_any"))
+
+    CatalogIngest(spark, table_path(folder, CATALOG_RECORDS), f"{state}/ingest", files_per_batch, update).run()
+    latest = manifest.latest()
+    if latest is None:
         raise ValueError("the catalog stream produced no manifest version")
-    latest = spark.read.parquet(f"{state}/manifest/v={versions[-1]}")
-    return latest.select(*MANIFEST_KEY, "dataset_identity_key", "split", "task", "n_train", "n_test")
+    return latest.filter(F.col("kept")).select("source_root_id", "source_shard_relpath", "dataset_index",
+                                               "dataset_identity_key", "split", "task", "n_train", "n_test")
 
 
-def packed_quality_stream(spark: SparkSession, folder: str) -> DataFrame:
+def packed_quality_stream(spark: SparkSession, folder: str, state: str | None = None,
+                          files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Missing-value status per dataset maintained while packed rows stream in."""
-    job = PackedQualityStream(spark, table_path(folder, PACKED_ROWS), scratch_folder(spark, "packed-quality"))
+    job = PackedQualityStream(spark, table_path(folder, PACKED_ROWS), state or scratch_folder(spark, "packed-quality"),
+                              files_per_batch)
     job.run()
-    return job.current().select("root", "shard_relpath", "dataset_index", "rows", "x_bad", "y_bad", "status")
+    return job.current().select(*KEY, "rows", "x_bad", "y_bad", "status")
 
 
-def listing_stream_screen(spark: SparkSession, folder: str) -> DataFrame:
+def listing_stream_screen(spark: SparkSession, folder: str, state: str | None = None,
+                          files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Winners of screening and de-duplication over the latest row of each
     streamed task."""
-    job = ListingStream(spark, table_path(folder, TASK_LISTING), scratch_folder(spark, "listing-stream"))
+    job = ListingStream(spark, table_path(folder, TASK_LISTING), state or scratch_folder(spark, "listing-stream"),
+                        files_per_batch)
     job.run()
     kept = S.eligible(job.current_listing(), "classification")
     return kept.select("task_id", "dataset_id", "name")

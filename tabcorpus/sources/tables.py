@@ -28,16 +28,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one named table of a folder."""
     return spark.read.parquet(table_path(folder, name))
-
-
-class Tables:
-    """Lazy access to the input tables of one folder."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLES:
-            return read_table(self.spark, self.folder, name)
-        raise AttributeError(name)

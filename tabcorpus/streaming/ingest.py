@@ -1,15 +1,15 @@
 """Structured Streaming ingest of catalog rows, packed rows and listing rows.
 
-Each stream reads a Parquet source with ``readStream``, keeps its offsets in a
-checkpoint folder, and appends every micro-batch's result to a change table
-with ``foreachBatch``.  The change tables are idempotent under replay: a batch
-written twice after a restart only repeats rows, and every reader takes the
-latest row per key (or a monotone aggregate), so the final state is the same as
-one uninterrupted run.
+Each stream reads a Parquet source with ``readStream`` and keeps its offsets and
+results in a state folder.  Running it again on that folder takes up only files
+that have arrived since.  Results are idempotent under replay: a batch written
+twice after a restart only repeats rows or versions, and every reader takes the
+latest, so the final state is the same as after one uninterrupted run.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,21 +21,20 @@ from ..operators import packed as P
 KEY = C.KEY
 
 
-def run_stream(source: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-               max_files_per_trigger: int | None = None) -> None:
-    """Drive a stream to the end of its available input with ``availableNow``."""
-    writer = source.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+FILES_PER_BATCH = 1000
 
 
-def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
+def run_stream(source: DataFrame, handler: Callable[[DataFrame, int], None], state: str, mode: str = "append") -> None:
+    """Drive a stream to the end of its available input; its offsets stay in the ``state`` folder."""
+    writer = source.writeStream.outputMode(mode).foreachBatch(handler)
+    writer.option("checkpointLocation", f"{state}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+
+
+def file_stream(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
     """Stream the Parquet files of a folder, or the one file a path names (its
     folder is listed with a name filter, so later files of that name arrive
     too)."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", files_per_batch)
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -44,6 +43,35 @@ def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     return reader.parquet(path)
 
 
+class Versions:
+    """Versions of a table, one per batch, each in a new folder that counts once it is complete.
+
+    The ledger has a row for each complete version.  A batch that is repeated
+    after a restart writes another folder, so no earlier file is changed.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder, self.ledger = spark, folder, f"{folder}/ledger"
+
+    def latest(self, before: int | None = None) -> DataFrame | None:
+        """The newest complete version, or the newest of a batch before ``before``."""
+        p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.ledger)
+        if not p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+            return None
+        done = self.spark.read.schema("batch_id bigint, name string").parquet(self.ledger)
+        if before is not None:
+            done = done.filter(F.col("batch_id") < before)
+        last = done.agg(F.max(F.struct("batch_id", "name")).alias("v")).first()["v"]
+        return self.spark.read.parquet(f"{self.folder}/{last['name']}") if last else None
+
+    def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        name = f"v-{batch_id}-{uuid.uuid4().hex}"
+        rows.write.mode("errorifexists").parquet(f"{self.folder}/{name}")
+        (self.spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(name).alias("name"))
+             .write.mode("append").parquet(self.ledger))
+        return self.spark.read.parquet(f"{self.folder}/{name}")
+
+
 # Catalog ingest ---------------------------------------------------------------------
 
 def latest_records(changes: DataFrame) -> DataFrame:
@@ -57,68 +85,44 @@ def latest_records(changes: DataFrame) -> DataFrame:
 class CatalogIngest:
     """Stream catalog rows into a keyed catalog table.
 
-    Folders under ``state``: ``changes`` (each batch's latest valid row per
-    key, tagged with the batch id), ``keyed/v=<batch>`` (the keyed catalog
-    after that batch: the previous version upserted with the batch's rows),
-    ``versions`` (the ledger of complete versions), ``quarantine`` (rows that
-    are not JSON objects, with their status) and ``checkpoint`` (stream
-    offsets).  A batch replayed after a restart rewrites its own version, so
-    the table ends as after one uninterrupted run.
+    Folders under ``state``: ``keyed`` (versions of the catalog: the one before,
+    upserted with the batch's latest valid row per key), ``quarantine`` (rows
+    that are not JSON objects, with their status) and ``checkpoint`` (stream
+    offsets).  A later run on the same state reads only files that are new.
+
+    ``on_batch(batch_id, rows)`` gets the current rows of the keys that a batch
+    brought, before the batch counts as done.
     """
 
-    def __init__(self, spark: SparkSession, source_path: str, state: str, on_batch=None):
+    def __init__(self, spark: SparkSession, source_path: str, state: str, files_per_batch: int = FILES_PER_BATCH,
+                 on_batch: Callable[[int, DataFrame], None] | None = None):
         self.spark, self.source_path, self.state = spark, source_path, state.rstrip("/")
-        self.on_batch = on_batch
-
-    @property
-    def changes(self) -> str:
-        return f"{self.state}/changes"
-
-    @property
-    def quarantine(self) -> str:
-        return f"{self.state}/quarantine"
-
-    @property
-    def ledger(self) -> str:
-        return f"{self.state}/versions"
-
-    def _versions(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.ledger)
-        if not p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
-            return []
-        return sorted({r[0] for r in self.spark.read.parquet(self.ledger).select("batch_id").distinct().collect()})
+        self.files_per_batch, self.on_batch = files_per_batch, on_batch
+        self.keyed = Versions(spark, f"{self.state}/keyed")
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         scanned = C.scan(batch).drop("v")
         good = latest_records(scanned.filter(F.col("status") == "ok"))
-        good.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(self.changes)
-        earlier = [b for b in self._versions() if b < batch_id]
-        merged = good
-        if earlier:
-            previous = self.spark.read.parquet(f"{self.state}/keyed/v={earlier[-1]}")
-            merged = latest_records(previous.unionByName(good))
-        merged.write.mode("overwrite").parquet(f"{self.state}/keyed/v={batch_id}")
+        previous = self.keyed.latest(before=batch_id)
+        current = self.keyed.add(batch_id, good if previous is None else latest_records(previous.unionByName(good)))
         (scanned.filter(F.col("status") != "ok").select(*C.CATALOG_COLUMNS, "status")
-                .write.mode("append").parquet(self.quarantine))
-        self.spark.range(1).select(F.lit(batch_id).alias("batch_id")).write.mode("append").parquet(self.ledger)
+                .write.mode("append").parquet(f"{self.state}/quarantine"))
         if self.on_batch is not None:
-            self.on_batch(self, batch_id)
+            self.on_batch(batch_id, current.join(good.select(*KEY), KEY, "left_semi"))
 
     def run(self) -> None:
-        schema = self.spark.read.parquet(self.source_path).schema
-        source = file_stream(self.spark, self.source_path, schema).select(*C.CATALOG_COLUMNS)
-        run_stream(source, self._handle, f"{self.state}/checkpoint")
+        source = file_stream(self.spark, self.source_path, self.files_per_batch).select(*C.CATALOG_COLUMNS)
+        run_stream(source, self._handle, self.state)
 
     def current(self) -> DataFrame:
         """The keyed catalog table: one latest valid record per key."""
-        versions = self._versions()
-        if not versions:
+        rows = self.keyed.latest()
+        if rows is None:
             raise ValueError("the catalog stream has no complete version")
-        return self.spark.read.parquet(f"{self.state}/keyed/v={versions[-1]}")
+        return rows
 
     def quarantined(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine).distinct()
+        return self.spark.read.parquet(f"{self.state}/quarantine").distinct()
 
 
 # Packed-row quality -------------------------------------------------------------------
@@ -131,23 +135,20 @@ class PackedQualityStream:
     batch id.  The latest update per key is the current status.
     """
 
-    def __init__(self, spark: SparkSession, source_path: str, state: str):
+    def __init__(self, spark: SparkSession, source_path: str, state: str, files_per_batch: int = FILES_PER_BATCH):
         self.spark, self.source_path, self.state = spark, source_path, state.rstrip("/")
+        self.files_per_batch = files_per_batch
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{self.state}/updates")
 
     def run(self) -> None:
-        schema = self.spark.read.parquet(self.source_path).schema
-        rows = file_stream(self.spark, self.source_path, schema)
+        rows = file_stream(self.spark, self.source_path, self.files_per_batch)
         agg = (rows.groupBy(*KEY)
                .agg(F.count(F.lit(1)).alias("rows"),
                     F.max(P.x_has_bad(F.col("x")).cast("int")).alias("_xb"),
                     F.max(F.col("y").isNull().cast("int")).alias("_yb")))
-        query = (agg.writeStream.outputMode("update").foreachBatch(self._handle)
-                 .option("checkpointLocation", f"{self.state}/checkpoint")
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
+        run_stream(agg, self._handle, self.state, "update")
 
     def current(self) -> DataFrame:
         up = self.spark.read.parquet(f"{self.state}/updates")
@@ -167,24 +168,20 @@ class ListingStream:
     latest rows, so a late row can replace an earlier winner.
     """
 
-    def __init__(self, spark: SparkSession, source_path: str, state: str):
+    def __init__(self, spark: SparkSession, source_path: str, state: str, files_per_batch: int = FILES_PER_BATCH):
         self.spark, self.source_path, self.state = spark, source_path, state.rstrip("/")
+        self.files_per_batch = files_per_batch
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("append").parquet(f"{self.state}/latest")
 
     def run(self) -> None:
-        schema = self.spark.read.parquet(self.source_path).schema
-        rows = file_stream(self.spark, self.source_path, schema)
+        rows = file_stream(self.spark, self.source_path, self.files_per_batch)
         tid = F.coalesce(F.col("tid"), F.col("task_id"))
         order = F.struct(F.col("listed_at").alias("_o1"), F.col("NumberOfInstances").alias("_o2"),
-                         *[F.col(c) for c in schema.fieldNames()])
+                         *[F.col(c) for c in rows.columns])
         agg = rows.filter(tid.isNotNull()).groupBy(tid.alias("_tid")).agg(F.max(order).alias("_row"))
-        query = (agg.writeStream.outputMode("update").foreachBatch(self._handle)
-                 .option("checkpointLocation", f"{self.state}/checkpoint")
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
-        self._columns = schema.fieldNames()
+        run_stream(agg, self._handle, self.state, "update")
 
     def current_listing(self) -> DataFrame:
         latest = self.spark.read.parquet(f"{self.state}/latest")

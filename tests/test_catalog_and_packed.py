@@ -76,18 +76,16 @@ def test_missing_policy_forbid_any(spark):
     assert M.summary(curated, "include_all", "allow_any").first().warnings == []
 
 
-def test_split_recombine_modes(spark):
-    rows = [("/r", "s", "train", 0, 0, [0.0, 1.0], 0), ("/r", "s", "train", 0, 1, [1.0, 2.0], 1),
-            ("/r", "s", "test", 0, 0, [2.0, 3.0], 1),
-            ("/r", "s", "train", 1, 2, [0.0], 0), ("/r", "s", "test", 1, 0, [0.0], 1),
-            ("/r", "s", "train", 1, 1, [0.0], 0)]
-    df = spark.createDataFrame(rows, PACKED)
-    keys = df.select(*P.KEY).distinct()
-    out = P.split_recombine(df, keys).collect()
-    d0 = sorted((r.position, r.y, r.mode) for r in out if r.dataset_index == 0)
-    assert [y for _, y, _ in d0] == [0, 1, 1] and d0[0][2] == "split_concat"
-    d1 = sorted((r.position, r.row_index, r.mode) for r in out if r.dataset_index == 1)
-    assert [ri for _, ri, _ in d1] == [0, 1, 2] and d1[0][2] == "global_row_index"
+def test_rows_recombine_in_source_or_part_order(spark):
+    # Dataset 4 numbers its rows across both parts, dataset 6 within each part.
+    across = [("/r", "s", "test" if i % 5 == 2 else "train", 4, 10 * i, [0.5], i) for i in range(11)]
+    within = [("/r", "s", part, 6, i, [0.5], 100 * (part == "test") + i)
+              for part, n in (("test", 3), ("train", 7)) for i in reversed(range(n))]
+    df = spark.createDataFrame(across + within, PACKED)
+    got = {}
+    for r in sorted(P.split_recombine(df, df.select(*P.KEY)).collect(), key=lambda r: r.position):
+        got.setdefault((r.dataset_index, r.mode), []).append(r.y)
+    assert got == {(4, "global_row_index"): list(range(11)), (6, "split_concat"): [*range(7), 100, 101, 102]}
 
 
 def test_packed_scan_statuses(spark):

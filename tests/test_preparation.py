@@ -1,6 +1,7 @@
 import math
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tabcorpus.operators import preparation as P
@@ -68,18 +69,21 @@ def test_bucketed_take_matches_brute_force(spark):
         assert sorted(r.h for r in got if r.g == g) == want
 
 
-def test_profile_encode_pack(spark):
-    # Mirrors a four-row dataset: a float column, a category and an integer column.
-    rows = [(1, 0, ["1.0", "x", "0"], "pos"), (1, 1, ["2.0", "y", "1"], "neg"),
-            (1, 2, ["3.0", "x", "0"], "pos"), (1, 3, ["4.0", "z", "1"], "neg")]
+def test_encoded_vectors_match_a_plain_encoder(spark):
+    # Ten parcels: grade (every fourth unknown), carrier (always the same) and weight.
+    grades = [None if i % 4 == 3 else f"grade {'cab'[i % 3]}" for i in range(10)]
+    weights = [2.5 * i - 6 for i in range(10)]
+    rows = [(1, i, [grades[i], "post", str(weights[i])], "late" if i > 6 else "early") for i in range(10)]
     sample = P.subsample(typed(spark, rows), 200)
-    prof = {r.position: (r.kind, r.slot) for r in P.column_profile(sample).collect()}
-    assert prof == {0: ("numeric", 0), 1: ("categorical", 2), 2: ("numeric", 1)}
-    vocab = P.vocabulary(sample, P.column_profile(sample))
-    x = {r.row_index: r.x for r in P.pack_features(sample, P.column_profile(sample), vocab).collect()}
-    assert x[0] == [1.0, 0.0, 0.0] and x[3] == [4.0, 1.0, 2.0]
-    y = {r.row_index: r.y for r in P.target_codes(sample).collect()}
-    assert y == {0: 1, 1: 0, 2: 1, 3: 0}
+    profile = P.column_profile(sample)
+    assert {r.position: r.kind for r in profile.collect()} == {0: "categorical", 1: "dropped", 2: "numeric"}
+    codes = {g: float(i) for i, g in enumerate(sorted({g for g in grades if g}))}
+    packed = {r.row_index: r.x for r in P.pack_features(sample, profile, P.vocabulary(sample, profile)).collect()}
+    for i in range(10):
+        weight, grade = packed[i]
+        assert weight == weights[i]
+        assert math.isnan(grade) if grades[i] is None else grade == codes[grades[i]]
+    assert {r.row_index: r.y for r in P.target_codes(sample).collect()} == {i: int(i > 6) for i in range(10)}
 
 
 def test_slots_skip_dropped_columns(spark):
@@ -94,14 +98,18 @@ def test_slots_skip_dropped_columns(spark):
     assert widths == {2}
 
 
-def test_holdout_fallback_and_disjoint(spark):
-    prepared = spark.createDataFrame([(1, i, [float(i)], float(v)) for i, v in enumerate([0, 0, 0, 1])],
+@pytest.mark.parametrize(("labels", "test_size", "mode"), [
+    ([9.0] * 10 + [4.0], 0.25, "unstratified_fallback"),              # a label with one row
+    ([float(i // 2) for i in range(12)], 0.3, "unstratified_fallback"),  # fewer test rows than labels
+    ([1.0] * 30 + [2.0] * 15, 0.2, "stratified"),
+])
+def test_holdout_sizes_and_mode(spark, labels, test_size, mode):
+    prepared = spark.createDataFrame([(1, i, [0.0], y) for i, y in enumerate(labels)],
                                      "task_id bigint, row_index bigint, x array<float>, y double")
-    out = P.holdout(prepared, test_size=0.5).collect()
-    assert {r.mode for r in out} == {"unstratified_fallback"}
-    assert Counter(r.part for r in out) == {"train": 2, "test": 2}
-    many = spark.createDataFrame([(2, i, [0.0], float(i % 3)) for i in range(200)],
-                                 "task_id bigint, row_index bigint, x array<float>, y double")
-    out = P.holdout(many, test_size=0.2).collect()
-    assert len(out) == 200 and Counter(r.part for r in out)["test"] == math.ceil(0.2 * 200)
-    assert {r.mode for r in out} == {"stratified"}
+    out = P.holdout(prepared, test_size=test_size).collect()
+    assert sorted(r.row_index for r in out) == list(range(len(labels)))
+    assert {r.mode for r in out} == {mode}
+    tested = Counter(r.y for r in out if r.part == "test")
+    assert sum(tested.values()) == math.ceil(test_size * len(labels))
+    if mode == "stratified":
+        assert tested == {1.0: 6, 2.0: 3}

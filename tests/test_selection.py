@@ -34,38 +34,28 @@ def test_normalize_parse_rules(spark):
     assert abs(got[1].minority_pct - 40.0) < 1e-9
 
 
-def test_screen_first_failure_and_bounds(spark):
-    rows = [row(1, 1, "a", None, f=60.0),
-            row(2, 2, "b", None, c=1.0),
-            row(3, 3, "c", None, n=1000.0, miss=195.0, minority=10.0),   # 19.5% missing, 1% minority
-            row(4, 4, "d", None, f=10.0)]                               # exactly on the width bound
-    df = spark.createDataFrame(rows, LISTING)
-    cands = S.normalize(df)
-    t = S.Thresholds(max_features=50, max_missing_pct=20.0, min_minority_class_pct=1.0)
-    got = {r.task_id: r for r in S.screen(cands, "classification", t).collect()}
-    assert got[1].reason_code == "too_many_features" and got[1].observed == 60.0 and got[1].bound == 50.0
-    assert got[2].reason_code == "too_few_classes"
-    assert got[3].passed and got[3].reason_code is None
-    assert got[4].passed
+def test_bounds_pass_and_first_failed_rule_counts(spark):
+    t = S.Thresholds(min_instances=40, max_features=12, max_missing_pct=5.0, min_classes=3, max_classes=6,
+                     min_minority_class_pct=10.0)
+    edge = {"n": 40.0, "f": 12.0, "miss": 2.0, "c": 3.0, "minority": 4.0}
+    beyond = {"too_few_instances": {"n": 39.0}, "too_many_features": {"f": 13.0}, "too_much_missing": {"miss": 3.0},
+              "too_few_classes": {"c": 2.0}, "too_many_classes": {"c": 7.0}, "minority_too_small": {"minority": 3.0}}
+    cases = [(None, edge), *((rule, edge | change) for rule, change in beyond.items()),
+             ("too_many_features", edge | {"f": 13.0, "miss": 30.0, "minority": 0.0})]
+    df = spark.createDataFrame([row(i, i, f"set {i}", None, **figures) for i, (_, figures) in enumerate(cases)], LISTING)
+    got = {r.task_id: (r.passed, r.reason_code) for r in S.screen(S.normalize(df), "classification", t).collect()}
+    assert got == {i: (rule is None, rule) for i, (rule, _) in enumerate(cases)}
 
 
-def test_dedupe_prefers_ten_fold_then_name(spark):
-    rows = [row(101, 7, "iris", "33% Holdout set"),
-            row(102, 7, "iris-two", "10-fold Crossvalidation"),
-            row(31, 8, "My  Data", "33% Holdout set"),
-            row(32, 9, "my data", "10-Fold Cross Validation"),
-            row(32, 9, "my data", "10-Fold Cross Validation"),     # exact repeat of a winner
-            row(40, 10, "solo", None)]
-    df = spark.createDataFrame(rows, LISTING)
-    passed = S.screen(S.normalize(df), "classification").filter("passed")
-    out = S.dedupe(passed).collect()
-    got = {(r.task_id, r.kept): r for r in out}
-    assert got[(102, True)].winner_task_id == 102
-    assert got[(101, False)].stage == "dataset_id" and got[(101, False)].winner_task_id == 102
-    assert got[(32, True)].winner_task_id == 32
-    assert got[(31, False)].stage == "name" and got[(31, False)].winner_task_id == 32
-    assert sum(1 for r in out if r.task_id == 32) == 1
-    assert (40, True) in got
+def test_dedupe_by_dataset_then_name(spark):
+    ten, other = "10-FOLD cross validation", "leave one out"
+    rows = [row(903, 50, "Tides", other), row(905, 50, "Tides (new)", ten), row(907, 50, "Tides", ten),
+            row(911, 51, "TIDES  (new)", ten), row(911, 51, "TIDES  (new)", ten),
+            row(920, 52, "harbour", other), row(921, 53, " Harbour", other), row(930, 54, "reef", None)]
+    out = S.dedupe(S.screen(S.normalize(spark.createDataFrame(rows, LISTING))).filter("passed")).collect()
+    assert sorted((r.task_id, r.stage or "kept", r.winner_task_id) for r in out) == [
+        (903, "dataset_id", 905), (905, "kept", 905), (907, "dataset_id", 905), (911, "name", 905),
+        (920, "kept", 920), (921, "name", 920), (930, "kept", 930)]
 
 
 def test_class_cap_and_pinned(spark):

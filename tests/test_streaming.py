@@ -3,12 +3,14 @@ each, late rows included) end equal to the batch computation."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tabcorpus.operators import catalog as C
 from tabcorpus.operators import manifest as M
+from tabcorpus.plans import stream_jobs
 from tabcorpus.plans.stream_jobs import catalog_stream_ingest, manifest_incremental
-from tabcorpus.streaming.ingest import latest_records
+from tabcorpus.streaming.ingest import CatalogIngest, ListingStream, PackedQualityStream, latest_records
 
 
 def split_catalog(spark, data_root, tmp_path) -> str:
@@ -42,3 +44,33 @@ def test_ingest_and_incremental_manifest_equal_batch(spark, data_root, tmp_path)
         "n_train", "n_test").collect())
     got = sorted(tuple(r) for r in manifest_incremental(spark, folder).collect())
     assert got == want
+
+
+@pytest.mark.parametrize(("job", "table"), [
+    (stream_jobs.catalog_stream_ingest, "catalog_records"),
+    (stream_jobs.manifest_incremental, "catalog_records"),
+    (stream_jobs.packed_quality_stream, "packed_rows"),
+    (stream_jobs.listing_stream_screen, "task_listing"),
+])
+def test_later_run_takes_up_new_files(spark, data_root, tmp_path, monkeypatch, job, table):
+    source = spark.read.parquet(os.path.join(data_root, "sf0.001", f"{table}.parquet"))
+    parts = source.randomSplit([1.0, 1.0, 1.0], seed=3)
+    folder, state = str(tmp_path / "tables"), str(tmp_path / "state")
+    add = lambda part: part.coalesce(1).write.mode("append").parquet(f"{folder}/{table}.parquet")
+    add(parts[0])
+    job(spark, folder, state=state, files_per_batch=1)
+    add(parts[1])
+    # The run stops after its batch has written some of its results.
+    with monkeypatch.context() as broken:
+        for kind in (CatalogIngest, PackedQualityStream, ListingStream):
+            handle = kind._handle
+            def stop(self, batch, batch_id, handle=handle):
+                handle(self, batch, batch_id)
+                raise RuntimeError("stopped")
+            broken.setattr(kind, "_handle", stop)
+        with pytest.raises(Exception, match="stopped"):
+            job(spark, folder, state=state, files_per_batch=1)
+    add(parts[2])
+    got = job(spark, folder, state=state, files_per_batch=1)
+    want = job(spark, folder)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))

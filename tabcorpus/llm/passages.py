@@ -7,6 +7,11 @@ nodes above a passage's length of grams matter, about one in 23.  Two passages a
 have the same smallest gram under most functions, so nodes meet in a join on that gram
 and on the smallest gram of another function in the half passage before or after it,
 one of which lies within the passage.  Texts that meet are then compared gram by gram.
+
+Of the texts under one key, each is compared with one other only.  Where that one has the
+key but not the half passage around it, the half becomes a key, and where it has the half but
+not the whole passage, the whole does.  The texts with the same words meet in these further
+joins, so no exact passage is lost, and no group needs all its pairs.
 """
 
 from __future__ import annotations
@@ -27,6 +32,7 @@ LEAST_WORDS = 50
 #: Grams of the shortest passage.
 LEAST = LEAST_WORDS - GRAM + 1
 HASHES = 4
+HALF = LEAST // 2
 #: Passages of equal length that share 8 of 9 grams have a Jaccard similarity of 0.8.
 SHARE = 8 / 9
 
@@ -39,15 +45,14 @@ def _salt(number: int) -> np.uint64:
 
 def passage_keys(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of nodes that stand for whole passages, and their join keys."""
-    half = LEAST // 2
     hashed = [mix(grams ^ _salt(i)) for i in range(HASHES)]
     places, keys = [], []
     for i, values in enumerate(hashed):
         at = window_minima(values, LEAST)
         if not len(at):
             continue
-        low = sliding(hashed[(i + 1) % HASHES], half, np.minimum)
-        for side, start in enumerate((at, at - half + 1)):
+        low = sliding(hashed[(i + 1) % HASHES], HALF, np.minimum)
+        for side, start in enumerate((at, at - HALF + 1)):
             inside = (start >= 0) & (start < len(low))
             places.append(at[inside])
             keys.append(mix(values[at[inside]] ^ mix(low[start[inside]] + _salt(HASHES + 2 * i + side))))
@@ -56,20 +61,29 @@ def passage_keys(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(places), np.concatenate(keys)
 
 
+def _short(grams: np.ndarray) -> np.ndarray:
+    """The upper half of each gram's hash, all that is stored of it."""
+    return (grams >> np.uint64(32)).astype(np.uint32)
+
+
+def _linked(ids: np.ndarray, keys: np.ndarray) -> list[pa.Array]:
+    """Columns of ``KEYED``: a row for each key, and a link to its text for each other text with that key."""
+    keys, first, group = np.unique(keys.view(np.int64), return_index=True, return_inverse=True)
+    lead = ids[first][group]
+    links = np.unique(np.stack([ids, lead], 1)[ids != lead], axis=0) if len(ids) else np.zeros((0, 2), np.int64)
+    return [pa.array(np.concatenate([keys, links[:, 0]])), pa.array(np.concatenate([ids[first], links[:, 0]])),
+            pa.array([None] * len(keys) + links[:, 1].tolist(), pa.int64())]
+
+
 def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each key in a run of texts, and a link to its text for each other text with that key."""
+    """The keys of each run of texts, with links among them."""
     for whole in batches:
         for batch in pieces(whole, "text"):
             words = words_of(batch["text"])
-            at, keys = passage_keys(gram_hashes(words.hashes(), GRAM))
+            at, keys = passage_keys(_short(gram_hashes(words.hashes(), GRAM)).astype(np.uint64))
             text = np.searchsorted(words.first, at, "right") - 1
             ids = batch["text_id"].to_numpy()[text] if len(text) else np.zeros(0, np.int64)
-            keys, first, group = np.unique(keys.view(np.int64), return_index=True, return_inverse=True)
-            lead = ids[first][group]
-            links = np.unique(np.stack([ids, lead], 1)[ids != lead], axis=0) if len(ids) else np.zeros((0, 2), np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([keys, links[:, 0]])), pa.array(np.concatenate([ids[first], links[:, 0]])),
-                 pa.array([None] * len(keys) + links[:, 1].tolist(), pa.int64())], ["key", "text_id", "other_id"])
+            yield pa.RecordBatch.from_arrays(_linked(ids, keys), ["key", "text_id", "other_id"])
 
 
 def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,9 +109,9 @@ def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
 
 
-def shared_ranges(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
-    """Word ranges of ``own`` made of passages whose grams, but for one in nine, stand in ``other``."""
-    same = np.concatenate([[0], np.cumsum(np.isin(own, other))])
+def shared_ranges(same: np.ndarray) -> list[tuple[int, int]]:
+    """Word ranges made of passages whose grams, but for one in nine, the other text has too (``same``)."""
+    same = np.concatenate([[0], np.cumsum(same)])
     start = np.flatnonzero(same[LEAST:] - same[:-LEAST] >= SHARE * LEAST)
     if not len(start):
         return []
@@ -106,32 +120,73 @@ def shared_ranges(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
             zip(start[np.concatenate([[0], cut + 1])], start[np.append(cut, len(start) - 1)], strict=True)]
 
 
+def open_keys(own: np.ndarray, other: np.ndarray, same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of halves, and of whole shortest passages, of ``own`` that ``other`` has only in part.
+
+    ``same`` marks the grams of ``own`` that ``other`` has.  A passage's half starts or ends
+    at its smallest gram.  A half counts if ``other`` has both grams of its join key but
+    not the half; a passage counts if ``other`` has its half but not the passage.
+    """
+    none = np.zeros(0, np.uint64)
+    if len(own) < LEAST or not same.any():
+        return none, none
+    own = own.astype(np.uint64)
+    values, beside = mix(own ^ _salt(0)), mix(own ^ _salt(1))
+    kept = lambda v, width: sliding(v, width, np.minimum) == sliding(np.where(same, v, ~np.uint64(0)), width, np.minimum)
+    start = np.flatnonzero(kept(values, LEAST))
+    if not len(start):
+        return none, none
+    least = np.lib.stride_tricks.sliding_window_view(values, LEAST)[start].argmin(1)
+    half = start + np.where(least <= LEAST - HALF, least, least - HALF + 1)
+    both = kept(beside, HALF)[half]
+    start, half = start[both], half[both]
+    if not len(start):
+        return none, none
+    other = other.astype(np.uint64)
+    halves = gram_hashes(own, HALF)[half]
+    had = np.isin(halves, gram_hashes(other, HALF))
+    wholes = gram_hashes(own, LEAST)[start[had]]
+    return np.unique(halves[~had]), np.unique(wholes[~np.isin(wholes, gram_hashes(other, LEAST))])
+
+
 def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in pieces(whole, "text"):
             words = words_of(batch["text"])
             hashes = words.hashes()
-            grams = [(gram_hashes(hashes[i:j], GRAM) >> np.uint64(32)).astype(np.uint32).tobytes() for i, j in
+            grams = [_short(gram_hashes(hashes[i:j], GRAM)).tobytes() for i, j in
                      zip(words.first, words.first[1:], strict=False)]
             yield pa.RecordBatch.from_arrays(
                 [batch["text_id"], pa.array(np.diff(words.first), pa.int32()), pa.array(grams, pa.binary())],
                 ["text_id", "n_words", "grams"])
 
 
-def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ranges of each pair of texts that share a passage, and rows of ``KEYED`` for what only one of a pair has."""
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+    names = ["a", "b", "ranges_a", "ranges_b", "key", "whole"]
     for batch in batches:
         out = {"a": [], "b": [], "ranges_a": [], "ranges_b": []}
+        ids, keys = ([np.zeros(0, np.int64)], [np.zeros(0, np.int64)]), ([np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)])
         for a, b, x, y in zip(*(batch[c] for c in ("a", "b", "grams_a", "grams_b")), strict=True):
-            x, y = (np.frombuffer(v.as_buffer(), np.uint32) for v in (x, y))
-            ranges = shared_ranges(x, y), shared_ranges(y, x)
+            a, b, x, y = a.as_py(), b.as_py(), *(np.frombuffer(v.as_buffer(), np.uint32) for v in (x, y))
+            same = np.isin(x, y), np.isin(y, x)
+            ranges = shared_ranges(same[0]), shared_ranges(same[1])
             if all(ranges):
-                for name, value in zip(out, (a.as_py(), b.as_py(), *ranges), strict=True):
+                for name, value in zip(out, (a, b, *ranges), strict=True):
                     out[name].append(value)
+            for text, found in ((a, open_keys(x, y, same[0])), (b, open_keys(y, x, same[1]))):
+                for whole in (0, 1):
+                    ids[whole].append(np.full(len(found[whole]), text, np.int64))
+                    keys[whole].append(found[whole])
         yield pa.RecordBatch.from_arrays(
             [pa.array(out["a"], pa.int64()), pa.array(out["b"], pa.int64()),
-             *(pa.array([[{"start": s, "end": e} for s, e in r] for r in out[c]], kind) for c in ("ranges_a", "ranges_b"))],
-            list(out))
+             *(pa.array([[{"start": s, "end": e} for s, e in r] for r in out[c]], kind) for c in ("ranges_a", "ranges_b")),
+             pa.nulls(len(out["a"]), pa.int64()), pa.nulls(len(out["a"]), pa.bool_())], names)
+        for whole in (0, 1):
+            key, text, other = _linked(np.concatenate(ids[whole]), np.concatenate(keys[whole]))
+            none = pa.nulls(len(key), kind)
+            yield pa.RecordBatch.from_arrays([text, other, none, none, key, pa.array([whole == 1] * len(key), pa.bool_())], names)
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
@@ -147,9 +202,9 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     rows = materialize(texts.select("doc_id", "text_id"), "passage-texts")
     copies = materialize(rows.groupBy("text_id").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id")),
                          "passage-copies")
-    met = (texts.select("text_id", "text").mapInArrow(_keyed, KEYED).repartition("key").sortWithinPartitions("key", "text_id")
-           .mapInArrow(_met, "a bigint, b bigint"))
-    pairs = materialize(met.distinct(), "passage-pairs")
+    met = lambda keyed: (keyed.repartition("key").sortWithinPartitions("key", "text_id")
+                         .mapInArrow(_met, "a bigint, b bigint").distinct())
+    pairs = materialize(met(texts.select("text_id", "text").mapInArrow(_keyed, KEYED)), "passage-pairs")
     ids = (pairs.select(F.col("a").alias("text_id")).union(pairs.select("b"))
            .union(copies.where("copies > 1").select("text_id")).distinct())
     distinct = texts.groupBy("text_id").agg(F.first("text").alias("text"))
@@ -157,8 +212,16 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
         _grams, "text_id bigint, n_words int, grams binary"), "passage-grams")
     side = lambda name: grams.select(F.col("text_id").alias(name), F.col("grams").alias(f"grams_{name}"))
     range_kind = "array<struct<start:int,end:int>>"
-    links = materialize(pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "grams_a", "grams_b").mapInArrow(
-        _verified, f"a bigint, b bigint, ranges_a {range_kind}, ranges_b {range_kind}"), "passage-links")
+    compared = lambda pairs: materialize(
+        pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "grams_a", "grams_b").mapInArrow(
+            _compared, f"a bigint, b bigint, ranges_a {range_kind}, ranges_b {range_kind}, key bigint, whole boolean"),
+        "passage-links")
+    again = lambda checked, kind: met(checked.where(kind).select("key", F.col("a").alias("text_id"), F.col("b").alias("other_id")))
+    checked = compared(pairs)
+    halves = materialize(again(checked, "not whole").join(pairs, ["a", "b"], "left_anti"), "passage-pairs")
+    checked = checked.union(compared(halves))
+    wholes = again(checked, "whole").join(pairs.union(halves), ["a", "b"], "left_anti")
+    links = checked.union(compared(wholes)).where("key is null")
     ranges = links.select(F.col("a").alias("text_id"), F.inline("ranges_a")).union(
         links.select("b", F.inline("ranges_b"))).distinct()
     merged = F.aggregate(

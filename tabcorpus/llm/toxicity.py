@@ -9,20 +9,23 @@ training text taught stay at zero, and so can't add up in long texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabcorpus.llm.labels import examples, fold
+from tabcorpus.llm.labels import chosen_targets, fold, known_targets
 from tabcorpus.llm.words import Words, pieces, words_of
+from tabcorpus.session import materialize
 
 WORDS, STEMS, HALF = 2 ** 17, 2 ** 15, 8
 STEM_BYTES = 4
+#: Bins of a score for each unit of its log odds.
+BINS = 50
 WIDTHS, FILTERS = (1, 2, 3), 8
-SCHEMA = "doc_id bigint, target int, part int, lang string, words array<int>, stems array<int>"
+SCHEMA = "doc_id bigint, target int, part int, words array<int>, stems array<int>"
 
 
 def word_places(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -41,7 +44,6 @@ class Network:
     offset: np.ndarray
     last: np.ndarray
     bias: float = 0.0
-    thresholds: dict[str, float] = field(default_factory=dict)
 
     def answers(self, words: np.ndarray, stems: np.ndarray, first: np.ndarray) -> Iterator[np.ndarray]:
         """For each width, each filter's answer at each word; -inf where it would leave the text."""
@@ -133,17 +135,6 @@ def fit(words: list[np.ndarray], stems: list[np.ndarray], targets: np.ndarray, e
     return net
 
 
-def threshold(scores: np.ndarray, targets: np.ndarray) -> float:
-    """The cut that makes the fewest errors when both classes weigh the same, midway between scores."""
-    order = np.argsort(scores, kind="stable")
-    values, hit = scores[order], targets[order]
-    missed = np.concatenate([[0], np.cumsum(hit)]) / max(1, hit.sum())
-    false = 1 - np.concatenate([[0], np.cumsum(1 - hit)]) / max(1, (1 - hit).sum())
-    edges = np.concatenate([[0], (values[1:] + values[:-1]) / 2, [1]])
-    total = missed + false
-    return float(np.median(edges[total == total.min()]))
-
-
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in pieces(whole, "text"):
@@ -151,38 +142,26 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             columns = [pa.ListArray.from_arrays(pa.array(found.first, pa.int32()), pa.array(values))
                        for values in word_places(found)]
             yield pa.RecordBatch.from_arrays(
-                [*(batch[c] for c in ("doc_id", "target", "part", "lang")), *columns],
-                ["doc_id", "target", "part", "lang", "words", "stems"])
+                [*(batch[c] for c in ("doc_id", "target", "part")), *columns],
+                ["doc_id", "target", "part", "words", "stems"])
 
 
 def train(labelled: DataFrame) -> Network:
-    """Fit a network and a threshold for each language on a bounded table of labelled documents.
+    """Fit a network on a bounded table of labelled documents: ``doc_id``, ``text``, ``target`` and ``part``.
 
-    ``labelled`` has ``doc_id``, ``text``, ``lang``, ``target`` and ``part``.  Thresholds
-    come from parts 0 and 1, which the weights never see, and need 20 texts of a language.
+    Parts 0 and 1 are left for the thresholds.
     """
     kind = labelled.schema["doc_id"].dataType.simpleString()
-    rows = (labelled.select("doc_id", "target", "part", "lang", "text").mapInArrow(
+    rows = (labelled.where("part >= 2").select("doc_id", "target", "part", "text").mapInArrow(
         _places, SCHEMA.replace("bigint", kind, 1)).toPandas().sort_values("doc_id", ignore_index=True))
-    learn = rows["part"] >= 2
-    lists = lambda some, column: [np.asarray(x, np.int32) for x in some[column]]
-    net = fit(lists(rows[learn], "words"), lists(rows[learn], "stems"), rows.loc[learn, "target"].to_numpy())
-    rest = rows[~learn]
-    if len(rest):
-        first = np.cumsum([0, *rest["words"].map(len)])
-        score = net.scores(*(np.concatenate(lists(rest, c)) for c in ("words", "stems")), first)
-        for lang, at in rest.reset_index().groupby("lang").indices.items():
-            if len(at) >= 20:
-                net.thresholds[lang] = threshold(score[at], rest["target"].to_numpy()[at])
-    return net
+    lists = lambda column: [np.asarray(x, np.int32) for x in rows[column]]
+    return fit(lists("words"), lists("stems"), rows["target"].to_numpy())
 
 
 def with_scores(documents: DataFrame, net: Network) -> DataFrame:
-    """``doc_id``, ``score`` and ``flagged`` of each document by its whole text.
+    """``doc_id``, ``lang`` and ``score`` of each document by its whole text; the language has no part in the score.
 
-    A document is flagged if its score reaches its language's threshold, or one half if
-    the language has none; the language has no part in the score.  Null and empty texts
-    have the score of a text without words.
+    Null and empty texts have the score of a text without words.
     """
     shared = documents.sparkSession.sparkContext.broadcast(net)
 
@@ -192,22 +171,47 @@ def with_scores(documents: DataFrame, net: Network) -> DataFrame:
             for batch in pieces(whole, "text"):
                 found = words_of(batch["text"])
                 score = net.scores(*word_places(found), found.first)
-                cut = np.array([net.thresholds.get(x, 0.5) for x in batch["lang"].to_pylist()])
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], pa.array(score), pa.array(score >= cut)], ["doc_id", "score", "flagged"])
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["lang"], pa.array(score)], ["doc_id", "lang", "score"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text", "lang").mapInArrow(of, f"doc_id {kind}, score double, flagged boolean")
+    return documents.select("doc_id", "text", "lang").mapInArrow(of, f"doc_id {kind}, lang string, score double")
+
+
+def thresholds(scored: DataFrame) -> DataFrame:
+    """``lang`` and ``threshold``: the cut that makes the fewest errors when both classes weigh the same.
+
+    ``scored`` has ``lang``, ``score`` and ``target``.  Scores are counted in narrow bins, so a
+    language is a short table however many texts it has.  Cuts lie midway between bins;
+    of equally good ones, the nearest to one half is taken.  A language without texts of
+    both classes, or where no cut beats chance, has no row.
+    """
+    odds = F.ln(F.col("score") / (1 - F.col("score")))
+    bins = scored.groupBy("lang", F.floor(odds * BINS).alias("bin")).agg(
+        F.sum("target").alias("toxic"), F.sum(1 - F.col("target")).alias("normal"))
+    every, order = Window.partitionBy("lang"), Window.partitionBy("lang").orderBy("bin")
+    cuts = bins.select(
+        "lang", ((F.col("bin") + F.lag("bin").over(order) + 1) / (2 * BINS)).alias("cut"),
+        ((F.sum("toxic").over(order) - F.col("toxic")) / F.nullif(F.sum("toxic").over(every), F.lit(0))
+         + 1 - (F.sum("normal").over(order) - F.col("normal")) / F.nullif(F.sum("normal").over(every), F.lit(0))).alias("errors"))
+    return (cuts.where("cut is not null and errors < 1").groupBy("lang")
+            .agg(F.min_by("cut", F.struct("errors", F.abs("cut"), "cut")).alias("cut"))
+            .select("lang", (1 / (1 + F.exp(-F.col("cut")))).alias("threshold")))
 
 
 def toxic_documents(spark: SparkSession, folder: str, most: int = 3000) -> DataFrame:
     """Toxicity of every document, learnt from at most ``most`` labelled documents of each class.
 
-    Documents whose fold is 0 are held out: their labels are never read.
+    A document is flagged if its score reaches its language's threshold, or one half if
+    the language has none.  Thresholds come from all labelled documents that the network
+    did not learn from.  Documents whose fold is 0 are held out: their labels are never read.
     """
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
-    labels = spark.read.parquet(f"{folder}/labels.parquet")
-    net = train(examples(documents, labels, "toxic", folds=5, held_out=0, most=most))
-    return with_scores(documents, net).select(
+    known = known_targets(spark.read.parquet(f"{folder}/labels.parquet"), "toxic", folds=5, held_out=0)
+    chosen = materialize(chosen_targets(known, most), "toxicity-examples")
+    scores = materialize(with_scores(documents, train(documents.join(F.broadcast(chosen), "doc_id"))), "toxicity-scores")
+    unseen = known.join(F.broadcast(chosen.where("part >= 2")), "doc_id", "left_anti")
+    cuts = thresholds(scores.join(unseen, "doc_id")).withColumnRenamed("lang", "of_lang")
+    return scores.join(cuts, F.col("lang").eqNullSafe(F.col("of_lang")), "left").select(
         "doc_id", F.coalesce(fold(5) == 0, F.lit(False)).alias("held_out"), "score",
-        (F.col("score") >= 0.5).cast("int").alias("predicted"), "flagged")
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        (F.col("score") >= F.coalesce("threshold", F.lit(0.5))).alias("flagged"))

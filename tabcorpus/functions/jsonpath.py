@@ -8,20 +8,24 @@ is not an integer.  All of them run in the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from .text import is_blank
 
 
 def parse(text: Column) -> Column:
-    """Strict JSON to variant; null for invalid text (NaN, Infinity, truncation,
-    repeated keys or anything after the value).
+    """Strict JSON to variant; null for invalid text (NaN, Infinity, truncation
+    or anything after the value).
+
+    Of a repeated key the last value counts.  Spark refuses such objects unless the
+    session allows them, so this allows them in the active session.
 
     The parser stops at the end of the first value.  Text that holds exactly one value
     is also valid as the only element of an array and as the only member of an object;
     no trailing text is valid in both places.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     alone = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
              & F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull())
     return F.when(alone, F.try_parse_json(text))

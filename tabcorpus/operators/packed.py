@@ -157,6 +157,33 @@ def teacher_validate(teacher: DataFrame, n_classes_by_key: DataFrame, packed: Da
                    .withColumn("status", status))
 
 
+def teacher_scores(teacher: DataFrame, n_classes_by_key: DataFrame, packed: DataFrame) -> DataFrame:
+    """Accuracy, expected accuracy and log loss of each dataset's teacher on its test labels.
+
+    A teacher row is scored if it is sound, as :func:`teacher_validate` has it, if its
+    ``row_index`` is unique among the dataset's teacher rows and among its test rows,
+    and if the label is a place in ``class_probs``.  Without scored rows the scores are null.
+    """
+    row = [*KEY, "row_index"]
+    given = teacher.groupBy(*row).agg(F.count("*").alias("_times"), F.any_value("class_probs").alias("probs"))
+    tests = (packed.where("part = 'test'").select(*row, "y").join(teacher.select(*KEY).distinct(), KEY, "left_semi")
+             .groupBy(*row).agg(F.count("*").alias("_tests"), F.max("y").alias("y")))
+    total = F.aggregate("probs", F.lit(0.0), lambda acc, e: acc + e.cast("double"))
+    sound = ((F.size("probs") == F.col("n_classes")) & ~F.exists("probs", bad_element)
+             & (F.abs(total - 1) <= 1e-4) & (F.col("_times") == 1) & (F.col("_tests") == 1)
+             & (F.col("y") >= 0) & (F.col("y") < F.size("probs")))
+    rows = (given.join(tests, row, "left").join(n_classes_by_key.select(*KEY, "n_classes"), KEY, "left")
+            .withColumn("_scored", F.coalesce(sound, F.lit(False))))
+    best = F.array_max("probs")
+    chosen = F.get("probs", F.col("y").cast("int")).cast("double")
+    loss = F.when(chosen > 0, -F.log(chosen)).otherwise(F.lit(float("inf")))
+    scored = lambda value: F.avg(F.when(F.col("_scored"), value))
+    return rows.groupBy(*KEY).agg(
+        F.sum("_times").alias("teacher_rows"), F.count_if("_scored").alias("scored"),
+        scored((F.array_position("probs", best) == F.col("y") + 1).cast("double")).alias("accuracy"),
+        scored(best.cast("double")).alias("expected_accuracy"), scored(loss).alias("log_loss"))
+
+
 def class_balance(packed: DataFrame) -> DataFrame:
     """Rows per dataset, part and label, with the label's share of the part."""
     counts = packed.groupBy(*KEY, "part", "y").agg(F.count(F.lit(1)).alias("rows"))

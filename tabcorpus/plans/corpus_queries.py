@@ -15,6 +15,7 @@ from ..operators import catalog as C
 from ..operators import manifest as M
 from ..operators import packed as P
 from ..session import materialize, scratch_folder
+from ..sources import corpus as K
 from ..sources.tables import CATALOG_RECORDS, PACKED_ROWS, TEACHER_PROBS, read_table
 from .storage_jobs import read_manifest, store_manifest
 
@@ -328,11 +329,33 @@ def split_recombine(spark: SparkSession, folder: str) -> DataFrame:
     return out.select(*KEY, "position", "part", "row_index", "mode", "y")
 
 
+def located_teachers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Teacher rows of the datasets whose record offers them, read through a stored manifest.
+
+    Under ``out`` (by default a new folder under the checkpoint folder) it writes the
+    teacher rows and a manifest whose ``teacher_path`` leads to them.  The locator is null
+    where the record offers none or the shard has no teacher rows.
+    """
+    out = (out or scratch_folder(spark, "teacher-manifest")).rstrip("/")
+    teacher = read_table(spark, folder, TEACHER_PROBS)
+    K.write_teacher(teacher, out)
+    stored = teacher.select("root", "shard_relpath").distinct().withColumn("_stored", F.lit(True))
+    located = _located_manifest(spark, folder).join(stored, ["root", "shard_relpath"], "left")
+    offered = F.col("teacher_available") & F.col("_stored")
+    store_manifest(located.withColumn("teacher_file", F.when(offered, K.teacher_file(out))).drop("_stored"), out)
+    return K.read_teacher(read_manifest(spark, out))
+
+
 def teacher_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Teacher probabilities of datasets whose record offers them, in row order."""
-    man = _located_manifest(spark, folder).filter(F.col("teacher_available")).select(*KEY)
-    teacher = read_table(spark, folder, TEACHER_PROBS)
-    return P.teacher_positions(teacher, man).select(*KEY, "position", "row_index", "class_probs")
+    teacher = located_teachers(spark, folder)
+    return P.teacher_positions(teacher, teacher).select(*KEY, "position", "row_index", "class_probs")
+
+
+def teacher_scores(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """How well each dataset's teacher predicts its test labels, as a mark for models trained on the corpus."""
+    resolved = C.resolve(C.scan_ok(_records(spark, folder)))
+    return P.teacher_scores(located_teachers(spark, folder, out), latest_per_key(resolved), _packed(spark, folder))
 
 
 def teacher_validate(spark: SparkSession, folder: str) -> DataFrame:

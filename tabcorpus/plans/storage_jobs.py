@@ -113,7 +113,8 @@ def store_manifest(manifest_located: DataFrame, manifest_dir: str, summary: Data
     folder, then the one-row contract side table last.
 
     With a ``batch`` column the locators lead to the folders that
-    :mod:`tabcorpus.sources.corpus` writes, else to three files in each shard's folder."""
+    :mod:`tabcorpus.sources.corpus` writes, else to three files in each shard's folder.
+    A ``teacher_file`` column becomes a further locator, null where there are no teacher rows."""
     base = manifest_dir.rstrip("/")
     if "batch" in manifest_located.columns:
         at = F.concat(F.lit("/batch="), "batch", F.lit("/shard_dir="), K.shard_folder(F.col("shard_relpath")))
@@ -123,11 +124,13 @@ def store_manifest(manifest_located: DataFrame, manifest_dir: str, summary: Data
     else:
         files = tuple(F.concat("root", F.lit("/"), "shard_relpath", F.lit(f"/{name}.parquet"))
                       for name in ("train", "test", "dataset_catalog"))
+    names = ("train_path", "test_path", "catalog_path")
+    if "teacher_file" in manifest_located.columns:
+        names, files = (*names, "teacher_path"), (*files, F.col("teacher_file"))
     out = (manifest_located
-           .withColumns({name: paths.relative_to(file, base) for name, file in
-                         zip(("train_path", "test_path", "catalog_path"), files, strict=True)})
+           .withColumns({name: paths.relative_to(file, base) for name, file in zip(names, files, strict=True)})
            .withColumn("catalog_dataset_index", F.col("dataset_index"))
-           .drop("root", "shard_relpath", "batch"))
+           .drop("root", "shard_relpath", "batch", "teacher_file"))
     out.orderBy(*M.MANIFEST_ORDER).write.mode("errorifexists").option("compression", "zstd") \
        .parquet(f"{base}/{K.MANIFEST_DIR}")
     spark = manifest_located.sparkSession
@@ -142,7 +145,7 @@ WRITTEN = rf"^(.*)/{K.PACKED_DIR}/batch=([^/]*)/shard_dir=[^/]*/part=train$"
 
 
 def read_manifest(spark: SparkSession, manifest_dir: str) -> DataFrame:
-    """A stored manifest with absolute train, test and catalog files.
+    """A stored manifest with absolute train, test and catalog files, and teacher files if it has them.
 
     Refuses a manifest whose contract side table is missing or not version 3.
     """
@@ -153,6 +156,8 @@ def read_manifest(spark: SparkSession, manifest_dir: str) -> DataFrame:
     if [r[0] for r in versions] != [M.CONTRACT_VERSION]:
         raise ValueError(f"manifest contract must be version {M.CONTRACT_VERSION}: {base}")
     man = spark.read.parquet(f"{base}/{K.MANIFEST_DIR}").withColumn("contract_version", F.lit(versions[0][0]))
+    if "teacher_path" in man.columns:
+        man = man.withColumn("teacher_file", paths.resolve(base, F.col("teacher_path")))
     return (man.withColumn("train_file", paths.resolve(base, F.col("train_path")))
                .withColumn("test_file", paths.resolve(base, F.col("test_path")))
                .withColumn("catalog_file", paths.resolve(base, F.col("catalog_path")))

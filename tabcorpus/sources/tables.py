@@ -16,9 +16,11 @@ PACKED_ROWS = "packed_rows"
 TEACHER_PROBS = "teacher_probs"
 BUNDLE_FILES = "bundle_files"
 HANDOFF_FILES = "handoff_files"
+SOURCE_COLUMNS = "source_columns"
+SOURCE_ROWS = "source_rows"
 
 TABLES = (TASK_LISTING, TASK_POOL, RAW_CELLS, CATALOG_RECORDS, PACKED_ROWS,
-          TEACHER_PROBS, BUNDLE_FILES, HANDOFF_FILES)
+          TEACHER_PROBS, BUNDLE_FILES, HANDOFF_FILES, SOURCE_COLUMNS, SOURCE_ROWS)
 
 
 def table_path(folder: str, name: str) -> str:

@@ -12,7 +12,8 @@ from tabcorpus.plans import preparation_queries, selection_queries
 
 @pytest.mark.parametrize("text, valid", [
     ('{"a":1}', True), (' [1, 2] ', True), ("null", True), ('{"a":1}}', False), ('{"a":1} {"b":2}', False),
-    ("[1] x", False), ('{"a":1}]', False), ("1, 2", False), ("1], [2", False), ('1}, {"b":2', False), ("", False)])
+    ("[1] x", False), ('{"a":1}]', False), ("1, 2", False), ("1], [2", False), ('1}, {"b":2', False), ("", False),
+    ('{"a":1,"a":2}', True), ('1, "value": 2', False), ('{"a":NaN}', False)])
 def test_json_ends_with_its_value(spark, text, valid):
     row = spark.createDataFrame([(text,)], "t string").select(jsonpath.parse(F.col("t")).isNotNull()).first()
     assert row[0] is valid

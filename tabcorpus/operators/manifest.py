@@ -40,14 +40,15 @@ def index_records(records: DataFrame, packed: DataFrame | None = None, *,
 
     Flags: ``filter_kept`` (kept by the filter policy), ``kept`` (also kept by
     the missing-value policy).  ``root_flags`` (root, curated), when given,
-    limits indexing to its roots and decides curation per root.  Rows not kept by the filter policy carry a null
+    limits indexing to its roots and decides curation per root.  Its other columns are
+    kept, so a root can be listed for several manifests.  Rows not kept by the filter policy carry a null
     missing-value status.  Under allow_any no packed row is read.
     """
     C.check_ratios(train_ratio, val_ratio)
     resolved = C.resolve(C.scan_ok(records))
     curated_column = None
     if root_flags is not None:
-        resolved = resolved.join(root_flags.select("root", F.col("curated").alias("_curated")), "root", "inner")
+        resolved = resolved.join(root_flags.withColumnRenamed("curated", "_curated"), "root", "inner")
         curated_column = "_curated"
     marked = C.mark_curated(resolved, curated_roots, curated_column).withColumn(
         "filter_kept", C.selected_by_policy(filter_policy))
@@ -73,17 +74,20 @@ def manifest_rows(indexed: DataFrame, keep_location: bool = False) -> DataFrame:
     return indexed.filter(F.col("kept")).select(*cols)
 
 
-def summary(indexed: DataFrame, filter_policy: str, missing_value_policy: str) -> DataFrame:
+def summary(indexed: DataFrame, filter_policy: str, missing_value_policy: str, by: str | None = None) -> DataFrame:
     """One-row build summary: counts, per-split counts, two status histograms
-    and sorted warnings."""
+    and sorted warnings.  With ``by``, a row for each value of that column."""
+    of = [by] if by else []
+    on = of or ["_k"]
+    keyed = (lambda table: table) if by else (lambda table: table.withColumn("_k", F.lit(1)))
     status_bucket = F.coalesce(F.col("filter_status"), F.lit("missing"))
-    cells = (indexed.groupBy(status_bucket.alias("fs"), "filter_kept", "missing_value_status", "kept",
+    cells = (indexed.groupBy(*of, status_bucket.alias("fs"), "filter_kept", "missing_value_status", "kept",
                              "split")
              .agg(F.count(F.lit(1)).alias("n")))
-    fs_counts = cells.groupBy("fs").agg(F.sum("n").alias("n"))
-    ms_counts = (cells.filter(F.col("filter_kept")).groupBy("missing_value_status")
+    fs_counts = cells.groupBy(*of, "fs").agg(F.sum("n").alias("n"))
+    ms_counts = (cells.filter(F.col("filter_kept")).groupBy(*of, "missing_value_status")
                  .agg(F.sum("n").alias("n")))
-    totals = cells.agg(
+    totals = keyed(cells.groupBy(*of).agg(
         F.sum("n").alias("discovered"),
         F.sum(F.when(F.col("kept"), F.col("n")).otherwise(0)).alias("selected"),
         F.sum(F.when(F.col("kept") & (F.col("split") == "train"), F.col("n")).otherwise(0)).alias("n_train_split"),
@@ -93,19 +97,20 @@ def summary(indexed: DataFrame, filter_policy: str, missing_value_policy: str) -
         F.sum(F.when(F.col("filter_kept") & ~F.col("kept"), F.col("n")).otherwise(0)).alias("_by_missing"),
         F.sum(F.when(F.col("fs").isin("missing", "not_run", "rejected"), F.col("n")).otherwise(0))
          .alias("_unfiltered"),
-    ).withColumn("_k", F.lit(1))
-    fs_map = fs_counts.agg(F.map_from_entries(F.collect_list(F.struct("fs", "n"))).alias("filter_status_counts")) \
-                      .withColumn("_k", F.lit(1))
-    ms_map = ms_counts.agg(F.map_from_entries(F.collect_list(F.struct("missing_value_status", "n")))
-                           .alias("missing_status_counts")).withColumn("_k", F.lit(1))
+    ))
+    fs_map = keyed(fs_counts.groupBy(*of).agg(
+        F.map_from_entries(F.collect_list(F.struct("fs", "n"))).alias("filter_status_counts")))
+    ms_map = keyed(ms_counts.groupBy(*of).agg(
+        F.map_from_entries(F.collect_list(F.struct("missing_value_status", "n"))).alias("missing_status_counts")))
     warnings = F.array_compact(F.array(
         F.when(F.lit(filter_policy == "include_all") & (F.col("_unfiltered") > 0), F.lit("unfiltered_records")),
         F.when(F.lit(filter_policy == "accepted_only") & (F.col("_by_filter") > 0), F.lit("excluded_by_filter")),
         F.when(F.lit(missing_value_policy == "forbid_any") & (F.col("_by_missing") > 0),
                F.lit("excluded_by_missing_values")),
     ))
-    out = totals.join(F.broadcast(fs_map), "_k").join(F.broadcast(ms_map), "_k")
+    out = totals.join(fs_map, on, "left").join(ms_map, on, "left")
     return out.select(
+        *of,
         F.coalesce(F.col("discovered"), F.lit(0)).cast("bigint").alias("discovered"),
         F.coalesce(F.col("selected"), F.lit(0)).cast("bigint").alias("selected"),
         (F.coalesce(F.col("discovered"), F.lit(0)) - F.coalesce(F.col("selected"), F.lit(0)))
@@ -114,7 +119,7 @@ def summary(indexed: DataFrame, filter_policy: str, missing_value_policy: str) -
         F.coalesce(F.col("n_val"), F.lit(0)).cast("bigint").alias("n_val"),
         F.coalesce(F.col("n_test_split"), F.lit(0)).cast("bigint").alias("n_test_split"),
         F.col("filter_status_counts").cast("map<string,bigint>").alias("filter_status_counts"),
-        F.col("missing_status_counts").cast("map<string,bigint>").alias("missing_status_counts"),
+        F.coalesce(F.col("missing_status_counts"), F.create_map()).cast("map<string,bigint>").alias("missing_status_counts"),
         F.array_sort(warnings).alias("warnings"),
     )
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.hashing import draw_key
 from ..functions.text import is_blank, is_number_text, parse_number, ustrip
 from .ranking import bucket_counts, bucketed_take, hex_prefix_bucket
+from .selection import Thresholds, bound
 
 RAW_COLUMNS = ["task_id", "row_key", "cells", "target"]
 REGRESSION_LISTING_TYPE = "Supervised Regression"
@@ -82,6 +83,25 @@ def with_types(rows: DataFrame, listing: DataFrame) -> DataFrame:
                 .withColumn("task", F.coalesce(F.col("task"), F.lit("classification"))))
 
 
+def failed_rule(task_type: str, t: Thresholds, new_instances: Column) -> Column:
+    """The first rule that a prepared task fails, or null.
+
+    Reads the sample's ``n_rows`` and ``s_classes``, and the full data's ``q_features``,
+    ``q_classes``, ``missing_pct`` and ``minority_pct``.
+    """
+    rules = [
+        ("row_count", F.col("n_rows").isNull() | (F.col("n_rows") != new_instances)),
+        ("too_many_features", F.col("q_features") > bound(t.max_features)),
+        ("too_much_missing", F.col("missing_pct") > bound(t.max_missing_pct)),
+    ]
+    if task_type == "classification":
+        rules.append(("too_few_classes", F.col("s_classes") < bound(t.min_classes)))
+        if t.max_classes is not None:
+            rules.append(("too_many_classes", F.col("q_classes") > bound(t.max_classes)))
+        rules.append(("minority_too_small", F.col("minority_pct") < bound(t.min_minority_class_pct)))
+    return F.coalesce(*(F.when(fails, F.lit(name)) for name, fails in rules))
+
+
 # Exact quotas ------------------------------------------------------------------
 
 def stratum_quotas(counts: DataFrame, group: list[str], stratum: str, k: Column) -> DataFrame:
@@ -104,7 +124,7 @@ def stratum_quotas(counts: DataFrame, group: list[str], stratum: str, k: Column)
 
 # Sampling -----------------------------------------------------------------------
 
-def subsample(ok_typed: DataFrame, new_instances: int = 200, seed: int = 0) -> DataFrame:
+def subsample(ok_typed: DataFrame, new_instances: int | str = 200, seed: int = 0, drawn_by: str = "task_id") -> DataFrame:
     """Exactly ``new_instances`` rows per task (all rows when the task has no
     more), stratified by target for classification and uniform for
     regression.  Infeasible stratifications yield no rows for the task.
@@ -112,35 +132,41 @@ def subsample(ok_typed: DataFrame, new_instances: int = 200, seed: int = 0) -> D
     Adds ``row_index``: the 0-based rank of (row_key, draw order) in the
     sample.  Keeps cells, target and task.
 
+    ``new_instances`` may name a column that holds each task's own size.  A task
+    sampled in several sizes has a ``task_id`` for each; ``drawn_by`` then names the
+    column with the real id, which the draw depends on.
+
     The raw rows are read twice: once for one aggregation of rows per (task,
     stratum, hash bucket), from which class sizes, feasibility and quotas all
     follow on small tables, and once to take rows against those bounds.
     """
-    if new_instances <= 0:
+    if not isinstance(new_instances, str) and new_instances <= 0:
         raise ValueError("new_instances must be positive")
-    k = int(new_instances)
+    k = F.col("_k")
     cls = F.col("task") == "classification"
     rows = (ok_typed
-            .withColumn("_h", draw_key("sample", seed, F.col("task_id"), F.col("row_key")))
+            .withColumn("_k", (F.col(new_instances) if isinstance(new_instances, str) else F.lit(new_instances)).cast("bigint"))
+            .withColumn("_h", draw_key("sample", seed, F.col(drawn_by), F.col("row_key")))
             .withColumn("_stratum", F.when(cls, F.col("target")).otherwise(F.lit(""))))
-    # task depends on task_id alone; grouping by it too keeps it at hand.
-    group = ["task_id", "task", "_stratum"]
+    # Task and size depend on task_id alone; grouping by them too keeps them at hand.
+    group = ["task_id", "task", "_k", "_stratum"]
     bucket = hex_prefix_bucket(F.col("_h"))
     counts = bucket_counts(rows.select(*group, "_h"), group, bucket)
     per_class = counts.groupBy(*group).agg(F.sum("_tk_n").cast("bigint").alias("n_c"))
-    per_task = (per_class.groupBy("task_id", "task")
+    per_task = (per_class.groupBy("task_id", "task", "_k")
                 .agg(F.sum("n_c").alias("n"), F.count(F.lit(1)).alias("_c"), F.min("n_c").alias("_min_nc")))
     infeasible = (cls & (F.col("n") > k)
-                  & ((F.col("_min_nc") == 1) | (F.lit(k) < F.col("_c")) | ((F.col("n") - k) < F.col("_c"))))
+                  & ((F.col("_min_nc") == 1) | (k < F.col("_c")) | ((F.col("n") - k) < F.col("_c"))))
     plan = (per_task.withColumn("_whole", F.col("n") <= k).filter(~infeasible)
                     .select("task_id", "n", "_whole"))
     strata = per_class.join(plan, "task_id", "inner")
     whole = strata.filter(F.col("_whole")).select(*group, F.col("n_c").alias("quota"))
-    drawn = stratum_quotas(strata.filter(~F.col("_whole")).withColumn("_k", F.lit(k).cast("bigint")),
-                           ["task_id"], "_stratum", F.col("_k")).select(*group, "quota")
+    # The quotas' own name for the size is dropped there, so it goes under another one.
+    sized = strata.filter(~F.col("_whole")).withColumn("_size", k)
+    drawn = stratum_quotas(sized, ["task_id"], "_stratum", F.col("_size")).withColumnRenamed("_size", "_k").select(*group, "quota")
     order = [F.col("_h"), F.col("row_key"), F.to_json("cells")]
     sample = bucketed_take(rows, group, order, bucket, whole.unionByName(drawn), "quota", "_taken", counts=counts,
-                           only_taken=True).drop("_stratum", "_taken")
+                           only_taken=True).drop("_stratum", "_taken", "_k")
     # The sample holds at most new_instances rows per task, so this window is bounded.
     w = Window.partitionBy("task_id").orderBy("row_key", "_h", F.to_json("cells"))
     return sample.withColumn("row_index", (F.row_number().over(w) - 1).cast("bigint")).drop("_h")
@@ -241,17 +267,17 @@ def pack_features(sample: DataFrame, profile: DataFrame, vocab: DataFrame) -> Da
 
 # Holdout --------------------------------------------------------------------------
 
-def holdout(prepared: DataFrame, test_size: float = 0.20, seed: int = 0) -> DataFrame:
+def holdout(prepared: DataFrame, test_size: float = 0.20, seed: int = 0, drawn_by: str = "task_id") -> DataFrame:
     """Seeded train/test holdout per task.
 
     k = ceil(test_size * n).  Stratified by y unless a label has one row, or
     k or n-k is below the label count; then one stratum
     ('unstratified_fallback').  Tasks with n-k = 0 yield no rows.  Adds part
-    and mode.
+    and mode.  ``drawn_by`` is as in :func:`subsample`.
     """
     if not 0 < test_size < 1:
         raise ValueError("test_size must lie strictly between 0 and 1")
-    rows = prepared.withColumn("_h", draw_key("holdout", seed, F.col("task_id"), F.col("row_index")))
+    rows = prepared.withColumn("_h", draw_key("holdout", seed, F.col(drawn_by), F.col("row_index")))
     per_label = rows.groupBy("task_id", "y").agg(F.count(F.lit(1)).alias("_nc"))
     per_task = (per_label.groupBy("task_id")
                 .agg(F.sum("_nc").alias("_n"), F.count(F.lit(1)).alias("_c"), F.min("_nc").alias("_min")))

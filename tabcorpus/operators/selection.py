@@ -25,7 +25,8 @@ class Thresholds:
     """Screening bounds; a value equal to its bound passes.
 
     ``max_classes=None`` lifts the class ceiling (used to derive an automatic
-    cap from the eligible candidates).
+    cap from the eligible candidates).  A bound may be a column, so that rows can
+    have bounds of their own.
     """
     min_instances: float = 1
     max_features: float = 10
@@ -43,6 +44,11 @@ class Thresholds:
 DEFAULTS = Thresholds()
 
 
+def bound(value: float | Column) -> Column:
+    """A threshold as a column of doubles."""
+    return (value if isinstance(value, Column) else F.lit(float(value))).cast("double")
+
+
 def _finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
@@ -102,30 +108,30 @@ def screen(candidates: DataFrame, task_type: str = "classification", t: Threshol
     classification too_few_classes, too_many_classes, minority_too_small.
     """
     rules = [
-        ("too_few_instances", F.col("n_instances") < F.lit(float(t.min_instances)), "n_instances",
+        ("too_few_instances", F.col("n_instances") < bound(t.min_instances), "n_instances",
          t.min_instances),
-        ("too_many_features", F.col("n_features") > F.lit(float(t.max_features)), "n_features",
+        ("too_many_features", F.col("n_features") > bound(t.max_features), "n_features",
          t.max_features),
-        ("too_much_missing", F.col("missing_pct") > F.lit(float(t.max_missing_pct)), "missing_pct",
+        ("too_much_missing", F.col("missing_pct") > bound(t.max_missing_pct), "missing_pct",
          t.max_missing_pct),
     ]
     if task_type == "classification":
-        rules.append(("too_few_classes", F.col("n_classes") < F.lit(float(t.min_classes)), "n_classes",
+        rules.append(("too_few_classes", F.col("n_classes") < bound(t.min_classes), "n_classes",
                       t.min_classes))
         if t.max_classes is not None:
-            rules.append(("too_many_classes", F.col("n_classes") > F.lit(float(t.max_classes)),
+            rules.append(("too_many_classes", F.col("n_classes") > bound(t.max_classes),
                           "n_classes", t.max_classes))
         rules.append(("minority_too_small",
-                      F.col("minority_pct") < F.lit(float(t.min_minority_class_pct)), "minority_pct",
+                      F.col("minority_pct") < bound(t.min_minority_class_pct), "minority_pct",
                       t.min_minority_class_pct))
     rules = [r for r in rules if r[0] not in skip]
     code = obs = bnd = None
-    for name, cond, col, bound in reversed(rules):
+    for name, cond, col, limit in reversed(rules):
         cond = F.coalesce(cond, F.lit(False))
         code = F.when(cond, F.lit(name)) if code is None else F.when(cond, F.lit(name)).otherwise(code)
         obs = F.when(cond, F.col(col)) if obs is None else F.when(cond, F.col(col)).otherwise(obs)
-        bnd = (F.when(cond, F.lit(float(bound))) if bnd is None
-               else F.when(cond, F.lit(float(bound))).otherwise(bnd))
+        bnd = (F.when(cond, bound(limit)) if bnd is None
+               else F.when(cond, bound(limit)).otherwise(bnd))
     if code is None:
         code, obs, bnd = F.lit(None), F.lit(None), F.lit(None)
     return (candidates.withColumn("reason_code", code.cast("string"))
@@ -208,29 +214,36 @@ def latest_listing(listing: DataFrame) -> DataFrame:
                    .select(*[F.col("_row")[c].alias(c) for c in cols]))
 
 
-def pinned_select(pool: DataFrame, listing: DataFrame, pool_name: str,
-                  task_type: str = "classification", t: Thresholds = DEFAULTS) -> DataFrame:
-    """Per distinct pool id: 'unknown', 'wrong_type', 'missing_quality',
-    'dropped' (with the failed rule) or 'selected'; the instance floor is not
-    applied.  task_order ranks selected tasks by id."""
-    ids = pool.filter(F.col("pool_name") == pool_name).select("task_id").distinct()
-    latest = latest_listing(listing)
+def pinned_status(pinned: DataFrame, listing: DataFrame, task_type: str = "classification",
+                  t: Thresholds = DEFAULTS) -> DataFrame:
+    """Rows of pinned task ids with the task's listed ``name``, a ``status`` and the failed rule.
+
+    Status is 'unknown', 'wrong_type', 'missing_quality', 'dropped' or 'selected'; the
+    instance floor is not applied.
+    """
     wanted = LISTING_TYPES[task_type]
+    latest = latest_listing(listing)
+    figures = ["name", "n_instances", "n_features", "n_classes", "missing_pct", "minority_pct"]
     typed = (normalize(latest.filter(F.col("task_type") == wanted), task_type)
-             .select("task_id", "status", "n_instances", "n_features", "n_classes", "missing_pct",
-                     "minority_pct"))
-    screened = screen(typed.filter(F.col("status") == "candidate"), task_type, t,
-                      skip=("too_few_instances",)).select("task_id", "reason_code", "passed")
-    types = latest.select(F.coalesce(F.col("tid"), F.col("task_id")).alias("task_id"),
-                          F.col("task_type").alias("_type"))
-    j = (ids.join(types, "task_id", "left")
-            .join(typed.select("task_id", F.col("status").alias("_norm")), "task_id", "left")
-            .join(screened, "task_id", "left"))
+             .select("task_id", F.col("status").alias("_norm"), F.struct(*figures).alias("_f")))
+    types = latest.select(F.coalesce(F.col("tid"), F.col("task_id")).alias("task_id"), F.col("task_type").alias("_type"))
+    rows = pinned.join(types, "task_id", "left").join(typed, "task_id", "left")
+    plain = [c for c in pinned.columns if c not in figures]
+    kept = [c for c in pinned.columns if c in figures]
+    # Bounds may be columns of the pinned rows, whose figures have the same names as the listing's.
+    judged = screen(rows.select(*plain, F.struct(F.lit(0), *kept).alias("_own"), "_type", "_norm", "_f.*"), task_type, t,
+                    skip=("too_few_instances",))
     status = (F.when(F.col("_type").isNull(), "unknown")
                .when(F.col("_type") != wanted, "wrong_type")
                .when(F.col("_norm") != "candidate", "missing_quality")
                .when(~F.col("passed"), "dropped")
                .otherwise("selected"))
-    out = j.withColumn("status", status).withColumn(
-        "reason_code", F.when(F.col("status") == "dropped", F.col("reason_code")))
-    return out.select("task_id", "status", "reason_code")
+    return judged.select(*plain, *(F.col("_own")[c].alias(c) for c in kept), F.col("name").alias("listed_name"),
+                         status.alias("status"), F.when(status == "dropped", F.col("reason_code")).alias("reason_code"))
+
+
+def pinned_select(pool: DataFrame, listing: DataFrame, pool_name: str,
+                  task_type: str = "classification", t: Thresholds = DEFAULTS) -> DataFrame:
+    """:func:`pinned_status` of the distinct ids of a named pool."""
+    ids = pool.filter(F.col("pool_name") == pool_name).select("task_id").distinct()
+    return pinned_status(ids, listing, task_type, t).select("task_id", "status", "reason_code")

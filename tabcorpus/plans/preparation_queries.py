@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import is_blank
 from ..operators import preparation as P
+from ..operators.ranking import bucketed_positions, value_bucket
 from ..operators.selection import DEFAULTS, Thresholds
 from ..session import materialize, scratch_folder
 from ..sources.tables import RAW_CELLS, TASK_LISTING, read_table
@@ -117,25 +118,7 @@ class Preparation:
                                     F.col("n_classes").alias("q_classes"), "minority_pct")
         s = self.summary(task_type).select("task_id", "n_rows", F.col("n_classes").alias("s_classes"))
         j = tasks.join(s, "task_id", "left").join(q, "task_id", "left")
-        cls = task_type == "classification"
-
-        def fails(c):
-            return F.coalesce(c, F.lit(False))
-
-        rules = [
-            ("row_count", F.col("n_rows").isNull() | (F.col("n_rows") != F.lit(self.new_instances))),
-            ("too_many_features", fails(F.col("q_features") > F.lit(float(t.max_features)))),
-            ("too_much_missing", fails(F.col("missing_pct") > F.lit(float(t.max_missing_pct)))),
-        ]
-        if cls:
-            rules.append(("too_few_classes", fails(F.col("s_classes") < F.lit(float(t.min_classes)))))
-            if t.max_classes is not None:
-                rules.append(("too_many_classes", fails(F.col("q_classes") > F.lit(float(t.max_classes)))))
-            rules.append(("minority_too_small",
-                          fails(F.col("minority_pct") < F.lit(float(t.min_minority_class_pct)))))
-        code = F.lit(None).cast("string")
-        for name, cond in reversed(rules):
-            code = F.when(cond, F.lit(name)).otherwise(code)
+        code = P.failed_rule(task_type, t, F.lit(self.new_instances))
         return j.select("task_id", code.isNull().alias("passed"), code.alias("reason_code"))
 
     def holdout(self, task_type: str | None = "classification", test_size: float = 0.20,
@@ -143,6 +126,31 @@ class Preparation:
         return P.holdout(self.prepared(task_type), test_size, seed)
 
 
+class SizedPreparation(Preparation):
+    """Preparation of tasks in several sample sizes at once.
+
+    ``wanted`` lists ``task_id`` and ``new_instances``.  Each distinct pair is a variant, and
+    ``variants`` gives its number.  Samples and all that follows from them have that number
+    as their ``task_id``; qualities, which don't depend on the sample, have the real one.
+    """
+
+    def __init__(self, raw: DataFrame, listing: DataFrame, wanted: DataFrame, seed: int = 0):
+        super().__init__(raw.join(wanted.select("task_id"), "task_id", "left_semi"), listing, seed=seed)
+        pairs = wanted.select("task_id", "new_instances").distinct().withColumn("_all", F.lit(0))
+        self.variants = materialize(bucketed_positions(
+            pairs, ["_all"], ["task_id", "new_instances"], value_bucket(F.col("task_id")), "variant").drop("_all"), "variants")
+
+    @cached_property
+    def sample(self) -> DataFrame:
+        typed = P.with_types(self.ok, self.listing.select("tid", "task_id", "task_type")).join(self.variants, "task_id")
+        each = typed.withColumnsRenamed({"task_id": "source_task", "variant": "task_id"})
+        return materialize(P.subsample(each, "new_instances", self.seed, drawn_by="source_task"), "sample")
+
+    def holdout(self, task_type: str | None = None, test_size: float = 0.20, seed: int = 0) -> DataFrame:
+        real = self.variants.select(F.col("variant").alias("task_id"), F.col("task_id").alias("source_task"))
+        return P.holdout(self.prepared(task_type).join(real, "task_id"), test_size, seed, drawn_by="source_task")
+
+
 def raw_row_clean(spark: SparkSession, folder: str, quarantine_out: str | None = None) -> DataFrame:
     """Every distinct raw row with its status: ok, ragged or no_target.
 

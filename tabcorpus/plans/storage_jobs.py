@@ -108,13 +108,16 @@ def packed_write(spark: SparkSession, folder: str, out: str | None = None) -> Da
 
 # Manifest store and load --------------------------------------------------------
 
-def store_manifest(manifest_located: DataFrame, manifest_dir: str, summary: DataFrame | None = None) -> None:
+def store_manifest(manifest_located: DataFrame, manifest_dir: str, summary: DataFrame | None = None,
+                   by: str | None = None) -> None:
     """Write the manifest in manifest order with locators relative to its
     folder, then the one-row contract side table last.
 
     With a ``batch`` column the locators lead to the folders that
     :mod:`tabcorpus.sources.corpus` writes, else to three files in each shard's folder.
-    A ``teacher_file`` column becomes a further locator, null where there are no teacher rows."""
+    A ``teacher_file`` column becomes a further locator, null where there are no teacher rows.
+    ``by`` names a column of both tables that tells several manifests apart; each then has a
+    folder ``<by>=<value>`` of its own."""
     base = manifest_dir.rstrip("/")
     if "batch" in manifest_located.columns:
         at = F.concat(F.lit("/batch="), "batch", F.lit("/shard_dir="), K.shard_folder(F.col("shard_relpath")))
@@ -131,13 +134,15 @@ def store_manifest(manifest_located: DataFrame, manifest_dir: str, summary: Data
            .withColumns({name: paths.relative_to(file, base) for name, file in zip(names, files, strict=True)})
            .withColumn("catalog_dataset_index", F.col("dataset_index"))
            .drop("root", "shard_relpath", "batch", "teacher_file"))
-    out.orderBy(*M.MANIFEST_ORDER).write.mode("errorifexists").option("compression", "zstd") \
-       .parquet(f"{base}/{K.MANIFEST_DIR}")
+    own = [by] if by else []
+    out.orderBy(*own, *M.MANIFEST_ORDER).write.mode("errorifexists").option("compression", "zstd") \
+       .partitionBy(*own).parquet(f"{base}/{K.MANIFEST_DIR}")
     spark = manifest_located.sparkSession
-    summary_json = (summary.select(F.to_json(F.struct("*")).alias("summary_json")) if summary is not None
+    summary_json = (summary.select(*own, F.to_json(F.struct(*(c for c in summary.columns if c != by)))
+                                   .alias("summary_json")) if summary is not None
                     else spark.range(1).select(F.lit(None).cast("string").alias("summary_json")))
-    summary_json.select(F.lit(M.CONTRACT_VERSION).alias("contract_version"), "summary_json") \
-        .coalesce(1).write.mode("errorifexists").parquet(f"{base}/{K.CONTRACT_DIR}")
+    summary_json.select(*own, F.lit(M.CONTRACT_VERSION).alias("contract_version"), "summary_json") \
+        .coalesce(1).write.mode("errorifexists").partitionBy(*own).parquet(f"{base}/{K.CONTRACT_DIR}")
 
 
 #: Corpus folder and batch in the locator of rows that this library wrote.
@@ -234,17 +239,22 @@ def load_corpus(manifest: DataFrame, records: DataFrame, packed: DataFrame, *,
 
 
 def load_written(spark: SparkSession, manifest_dir: str, **rules) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """:func:`load_corpus` for a materialized corpus, found through its manifest folder alone.
+    """:func:`load_corpus` for a materialized corpus, found through its manifest folder alone."""
+    manifest = read_manifest(spark, manifest_dir)
+    return load_corpus(manifest, *written_tables(manifest), **rules)
+
+
+def written_tables(manifest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Catalog records and packed rows that a manifest's locators lead to.
 
     Only the names of corpus folders and batches are collected, one for each write."""
-    manifest = read_manifest(spark, manifest_dir)
+    spark = manifest.sparkSession
     written = manifest.select("root", F.regexp_extract("train_file", WRITTEN, 2).alias("batch")).where("batch <> ''")
     batches = written.groupBy("root").agg(F.sort_array(F.collect_set("batch"))).collect()
     if not batches:
-        raise ValueError(f"manifest lists no dataset of a materialized corpus: {manifest_dir}")
-    records, packed = (reduce(DataFrame.unionByName, [read(spark, root, names) for root, names in batches])
-                       for read in (K.read_catalog, K.read_packed))
-    return load_corpus(manifest, records, packed, **rules)
+        raise ValueError("the manifest lists no dataset of a materialized corpus")
+    return tuple(reduce(DataFrame.unionByName, [read(spark, root, names) for root, names in batches])
+                 for read in (K.read_catalog, K.read_packed))
 
 
 def load_datasets(spark: SparkSession, folder: str, allow_missing_values: bool = False,
@@ -286,12 +296,15 @@ def _valid_bundle(spark: SparkSession, bundles: DataFrame, bundle_path: str | No
     return audited.filter(F.col("path") == bundle_path)
 
 
-def _catalog_records(summary: DataFrame, bundle_path: str, test_size: float, seed: int,
-                     written_at: datetime) -> DataFrame:
-    """One canonical catalog record per materialized task (filter deferred/not_run)."""
+def catalog_records(summary: DataFrame, test_size: float, seed: int, written_at: datetime = EPOCH) -> DataFrame:
+    """One canonical catalog record per materialized task (filter deferred/not_run).
+
+    ``summary`` has the task's place (``shard``, ``dataset_index``), its figures and its bundle.
+    The record keeps the bundle's name, version, selection, source path and missing-value
+    stance, so the corpus explains itself without the bundle file."""
     cls = F.col("task") == "classification"
     record = F.struct(
-        F.lit(0).cast("bigint").alias("dataset_index"),
+        F.col("dataset_index").cast("bigint").alias("dataset_index"),
         F.col("task").alias("task"),
         F.col("n_train").alias("n_train"), F.col("n_test").alias("n_test"),
         F.col("n_features").cast("bigint").alias("n_features"),
@@ -301,7 +314,10 @@ def _catalog_records(summary: DataFrame, bundle_path: str, test_size: float, see
             F.col("n_features").cast("bigint").alias("n_features"),
             F.when(cls, F.col("n_classes")).alias("n_classes"),
             F.lit("openml").alias("source_platform"),
-            F.struct(F.lit(bundle_path).alias("path")).alias("benchmark_bundle"),
+            F.struct(F.col("bundle_name").alias("name"), F.col("bundle_version").alias("version"),
+                     F.col("path").alias("source_path"), F.parse_json("selection_json").alias("selection"),
+                     F.col("task_id").alias("task_id"), F.col("allow_missing_values").alias("allow_missing_values"))
+             .alias("benchmark_bundle"),
             F.struct(F.col("task_id").alias("task_id"), F.col("dataset_name").alias("dataset_name")).alias("openml"),
             F.struct(F.col("dataset_name").alias("dataset_name")).alias("observed_task"),
             F.struct(F.col("mode").alias("mode"), F.lit(seed).alias("seed"),
@@ -309,12 +325,21 @@ def _catalog_records(summary: DataFrame, bundle_path: str, test_size: float, see
         ).alias("metadata"),
     )
     text = K.canonical_json(F.to_json(record))
-    return summary.select("shard", F.lit(0).cast("bigint").alias("dataset_index"), text.alias("record_json"),
+    return summary.select("shard", F.col("dataset_index").cast("bigint").alias("dataset_index"), text.alias("record_json"),
                           F.lit(written_at).cast("timestamp").alias("written_at"), "task_id") \
                   .withColumn("record_sha256", F.sha2(F.col("record_json"), 256))
 
 
-def _latest(spark: SparkSession, out: str) -> int:
+def held_figures(held: DataFrame) -> DataFrame:
+    """Rows of each part, width, classes and holdout mode of every prepared task."""
+    per = (held.groupBy("task_id", "task")
+           .agg(F.count_if(F.col("part") == "train").alias("n_train"), F.count_if(F.col("part") == "test").alias("n_test"),
+                F.max(F.size("x")).cast("int").alias("n_features"), F.count_distinct("y").alias("_ny"),
+                F.first("mode").alias("mode")))
+    return per.withColumn("n_classes", F.when(F.col("task") == "classification", F.col("_ny"))).drop("_ny")
+
+
+def latest_corpus(spark: SparkSession, out: str) -> int:
     """Number of the newest corpus under ``out``, 0 if there is none."""
     return next(n for n in count() if not path_exists(spark, f"{out}/corpus-{n + 1}"))
 
@@ -350,7 +375,9 @@ class Materialization:
         self.bundle_path = self.bundle.select("path").first()[0]
 
     def _tasks(self) -> DataFrame:
-        return B.tasks(self.bundle).select("task_id", "dataset_name", "task_order", "task", "new_instances")
+        return B.pinned_tasks(self.bundle).select(
+            "task_id", "dataset_name", "task_order", "task", "new_instances", "path", "bundle_name", "bundle_version",
+            "selection_json", "allow_missing_values")
 
     def _parameters(self) -> str:
         """What the written rows depend on, as text."""
@@ -360,7 +387,7 @@ class Materialization:
 
     def _open(self) -> None:
         """Choose the corpus folder, or refuse the output before anything is written."""
-        latest = _latest(self.spark, self.out)
+        latest = latest_corpus(self.spark, self.out)
         if not self.force and not latest and path_exists(self.spark, self.out):
             raise FileExistsError(f"output exists: {self.out}")
         self.corpus = f"{self.out}/corpus-{latest + 1 if self.force else max(latest, 1)}"
@@ -387,15 +414,10 @@ class Materialization:
 
     def _summary(self) -> DataFrame:
         """Per bundle task with prepared rows: shard, counts, width, classes, mode."""
-        per = (self.held.groupBy("task_id", "task")
-               .agg(F.count_if(F.col("part") == "train").alias("n_train"),
-                    F.count_if(F.col("part") == "test").alias("n_test"),
-                    F.max(F.size("x")).cast("int").alias("n_features"),
-                    F.count_distinct("y").alias("_ny"), F.first("mode").alias("mode")))
-        per = per.withColumn("n_classes", F.when(F.col("task") == "classification", F.col("_ny"))).drop("_ny")
-        named = self._tasks().withColumn("shard", F.format_string("shard_%05d_%s", F.col("task_order"),
-                                                                  slug(F.col("dataset_name"))))
-        return per.join(named.select("task_id", "dataset_name", "shard", "task_order"), "task_id", "inner")
+        named = self._tasks().drop("task", "new_instances").withColumns({
+            "shard": F.format_string("shard_%05d_%s", F.col("task_order"), slug(F.col("dataset_name"))),
+            "dataset_index": F.lit(0)})
+        return held_figures(self.held).join(named, "task_id", "inner")
 
     def _write_batch(self, summary: DataFrame, number: int) -> str:
         """Write a batch's shards, then its catalogs, which complete it, unless an earlier run did; its name."""
@@ -411,8 +433,7 @@ class Materialization:
         rows = (self.held.join(part.select("task_id", "shard"), "task_id", "inner")
                 .withColumn("dataset_index", F.lit(0).cast("bigint")))
         K.write_packed(rows, self.corpus, name)
-        K.write_catalog(_catalog_records(part, self.bundle_path, self.test_size, self.seed, self.written_at),
-                        self.corpus, name)
+        K.write_catalog(catalog_records(part, self.test_size, self.seed, self.written_at), self.corpus, name)
         return name
 
     def run(self) -> DataFrame:

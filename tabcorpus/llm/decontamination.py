@@ -160,7 +160,8 @@ def clean_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = documents.select(F.lit(0).alias("id"), "text")
     benchmark = benchmark.select(F.col("item_id").alias("id"), "text")
     found = contamination(texts, benchmark).where("contaminated").select("text_key").distinct()
-    return documents.join(found.withColumnRenamed("text_key", "found_key"), text_key() == F.col("found_key"), "left_anti")
+    found = found.withColumnRenamed("text_key", "found_key")
+    return documents.join(found, F.md5(F.coalesce(documents["text"], F.lit(""))) == found["found_key"], "left_anti")
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

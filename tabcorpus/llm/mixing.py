@@ -5,8 +5,8 @@ block is a random sample of the source.  A source whose target exceeds its size
 passed over several times; the last pass stops inside one block.  The blocks that
 the mix takes are a quota per source, and a tree of multivariate hypergeometric
 draws splits these quotas exactly among the output shards.  What remains is one row
-of numbers a source, from which each document works out its copies and their
-shards on its own.  Documents are therefore never shuffled to mix them.
+of numbers a source, from which each document works out its copies and their shards
+on its own.  Sources can be as many as web hosts: their rows are a table like any other.
 """
 
 from __future__ import annotations
@@ -14,16 +14,19 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabcorpus.operators.ranking import bucketed_positions
 from tabcorpus.session import materialize
 
 BLOCKS = 1024
-MOST_SOURCES = 10_000
 MOST_PASSES = 3
-PLAN = ("source string, source_size bigint, target double, passes int, cut_block int, cut_key bigint, filler bigint, "
-        "quota bigint, stride bigint, bounds array<bigint>")
+#: Sources whose quotas are split together, by one tree.
+TOGETHER = 4096
+#: Single documents that fill what the last pass leaves of a target.
+FILLERS = 4
 
 
 def word_count(text: str = "text") -> Column:
@@ -31,28 +34,28 @@ def word_count(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
 
 
-def targets(sizes: dict[str | None, int], weights: tuple[float, ...] = (1, 2, 3), most: int = MOST_PASSES
-            ) -> dict[str | None, float]:
-    """Words to take of each source.
+def with_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = MOST_PASSES) -> DataFrame:
+    """Add ``place`` and ``target``, the words to take, to a table of ``source`` and ``source_size``.
 
-    Sources in code point order, null last, get the weights in turn and share the
-    words of all sources by weight.  None gets more than ``most`` times its size;
-    what it can't take is shared among the others in the same way.
+    Sources in code point order, null last, get the weights in turn and share the words of
+    all sources by weight.  None gets more than ``most`` times its size; what it can't take
+    is shared among the others in the same way.  So there is one level, the words for each
+    unit of weight, that all sources below their limit have; it rises until it stands still.
     """
-    names = sorted(sizes, key=lambda s: (s is None, s or ""))
-    weight = {s: weights[i % len(weights)] for i, s in enumerate(names)}
-    out: dict[str | None, float] = {}
-    free, left = list(names), float(sum(sizes.values()))
-    while free:
-        total = sum(weight[s] for s in free)
-        over = [s for s in free if left * weight[s] / total > most * sizes[s]]
-        if not over:
-            out |= {s: left * weight[s] / total for s in free}
-            break
-        out |= {s: float(most * sizes[s]) for s in over}
-        left -= sum(most * sizes[s] for s in over)
-        free = [s for s in free if s not in over]
-    return out
+    prefix = F.conv(F.rpad(F.substring(F.hex(F.left("source", F.lit(3))), 1, 6), 6, "0"), 16, 10).cast("int")
+    placed = bucketed_positions(sizes.withColumn("_all", F.lit(0)), ["_all"], [F.asc_nulls_last("source")],
+                                F.coalesce(prefix, F.lit(2**31 - 1)), "place").drop("_all")
+    weight = F.get(F.array(*map(F.lit, weights)), (F.col("place") % len(weights)).cast("int"))
+    placed = materialize(placed.withColumns({"weight": weight, "limit": most * F.col("source_size")}), "mix-sources")
+    level, before = 0.0, None
+    while level != before:
+        free = F.col("limit") >= F.col("weight") * F.lit(level)
+        total, full, open_ = placed.agg(
+            F.sum("source_size"), F.sum(F.when(~free, F.col("limit")).otherwise(0)),
+            F.sum(F.when(free, F.col("weight")).otherwise(0))).first()
+        before, level = level, max(level, (total - full) / open_) if open_ else level
+    target = F.least(F.col("limit").cast("double"), F.col("weight") * F.lit(level))
+    return placed.withColumn("target", target).drop("weight", "limit")
 
 
 def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> np.ndarray:
@@ -75,93 +78,117 @@ def with_blocks(documents: DataFrame, seed: int = 0) -> DataFrame:
             .withColumn("block", F.pmod(F.shiftrightunsigned("block_key", 40), F.lit(BLOCKS)).cast("int")))
 
 
-def mixing_plan(sized: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame:
-    """One row a source: its target, its passes, where the last pass stops, and its blocks by shard.
+def _of_source(rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows to a table of sources; a null source is one like any other."""
+    table = table.withColumnRenamed("source", "_source")
+    return rows.join(table, rows["source"].eqNullSafe(table["_source"]), how).drop("_source")
+
 
-    ``sized`` has ``source``, ``size``, ``block`` and ``block_key``.  A mix has few
-    sources; more than ``MOST_SOURCES`` are refused, as the plan is held by every task.
+def last_pass(sized: DataFrame, blocks: DataFrame, sources: DataFrame) -> DataFrame:
+    """Where each source's last, partial pass stops: ``cut_block``, ``cut_key`` and ``fillers``.
+
+    It takes the blocks before ``cut_block`` and that block's documents up to ``cut_key``.
+    What is then left of the target is filled with single documents: the one that comes
+    nearest, and again while that helps.
     """
-    spark = sized.sparkSession
-    blocks = materialize(sized.groupBy("source", "block").agg(F.sum("size").alias("size")), "mix-blocks")
-    sizes = {r[0]: r[1] for r in blocks.groupBy("source").agg(F.sum("size")).limit(MOST_SOURCES + 1).collect()}
-    if len(sizes) > MOST_SOURCES:
-        raise ValueError(f"a mix takes at most {MOST_SOURCES} sources")
-    target = targets(sizes)
-    names = sorted(sizes, key=lambda s: (s is None, s or ""))
-    passes = {s: min(MOST_PASSES, int(target[s] // sizes[s])) if sizes[s] else 0 for s in names}
-    rest = spark.createDataFrame(
-        [(s, target[s] - passes[s] * sizes[s]) for s in names], "source string, rest double")
-    same = lambda a, b: a["source"].eqNullSafe(b["source"])
     until = Window.partitionBy("source").orderBy("block")
-    cut = (blocks.withColumn("until", F.sum("size").over(until)).alias("b")
-           .join(F.broadcast(rest), same(blocks, rest)).where(F.col("until") > F.col("rest"))
-           .groupBy(blocks["source"]).agg(F.min_by(F.struct("block", (F.col("rest") - F.col("until") + F.col("size"))
-                                                             .alias("rest")), "block").alias("cut"))
-           .select("source", "cut.*"))
-    cut = materialize(cut, "mix-cuts")
-    inside = Window.partitionBy(sized["source"]).orderBy("block_key")
-    cut_of = F.broadcast(cut.withColumnsRenamed({"source": "cut_source", "block": "cut_block"}))
-    of_source = F.col("source").eqNullSafe(F.col("cut_source"))
-    ends = (sized.join(cut_of, of_source & (F.col("block") == F.col("cut_block")))
-            .withColumn("until", F.sum("size").over(inside)).where(F.col("until") <= F.col("rest"))
+    cut = materialize(
+        _of_source(blocks.withColumn("until", F.sum("size").over(until)), sources.select("source", "rest"))
+        .where(F.col("until") > F.col("rest")).groupBy("source")
+        .agg(F.min(F.struct("block", (F.col("rest") - F.col("until") + F.col("size")).alias("left"))).alias("cut"))
+        .select("source", F.col("cut.block").alias("cut_block"), F.col("cut.left").alias("left")), "mix-cuts")
+    inside = Window.partitionBy("source").orderBy("block_key").rangeBetween(Window.unboundedPreceding, 0)
+    ends = (_of_source(sized, cut).where(F.col("block") == F.col("cut_block"))
+            .withColumn("until", F.sum("size").over(inside)).where(F.col("until") <= F.col("left"))
             .groupBy("source").agg(F.max("block_key").alias("cut_key"), F.max("until").alias("until")))
-    at = {r[0]: (r[1], r[2]) for r in cut.select("source", "block", "rest").collect()}
-    end = {r[0]: (r[1], r[2]) for r in ends.collect()}
-    gaps = spark.createDataFrame(
-        [(s, block, end.get(s, (None, 0))[0], rest - end.get(s, (None, 0))[1]) for s, (block, rest) in at.items()],
-        "cut_source string, cut_block int, cut_key bigint, gap double")
+    gaps = _of_source(cut, ends, "left").select(
+        "source", "cut_block", "cut_key", (F.col("left") - F.coalesce("until", F.lit(0))).alias("gap"),
+        F.array().cast("array<bigint>").alias("fillers"))
+    gaps = materialize(gaps, "mix-gaps")
     beyond = (F.col("block") > F.col("cut_block")) | (
         (F.col("block") == F.col("cut_block")) & F.coalesce(F.col("block_key") > F.col("cut_key"), F.lit(True)))
     off = F.abs(F.col("size") - F.col("gap"))
-    fillers = (sized.join(F.broadcast(gaps), of_source).where(beyond & (off < F.col("gap")))
-               .groupBy("source").agg(F.min(F.struct(off, "block_key")).alias("best")).select("source", "best.block_key"))
-    filler = {r[0]: r[1] for r in fillers.collect()}
-    quotas = np.array([passes[s] * BLOCKS + (BLOCKS if s in at else 0) for s in names], np.int64)
-    parts = split_quotas(quotas, shards, np.random.default_rng(seed)) if names else np.zeros((0, shards), np.int64)
-    rows = []
-    for s, quota, part in zip(names, quotas.tolist(), parts, strict=True):
-        stride = next(x for x in range(max(1, int(quota * 0.618)), quota + 2) if math.gcd(x, max(1, quota)) == 1)
-        rows.append((s, sizes[s], target[s], passes[s], at.get(s, (-1,))[0], end.get(s, (None,))[0], filler.get(s),
-                     quota, stride, np.cumsum(part).tolist()))
-    return spark.createDataFrame(rows, PLAN)
+    for _ in range(FILLERS):
+        best = (_of_source(sized, gaps).where(beyond & (off < F.col("gap")) & ~F.array_contains("fillers", F.col("block_key")))
+                .groupBy("source").agg(F.min(F.struct(off.alias("off"), "block_key", "size")).alias("best")))
+        gaps = materialize(_of_source(gaps, best, "left").select(
+            "source", "cut_block", "cut_key", (F.col("gap") - F.coalesce("best.size", F.lit(0))).alias("gap"),
+            F.array_compact(F.array_append("fillers", F.col("best.block_key"))).alias("fillers")), "mix-gaps")
+    return gaps.drop("gap")
+
+
+def mixing_plan(sized: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame:
+    """One row a source: its target, its passes, where the last pass stops, and its blocks by shard.
+
+    ``sized`` has ``source``, ``size``, ``block`` and ``block_key``.
+    """
+    blocks = materialize(sized.groupBy("source", "block").agg(F.sum("size").alias("size")), "mix-blocks")
+    sources = with_targets(blocks.groupBy("source").agg(F.sum("size").alias("source_size")))
+    passes = F.when(F.col("source_size") > 0, F.least(F.lit(MOST_PASSES), F.floor(F.col("target") / F.col("source_size"))))
+    sources = sources.withColumn("passes", F.coalesce(passes, F.lit(0)).cast("int")).withColumn(
+        "rest", F.col("target") - F.col("passes") * F.col("source_size"))
+    plan = _of_source(sources, last_pass(sized, blocks, sources), "left").withColumn(
+        "quota", (F.col("passes") + F.col("cut_block").isNotNull().cast("int")) * BLOCKS)
+
+    def split(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("place")
+        parts = split_quotas(rows["quota"].to_numpy(np.int64), shards, np.random.default_rng([seed, rows["place"].iloc[0]]))
+        return pd.DataFrame({"place": rows["place"], "bounds": np.cumsum(parts, 1).tolist()})
+
+    bounds = (plan.select("place", "quota").groupBy(F.floor(F.col("place") / TOGETHER))
+              .applyInPandas(split, "place bigint, bounds array<bigint>"))
+    strides = [next(x for x in range(int(n * 0.618), n + 2) if math.gcd(x, n) == 1)
+               for n in range(BLOCKS, (MOST_PASSES + 1) * BLOCKS + 1, BLOCKS)]
+    stride = F.coalesce(F.get(F.array(*map(F.lit, strides)), (F.col("quota") / BLOCKS).cast("int") - 1), F.lit(1))
+    return materialize(plan.withColumn("stride", stride).join(bounds, "place").drop("place", "rest"), "mix-plan")
 
 
 def with_copies(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Add ``copies``: the output shard of each time that the mix takes the document.
 
-    The last, partial pass takes the blocks before ``cut_block``, of that block the
-    documents up to ``cut_key``, and the one later document that best fills the gap.  Block number ``n`` of a source's quota stands at
-    ``n * stride`` modulo the quota, which visits every place once.
+    ``documents`` has ``source``, ``block`` and ``block_key``.  Block number ``n`` of a source's
+    quota stands at ``n * stride`` modulo the quota, which visits every place once.
     """
-    plan = F.broadcast(plan.withColumnRenamed("source", "plan_source"))
-    last = (F.col("block") < F.col("cut_block")) | (
-        (F.col("block") == F.col("cut_block")) & F.coalesce(F.col("block_key") <= F.col("cut_key"), F.lit(False))
-    ) | F.coalesce(F.col("block_key") == F.col("filler"), F.lit(False))
+    no = F.lit(False)
+    last = F.coalesce(F.col("block") < F.col("cut_block"), no) | F.coalesce(
+        (F.col("block") == F.col("cut_block")) & (F.col("block_key") <= F.col("cut_key")), no
+    ) | F.coalesce(F.array_contains("fillers", F.col("block_key")), no)
     times = F.col("passes") + last.cast("int")
     place = lambda n: F.pmod((n * BLOCKS + F.col("block")) * F.col("stride"), F.col("quota"))
     shard = lambda n: F.size(F.filter("bounds", lambda b: b <= place(n)))
     copies = F.when(times > 0, F.transform(F.sequence(F.lit(0), times - 1), shard)).otherwise(
         F.array().cast("array<int>"))
-    return (documents.join(plan, F.col("source").eqNullSafe(F.col("plan_source")))
-            .withColumn("copies", copies)
-            .drop("plan_source", "passes", "cut_block", "cut_key", "filler", "quota", "stride", "bounds"))
+    return _of_source(documents, plan).withColumn("copies", copies).drop(
+        "passes", "cut_block", "cut_key", "fillers", "quota", "stride", "bounds")
 
 
-def mixed_documents(documents: DataFrame, seed: int = 0) -> DataFrame:
-    """The mix itself: a row for each time a document is taken, in the documents' own columns."""
-    columns = documents.columns
+def in_output_shards(documents: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame:
+    """The mix: ``output_shard`` and the document as ``row``, once for each time that it is taken.
+
+    Rows of an output shard stand together in a few partitions, shuffled within each.
+    """
     base = with_blocks(documents.select("doc_id", "text", "source"), seed).withColumn("size", word_count())
     sized = materialize(base.select("source", "size", "block", "block_key"), "mix-sizes")
-    taken = with_copies(with_blocks(documents, seed), mixing_plan(sized, seed=seed))
-    return taken.withColumn("output_shard", F.explode("copies")).select(*columns)
+    # The documents' own columns stand in one struct, so none of them can clash with the plan's.
+    whole = with_blocks(documents.select("doc_id", "text", "source", F.struct("*").alias("row")), seed)
+    taken = with_copies(whole.select("source", "block", "block_key", "row"), mixing_plan(sized, shards, seed))
+    rows = taken.select("row", "block", "block_key", F.posexplode("copies").alias("copy", "output_shard"))
+    return (rows.repartition("output_shard", F.pmod("block", F.lit(16)))
+            .sortWithinPartitions("output_shard", F.xxhash64(F.lit(seed), "block_key", "copy")).select("output_shard", "row"))
+
+
+def mixed_documents(documents: DataFrame, seed: int = 0) -> DataFrame:
+    """The mix in the documents' own columns, output shard by output shard.
+
+    A null source is one like any other.  Empty and null texts have no words; each is
+    taken as often as its block is.
+    """
+    return in_output_shards(documents, seed=seed).select("row.*")
 
 
-def write_mix(taken: DataFrame, folder: str, seed: int = 0) -> None:
-    """Write a row for each copy, by output shard, in an order that is shuffled within each file."""
-    rows = taken.select("*", F.posexplode("copies").alias("copy", "output_shard")).drop("copies")
-    order = F.xxhash64(F.lit(seed), "block_key", "copy")
-    (rows.repartition("output_shard", F.pmod("block", F.lit(16))).sortWithinPartitions("output_shard", order)
-     .drop("block", "block_key", "copy").write.partitionBy("output_shard").parquet(folder))
+def write_mix(documents: DataFrame, folder: str, shards: int = 16, seed: int = 0) -> None:
+    """Write the mix to a folder for each output shard, each file in shuffled order."""
+    in_output_shards(documents, shards, seed).select("output_shard", "row").write.partitionBy("output_shard").parquet(folder)
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -143,23 +143,21 @@ def train(labelled: DataFrame, share: float) -> Model | None:
     return fit(rows, first, bags["target"].to_numpy(float), share)
 
 
-def with_scores(documents: DataFrame, model: Model | None) -> DataFrame:
-    """Add ``quality_score`` to documents with a ``text``; without a model it is 1 for all.
+def text_scores(texts: pa.Array, model: Model | None) -> np.ndarray:
+    """Score of each text; a null has that of an empty one, and without a model all are 1."""
+    out = [np.zeros(0)]
+    for piece in pieces(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
+        if model is None:
+            out.append(np.ones(piece.num_rows))
+        else:
+            out.append(model.forward(*passages(words_of(piece["text"], NOT_SPACE)))["score"])
+    return np.concatenate(out)
 
-    A null text has the score of an empty one.  A column of that name is replaced.
-    """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    @F.pandas_udf("double")
-    def score(texts):
-        import pandas as pd
-        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string(), from_pandas=True)], ["text"])
-        out = [np.zeros(0)]
-        for piece in pieces(batch, "text"):
-            rows, first = passages(words_of(piece["text"], NOT_SPACE))
-            out.append(shared.value.forward(rows, first)["score"] if shared.value else np.ones(len(first) - 1))
-        return pd.Series(np.concatenate(out))
 
+def with_scores(documents: DataFrame, model: Model | None) -> DataFrame:
+    """Add ``quality_score`` to documents with a ``text``; a column of that name is replaced."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    score = F.arrow_udf(lambda texts: pa.array(text_scores(texts, shared.value)), "double")
     return documents.withColumn("quality_score", score("text"))
 
 
@@ -170,9 +168,18 @@ def quality_model(documents: DataFrame, labels: DataFrame, most: int = 1500) ->
 
 
 def good_documents(documents: DataFrame, labels: DataFrame, cut: float = 0.7) -> DataFrame:
-    """The documents, in their own columns, whose score reaches ``cut``."""
-    scored = with_scores(documents, quality_model(documents, labels))
-    return scored.where(F.col("quality_score") >= cut).select(*documents.columns)
+    """The documents, in their own columns, whose score reaches ``cut``.
+
+    A null or empty text has the score of a text without words.  Repeated rows share a
+    fate, and whole batches of rows are filtered as they pass, whatever their columns.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(quality_model(documents, labels))
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(text_scores(batch["text"], shared.value) >= cut))
+
+    return documents.mapInArrow(good, documents.schema)
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:

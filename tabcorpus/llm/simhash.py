@@ -57,10 +57,7 @@ def fingerprint(text: str | None, words: int = 4, seed: int = 42) -> int:
 
 def with_fingerprint(documents: DataFrame, words: int = 4) -> DataFrame:
     """Add ``fingerprint``, a signed 64-bit number, to rows with a ``text``."""
-    @F.pandas_udf("bigint")
-    def of(texts):
-        return texts.map(lambda t: fingerprint(t, words)).astype("int64")
-
+    of = F.arrow_udf(lambda texts: pa.array([fingerprint(t.as_py(), words) for t in texts], pa.int64()), "bigint")
     return documents.withColumn("fingerprint", of("text"))
 
 
@@ -153,21 +150,55 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.nd
         yield keys, prints
 
 
+def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of links between numbers, as few as connect the same ones: each number but the smallest gets one.
+
+    Links lead from a number to one that is a step nearer to the smallest that it reaches.
+    """
+    nodes, places = np.unique(np.concatenate([a, b]), return_inverse=True)
+    half = len(a)
+    source = np.concatenate([places[:half], places[half:]])
+    target = np.concatenate([places[half:], places[:half]])
+    order = np.argsort(-source, kind="stable")
+    source, target = source[order], target[order]
+    low = np.arange(len(nodes))
+    while True:
+        new = low.copy()
+        np.minimum.at(new, target, low[source])
+        new = new[new]
+        if (new == low).all():
+            break
+        low = new
+    parent = np.arange(len(nodes))
+    reached = low == parent
+    while True:
+        step = reached[source] & ~reached[target]
+        if not step.any():
+            break
+        # Sources fall, so of several links the one to the smallest number stays.
+        parent[target[step]] = source[step]
+        reached[target[step]] = True
+    child = np.flatnonzero(parent != np.arange(len(nodes)))
+    return nodes[parent[child]], nodes[child]
+
+
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs under one key that differ in few enough bits; of dense keys, each print with itself."""
+    """Links that connect prints under one key as all pairs within few enough bits do; of dense keys, each with itself."""
     for keys, prints in _runs(batches):
         _, run, size = np.unique(keys, return_inverse=True, return_counts=True)
         dense = size[run] > DENSE
         yield _pairs(a=prints[dense], b=prints[dense])
         keys, prints = keys[~dense], prints[~dense]
-        step = 1
+        step, pairs = 1, [np.zeros((2, 0), np.int64)]
         at = np.flatnonzero(keys[step:] == keys[:-step]) if len(keys) > 1 else []
         while len(at):
             near = at[np.bitwise_count((prints[at] ^ prints[at + step]).view(np.uint64)) <= MOST_BITS]
-            yield _pairs(a=prints[near], b=prints[near + step])
+            pairs.append(np.stack([prints[near], prints[near + step]]))
             step += 1
             at = at[at + step < len(keys)]
             at = at[keys[at] == keys[at + step]]
+        first, second = spanning_links(*np.concatenate(pairs, axis=1))
+        yield _pairs(a=first, b=second)
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,10 +262,12 @@ def keep_one(documents: DataFrame, words: int = 4) -> DataFrame:
                        "simhash-classes")
     kept = (rows.join(fingerprint_groups(rows.select("fingerprint")), "fingerprint")
             .groupBy("root").agg(F.min("kept").alias("kept")).select("kept"))
-    found = documents.join(kept, F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (text_key == F.col("kept.text_key")))
+    # The documents' own columns stand in one struct, so none of them can clash with ``kept``.
+    rows = documents.select(F.struct(*(documents[c] for c in documents.columns)).alias("row"), text_key.alias("text_key"))
+    found = rows.join(kept, F.col("row.doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("text_key") == F.col("kept.text_key")))
     once = found.where("kept.repeats = 1")
     again = found.where("kept.repeats > 1").dropDuplicates(["kept"])
-    return once.union(again).select(*(documents[c] for c in documents.columns))
+    return once.union(again).select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,8 +14,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 
 #: Digits, ASCII letters and every byte of a non-ASCII character.
 LETTERS = np.zeros(256, bool)
@@ -30,21 +31,8 @@ _LOWER[65:91] += 32
 _rng = np.random.default_rng(7)
 _BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64)[_LOWER]
 _BASE = 0x9E3779B97F4A7C15
-_powers = {}
-
-
-def powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of an odd number modulo 2**64, and their inverses."""
-    if base not in _powers or len(_powers[base][0]) < n:
-        size = max(n, 2 * CHUNK_BYTES)
-        both = []
-        for b in (base, pow(base, -1, 2**64)):
-            p = np.full(size, b, np.uint64)
-            p[0] = 1
-            both.append(np.multiply.accumulate(p))
-        _powers[base] = tuple(both)
-    up, down = _powers[base]
-    return up[:n], down[:n]
+#: Words of more bytes are hashed one by one.
+LONG_WORD = 64
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -75,12 +63,27 @@ class Words:
         return len(self.start)
 
     def hashes(self, longest: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its first ``longest`` bytes; letter case is ignored."""
-        up, down = powers(_BASE, len(self.data) + 1)
-        total = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_BYTE[self.data] * up[:-1], out=total[1:])
-        end = self.end if longest is None else np.minimum(self.end, self.start + longest)
-        return mix((total[end] - total[self.start]) * down[self.start])
+        """A 64-bit hash of each word, or of its first ``longest`` bytes; letter case is ignored.
+
+        Words are hashed side by side, the longest first, so that those with an ``i``-th byte
+        stand in front.  Memory goes with the number of words, not with the text.
+        """
+        size = self.end - self.start
+        if longest is not None:
+            size = np.minimum(size, longest)
+        order = np.argsort(-np.minimum(size, LONG_WORD + 1), kind="stable")
+        start, size = self.start[order], size[order]
+        h = np.full(len(order), _BASE, np.uint64)
+        many = int(np.searchsorted(-size, -LONG_WORD))
+        for i in range(many):
+            word = self.data[start[i]:start[i] + size[i]].tobytes().lower()
+            h[i] = xxhash.xxh64_intdigest(word)
+        for i in range(int(size[many]) if many < len(size) else 0):
+            some = slice(many, int(np.searchsorted(-size, -i)))
+            h[some] = h[some] * np.uint64(_BASE) + _BYTE[self.data[start[some] + i]]
+        out = np.empty_like(h)
+        out[order] = mix(h)
+        return out
 
     def text(self, i: int, j: int) -> str:
         """The words from ``i`` to ``j``, in lower case, joined by single spaces."""
@@ -117,13 +120,22 @@ def pieces(batch: pa.RecordBatch, column: str, limit: int = CHUNK_BYTES) -> Iter
 
 
 def gram_hashes(h: np.ndarray, k: int) -> np.ndarray:
-    """Hash of each run of ``k`` consecutive values; the result is ``k - 1`` shorter."""
+    """Hash of each run of ``k`` consecutive values; the result is ``k - 1`` shorter.
+
+    Runs of doubling lengths are joined, so the passes grow with the logarithm of ``k``.
+    """
     if len(h) < k:
         return np.zeros(0, np.uint64)
-    up, down = powers(_BASE ^ 0x5A5A5A5A0, len(h) + 1)
-    total = np.zeros(len(h) + 1, np.uint64)
-    np.cumsum(h * up[:-1], out=total[1:])
-    return mix((total[k:] - total[:-k]) * down[:len(h) - k + 1])
+    size = len(h) - k + 1
+    total, done, part, length, base = np.zeros(size, np.uint64), 0, h, 1, _BASE ^ 0x5A5A5A5A0
+    while True:
+        if k & length:
+            total = total * np.uint64(base) + part[done:done + size]
+            done += length
+        if done == k:
+            return mix(total)
+        part = part[:-length] * np.uint64(base) + part[length:]
+        length, base = 2 * length, base * base % 2**64
 
 
 def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:

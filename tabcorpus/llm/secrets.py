@@ -2,8 +2,10 @@
 
 A linear-chain conditional random field tags words as outside, beginning or inside a
 secret, from their shape, the words and shapes around them, and the make-up of the
-whole text.  It learns from places where the fixed patterns match, and so also finds
-secrets that look and stand like those but fit no pattern.
+whole text.  It learns from places where the fixed patterns match.  Some are shown
+again with other words around them and a random key of another make in their place, so that the
+field learns what keys look like and not only what the patterns ask for.  So it also finds
+secrets that fit no pattern.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabcorpus.llm.words import Words, pieces, words_of
+from tabcorpus.session import materialize
 
 #: Kinds in the order in which spans of equal start are listed.
 PATTERNS = {
@@ -42,6 +45,10 @@ SHAPES, BUCKETS, FILES = 512, 4096, 16
 #: Where each feature's weights begin: shapes at -1, 0 and 1, words at -2, -1 and 1, and the text.
 STARTS = np.cumsum([0, SHAPES, SHAPES, SHAPES, BUCKETS, BUCKETS, BUCKETS])
 WIDTH = int(STARTS[-1]) + FILES
+#: Columns of the features that say which words stand around a word.
+WORD_COLUMNS = (3, 4, 5)
+#: Windows are chosen by a number below this.
+CHOSEN_RANGE = 2 ** 48
 
 
 def pattern_spans(text: str, longest_word: int | None = None) -> list[tuple[int, int, int, int]]:
@@ -236,21 +243,54 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ("gold", pa.list_(pa.int32())), ("places", pa.list_(pa.int32()))]))
 
 
+def random_keys(n: int, rng: np.random.Generator) -> list[str]:
+    """Strings as key generators make them: letters and digits, with both in any of them."""
+    small, large, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    kinds = [list(small + large + digits), list(small + digits), list(large + digits), list("0123456789abcdef")]
+    keys = ["".join(rng.choice(kinds[i % len(kinds)], rng.integers(14, 65))) for i in range(n)]
+    return [key if any(c in digits for c in key) else f"{key}7" for key in keys]
+
+
+def with_other_keys(places: np.ndarray, gold: np.ndarray, size: np.ndarray, more: int = 1000, seed: int = 0
+                    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Add ``more`` windows: known ones with the words of other windows around random keys."""
+    rng = np.random.default_rng(seed)
+    known = gold.any(1)
+    if known.all():
+        return places, gold, size
+    others = places[~known][np.arange(gold.shape[1]) < size[~known, None]]
+    shown = rng.choice(np.flatnonzero(known), more)
+    again = places[shown]
+    for column in WORD_COLUMNS:
+        again[..., column] = others[rng.integers(0, len(others), again.shape[:2]), column]
+    window, word = np.nonzero(gold[shown])
+    shape = features(words_of(pa.array(random_keys(len(word), rng)), TOKEN))[:, 1] - STARTS[1]
+    for column, step in enumerate((1, 0, -1)):
+        inside = (word + step >= 0) & (word + step < gold.shape[1])
+        again[window[inside], word[inside] + step, column] = shape[inside] + STARTS[column]
+    return np.concatenate([places, again]), np.concatenate([gold, gold[shown]]), np.concatenate([size, size[shown]])
+
+
 def train(documents: DataFrame, examples: int = 1500) -> Field:
     """Fit the field on at most ``examples`` windows with a pattern match and as many without.
 
-    Windows are chosen by hash from all texts.  Without any match nothing is added to
-    the patterns.
+    Windows are chosen by hash from all texts: only those below a bound that about so many
+    pass leave the tasks.  Without any match nothing is added to the patterns.
     """
-    windows = documents.select("text").mapInArrow(
-        _examples, "known boolean, size int, chosen bigint, gold array<int>, places array<int>")
-    both = [windows.where(f).orderBy("chosen").limit(examples).toPandas() for f in ("known", "not known")]
+    windows = materialize(documents.select("text").mapInArrow(
+        _examples, "known boolean, size int, chosen bigint, gold array<int>, places array<int>"), "secret-windows")
+    counts = dict(windows.groupBy("known").count().collect())
+    both = []
+    for known in (True, False):
+        bound = int(CHOSEN_RANGE * min(1, 1.2 * examples / counts.get(known, 1)))
+        some = windows.where((F.col("known") == known) & (F.col("chosen") <= bound))
+        both.append(some.orderBy("chosen").limit(examples).toPandas())
     if both[0].empty:
         moves = np.zeros((3, 3))
         return Field(np.tile([1.0, 0.0, 0.0], (WIDTH, 1)), moves)
     rows = pd.concat(both)
     places = np.array(rows["places"].tolist()).reshape(len(rows), 2 * REACH + 1, -1)
-    return fit(places, np.array(rows["gold"].tolist()), rows["size"].to_numpy())
+    return fit(*with_other_keys(places, np.array(rows["gold"].tolist()), rows["size"].to_numpy()))
 
 
 def find_secrets(documents: DataFrame, field: Field) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.hashing import draw_key
 from ..functions.text import is_blank, is_number_text, parse_number, ustrip
+from ..session import materialize
 from .ranking import bucket_counts, bucketed_take, hex_prefix_bucket
 from .selection import Thresholds, bound
 
@@ -34,9 +35,17 @@ def clean(raw: DataFrame) -> DataFrame:
 
     A task's width is its most frequent cell count over distinct rows, ties to
     the larger count.
+
+    Repeated rows are sought among hashes, which are counted and stored once.  Whole rows
+    are compared, and so shuffled, only where hashes repeat; the others pass as they are.
     """
-    rows = raw.select(*RAW_COLUMNS).dropDuplicates().withColumn("n_cells", F.size("cells").cast("int"))
-    widths = (rows.groupBy("task_id", "n_cells").agg(F.count(F.lit(1)).alias("_n"))
+    hashed = raw.select(*RAW_COLUMNS, F.size("cells").cast("int").alias("n_cells"), F.xxhash64(*RAW_COLUMNS).alias("_hash"))
+    hashes = materialize(hashed.groupBy("task_id", "_hash", "n_cells").agg(F.count(F.lit(1)).alias("_times")), "row-hashes")
+    repeated = hashes.filter("_times > 1").select("task_id", "_hash").distinct()
+    once = hashed.join(repeated, ["task_id", "_hash"], "left_anti")
+    again = hashed.join(repeated, ["task_id", "_hash"], "left_semi").dropDuplicates(RAW_COLUMNS)
+    rows = once.unionByName(again).select(*RAW_COLUMNS, "n_cells")
+    widths = (hashes.groupBy("task_id", "n_cells").agg(F.count(F.lit(1)).alias("_n"))
                   .groupBy("task_id").agg(F.max(F.struct("_n", "n_cells")).alias("_w"))
                   .select("task_id", F.col("_w.n_cells").alias("width")))
     status = (F.when(F.col("n_cells") != F.col("width"), "ragged")

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -172,10 +172,12 @@ def corpus_fingerprint(ok_rows: DataFrame) -> DataFrame:
     status = (F.when(F.col("_bad"), "bad_identity").when(F.col("_runs") > 1, "multiple_runs").otherwise("ok"))
     stats = stats.withColumn("status", status)
     good = rows.join(stats.filter(F.col("status") == "ok").select("root"), "root", "left_semi")
-    ordered = (good.select("root", "run", "ds_id", F.split("shard_relpath", "/").alias("_segs"),
-                           "dataset_index", "record_json")
+    # Records of one place are put in order here, so that only ids reach the task of a corpus.
+    place = Window.partitionBy("root", "shard_relpath", "dataset_index").orderBy("record_json")
+    ordered = (good.withColumn("_tie", F.row_number().over(place))
+               .select("root", "run", "ds_id", F.split("shard_relpath", "/").alias("_segs"), "dataset_index", "_tie")
                .repartition("root")
-               .sortWithinPartitions("root", "_segs", "dataset_index", "record_json")
+               .sortWithinPartitions("root", "_segs", "dataset_index", "_tie")
                .select("root", "run", "ds_id"))
     digests = ordered.mapInPandas(_stream_digests, "root string, corpus_id string")
     return (stats.join(digests, "root", "left")

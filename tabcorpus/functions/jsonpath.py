@@ -88,3 +88,22 @@ def keys(text: Column, path: str = "$") -> Column:
     """Sorted key names of the object at ``path`` of JSON text; null if not an object."""
     sub = text if path == "$" else F.get_json_object(text, path)
     return F.array_sort(F.json_object_keys(sub))
+
+
+def fields(text: str) -> Column:
+    """The fields of a JSON object as a map from name to variant."""
+    return F.try_variant_get(parse(F.col(text)), "$", "map<string,variant>")
+
+
+def by_value(text: str) -> Column:
+    """Compact JSON as its tokens, with every number written one way: 1, 1.0 and 1e0 are equal.
+
+    Whole numbers of up to 18 digits keep all of them; others count as doubles.
+    """
+    tokens = F.regexp_extract_all(text, F.lit(r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][-+.0-9eE]*+|[^-"0-9]++'), F.lit(0))
+    number = lambda t: t.cast("double")
+    whole = lambda t: (number(t) == F.floor(number(t))) & (F.abs(number(t)) < 1e18)
+    return F.transform(tokens, lambda t: (
+        F.when(~t.rlike("^-?[0-9]") | t.rlike("^-?[0-9]{1,18}$"), t)
+        .when(whole(t), number(t).cast("bigint").cast("string"))
+        .otherwise(number(t).cast("string"))))

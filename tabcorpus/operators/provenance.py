@@ -14,15 +14,16 @@ import hashlib
 import json
 import sys
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions import jsonpath as J
 from ..functions.text import is_blank, is_hex32, last_segment
+from ..session import materialize
 
 # Python functions here run on executors; ship them by value so executors need
 # no installed copy of this package.
@@ -203,66 +204,32 @@ def verify_handoffs(audited: DataFrame, fingerprints: DataFrame) -> DataFrame:
 
 # Catalog differences -------------------------------------------------------------
 
-_MISSING = object()
-
-
-def _same(a, b) -> bool:
-    if a is _MISSING:
-        a = None
-    if b is _MISSING:
-        b = None
-    if isinstance(a, bool) or isinstance(b, bool):
-        return type(a) is type(b) and a == b
-    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
-        return a == b
-    if isinstance(a, list) and isinstance(b, list):
-        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
-    if isinstance(a, dict) and isinstance(b, dict):
-        return a.keys() == b.keys() and all(_same(a[k], b[k]) for k in a)
-    return type(a) is type(b) and a == b
-
-
-def _text(x) -> str | None:
-    if x is _MISSING or x is None:
-        return None
-    return json.dumps(x, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
-
-
-def json_diff(left, right, prefix: str = "") -> list[tuple[str, str | None, str | None]]:
-    """Differing leaves of two JSON values: descend only where both are
-    objects; arrays and scalars compare whole; absent equals null; numbers
-    compare by value."""
-    out = []
-    if isinstance(left, dict) and isinstance(right, dict):
-        for key in sorted(set(left) | set(right)):
-            path = f"{prefix}.{key}" if prefix else key
-            out.extend(json_diff(left.get(key, _MISSING), right.get(key, _MISSING), path))
-        return out
-    if not _same(left, right):
-        out.append((prefix, _text(left), _text(right)))
-    return out
-
-
-_DIFF_TYPE = T.ArrayType(T.StructType([T.StructField("path", T.StringType()),
-                                        T.StructField("left_value", T.StringType()),
-                                        T.StructField("right_value", T.StringType())]))
-
-
-@F.pandas_udf(_DIFF_TYPE)
-def _diff_udf(left: pd.Series, right: pd.Series) -> pd.Series:
-    res = []
-    for a, b in zip(left, right):
-        la = json.loads(a) if isinstance(a, str) else {}
-        rb = json.loads(b) if isinstance(b, str) else {}
-        res.append([{"path": p, "left_value": x, "right_value": y} for p, x, y in json_diff(la, rb)])
-    return pd.Series(res)
-
-
 def catalog_diff(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
-    """One row per differing JSON path between two keyed snapshots of
-    ``record_json``; identical texts are skipped before any parsing."""
-    l_ = left.select(*key, F.col("record_json").alias("_l"))
-    r_ = right.select(*key, F.col("record_json").alias("_r"))
-    pairs = l_.join(r_, key, "full_outer").filter(~F.col("_l").eqNullSafe(F.col("_r")))
-    return (pairs.select(*key, F.explode(_diff_udf("_l", "_r")).alias("d"))
-                 .select(*key, "d.path", "d.left_value", "d.right_value"))
+    """One row per differing JSON path between two keyed snapshots of ``record_json``.
+
+    Only objects on both sides are opened; arrays and scalars compare whole.  An absent
+    field equals a null one, and numbers compare by value.  Each round opens the objects
+    that still differ by one level, so there are as many rounds as the deepest
+    difference has levels.  A key on one side only is compared with an empty object.
+    """
+    differing = (left.select(*key, F.col("record_json").alias("left_value"))
+                 .join(right.select(*key, F.col("record_json").alias("right_value")), key, "full_outer")
+                 .select(*key, F.lit(None).cast("string").alias("path"),
+                         F.coalesce("left_value", F.lit("{}")).alias("left_value"),
+                         F.coalesce("right_value", F.lit("{}")).alias("right_value"))
+                 .filter("left_value != right_value"))
+    nested = F.coalesce(F.col("left_value").startswith("{") & F.col("right_value").startswith("{"), F.lit(False))
+    levels = []
+    while not levels or not differing.isEmpty():
+        sides = differing.select(*key, "path", J.fields("left_value").alias("l"), J.fields("right_value").alias("r"))
+        names = F.explode(F.array_union(F.map_keys("l"), F.map_keys("r")))
+        value = lambda side: F.nullif(F.to_json(F.col(side)[F.col("name")]), F.lit("null"))
+        level = materialize(
+            sides.select("*", names.alias("name"))
+            .select(*key, F.concat_ws(".", "path", "name").alias("path"),
+                    value("l").alias("left_value"), value("r").alias("right_value"))
+            .filter(~F.col("left_value").eqNullSafe(F.col("right_value")))
+            .filter(~J.by_value("left_value").eqNullSafe(J.by_value("right_value"))), "catalog-differences")
+        levels.append(level.filter(~nested))
+        differing = level.filter(nested)
+    return reduce(DataFrame.union, levels)

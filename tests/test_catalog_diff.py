@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 import duckdb
 import pytest
 
+from tabcorpus.operators import provenance
 from tabcorpus.plans.provenance_queries import DEFAULT_DIFF_CUTOFF, catalog_diff
 
 
@@ -74,3 +75,17 @@ def test_diff_matches_brute_force(spark, data_root, folder_name):
             None if r.right_value is None else json.loads(r.right_value))
     assert set(got) == set(want)
     assert all(same(got[k][0], want[k][0]) and same(got[k][1], want[k][1]) for k in want)
+
+
+def test_values_compare_by_json_rules(spark):
+    left = {"a": 1, "b": {"c": [1, 2], "deep": {"er": {"x": 1, "y": "1.0"}}}, "d": None, "e": {"x": 1}, "same": [1e-5, "é\"0"],
+            "big": 12345678901234567, "n": [{"k": 1.0}]}
+    right = {"a": 1.0, "b": {"deep": {"er": {"y": "1", "x": 1.0}}, "c": [1, 3]}, "e": 5, "f": True, "same": [0.00001, "é\"0"],
+             "big": 12345678901234568, "n": [{"k": 1}]}
+    table = lambda rows: spark.createDataFrame(rows, "id int, record_json string")
+    both = table([(1, json.dumps(left)), (2, "{}"), (3, '{"q":0}')]), table([(1, json.dumps(right)), (2, '{"z":{}}')])
+    got = {(r.id, r.path): (r.left_value, r.right_value) for r in provenance.catalog_diff(*both, ["id"]).collect()}
+    assert got == {
+        (1, "b.c"): ("[1,2]", "[1,3]"), (1, "b.deep.er.y"): ('"1.0"', '"1"'), (1, "e"): ('{"x":1}', "5"), (1, "f"): (None, "true"),
+        (1, "big"): ("12345678901234567", "12345678901234568"), (2, "z"): (None, "{}"), (3, "q"): ("0", None)}
+    assert provenance.catalog_diff(table([]), table([]), ["id"]).count() == 0

@@ -1,5 +1,4 @@
 import hashlib
-import json
 
 from pyspark.sql import functions as F
 
@@ -7,7 +6,7 @@ from tabcorpus.functions import jsonpath as J
 from tabcorpus.functions.hashing import md5_mod, split_of_bucket
 from tabcorpus.functions.paths import normalize, relative_to, resolve
 from tabcorpus.functions.text import is_number_text, normalized_name, shard_number, slug
-from tabcorpus.operators.provenance import corpus_digest, json_diff
+from tabcorpus.operators.provenance import corpus_digest
 
 
 def test_split_buckets_known_answers(spark):
@@ -79,11 +78,3 @@ def test_paths(spark):
     back = df.select(resolve("/tmp/out/manifest", F.lit(r.rel)).alias("p")).first().p
     assert back == "/data/corpora/r/shard_1/train.parquet"
     assert df.select(normalize(F.lit("/a/./b/../c")).alias("n")).first().n == "/a/c"
-
-
-def test_json_diff_rules():
-    left = {"a": 1, "b": {"c": [1, 2]}, "d": None, "e": {"x": 1}}
-    right = {"a": 1.0, "b": {"c": [1, 3]}, "e": 5, "f": True}
-    got = json_diff(left, right)
-    assert got == [("b.c", "[1,2]", "[1,3]"), ("e", json.dumps({"x": 1}, separators=(",", ":")), "5"),
-                   ("f", None, "true")]

@@ -35,6 +35,8 @@ HASHES = 4
 HALF = LEAST // 2
 #: Passages of equal length that share 8 of 9 grams have a Jaccard similarity of 0.8.
 SHARE = 8 / 9
+#: Pairs of one text that a task compares; a text with more is copied.
+PAIRS_A_COPY = 500
 
 KEYED = "key bigint, text_id bigint, other_id bigint"
 
@@ -189,6 +191,26 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([text, other, none, none, key, pa.array([whole == 1] * len(key), pa.bool_())], names)
 
 
+def _with_grams(pairs: DataFrame, grams: DataFrame) -> DataFrame:
+    """Pairs with the grams of both texts.
+
+    A text of very many pairs, such as the first of a common passage, is copied, and its pairs are
+    spread over the copies, so that no task gets them all.
+    """
+    sides, found = [], pairs
+    for side, other in (("b", "a"), ("a", "b")):
+        busy = (pairs.groupBy(side).agg(F.ceil(F.count("*") / PAIRS_A_COPY).cast("int").alias("copies"))
+                .where("copies > 1"))
+        found = found.join(busy, side, "left").withColumn(
+            f"copy_{side}", F.pmod(F.xxhash64(other), F.coalesce("copies", F.lit(1))).cast("int")).drop("copies")
+        texts = grams.join(busy.withColumnRenamed(side, "text_id"), "text_id", "left")
+        sides.append(texts.select(F.col("text_id").alias(side), F.col("grams").alias(f"grams_{side}"), F.explode(
+            F.sequence(F.lit(0), F.coalesce("copies", F.lit(1)) - 1)).alias(f"copy_{side}")))
+    for side, texts in zip("ba", sides, strict=True):
+        found = found.join(texts, [side, f"copy_{side}"])
+    return found.select("a", "b", "grams_a", "grams_b")
+
+
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``passages`` and ``component_id`` of the documents with a passage that another text has too.
 
@@ -210,17 +232,16 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     distinct = texts.groupBy("text_id").agg(F.first("text").alias("text"))
     grams = materialize(distinct.join(ids, "text_id", "left_semi").mapInArrow(
         _grams, "text_id bigint, n_words int, grams binary"), "passage-grams")
-    side = lambda name: grams.select(F.col("text_id").alias(name), F.col("grams").alias(f"grams_{name}"))
     range_kind = "array<struct<start:int,end:int>>"
     compared = lambda pairs: materialize(
-        pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "grams_a", "grams_b").mapInArrow(
+        _with_grams(pairs, grams).mapInArrow(
             _compared, f"a bigint, b bigint, ranges_a {range_kind}, ranges_b {range_kind}, key bigint, whole boolean"),
         "passage-links")
     again = lambda checked, kind: met(checked.where(kind).select("key", F.col("a").alias("text_id"), F.col("b").alias("other_id")))
     checked = compared(pairs)
     halves = materialize(again(checked, "not whole").join(pairs, ["a", "b"], "left_anti"), "passage-pairs")
     checked = checked.union(compared(halves))
-    wholes = again(checked, "whole").join(pairs.union(halves), ["a", "b"], "left_anti")
+    wholes = materialize(again(checked, "whole").join(pairs.union(halves), ["a", "b"], "left_anti"), "passage-pairs")
     links = checked.union(compared(wholes)).where("key is null")
     ranges = links.select(F.col("a").alias("text_id"), F.inline("ranges_a")).union(
         links.select("b", F.inline("ranges_b"))).distinct()

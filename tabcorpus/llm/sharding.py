@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabcorpus.session import materialize
+from tabcorpus.session import materialize, scratch_folder
 
 SLOTS = 8192
 
@@ -33,7 +33,8 @@ def slot_map(sizes: DataFrame, shards: int, previous: DataFrame | None = None, s
     The result has ``version``, ``virtual_slot``, ``shard``, ``bytes`` and ``rows``.
     With a ``previous`` map, a slot keeps its shard unless that shard no longer
     exists or its larger slots already fill it to its share (plus ``slack``); only
-    the slots given up are placed again.  Slots are placed by falling size, each
+    the slots given up are placed again.  Its slots that have no records now stay in
+    the map, so records that return to them find their shard.  Slots are placed by falling size, each
     into the shard with the fewest bytes.  No records give an empty map.
     """
     if shards < 1:
@@ -43,11 +44,11 @@ def slot_map(sizes: DataFrame, shards: int, previous: DataFrame | None = None, s
     else:
         old = previous.select("virtual_slot", F.when(F.col("shard") < shards, F.col("shard")).alias("owner"))
         version = previous.agg((F.coalesce(F.max("version"), F.lit(0)) + 1).alias("version"))
-        owned = sizes.join(old, "virtual_slot", "left").crossJoin(F.broadcast(version))
+        owned = sizes.join(old, "virtual_slot", "full").fillna(0, ["bytes", "rows"]).crossJoin(F.broadcast(version))
     by_size = Window.partitionBy("owner").orderBy(F.desc("bytes"), "virtual_slot")
     share = F.sum("bytes").over(Window.partitionBy("version")) * ((1 + slack) / shards)
-    owned = owned.withColumn("kept", F.when(F.col("owner").isNotNull() & (F.sum("bytes").over(by_size) <= share),
-                                            F.col("owner")))
+    fits = (F.sum("bytes").over(by_size) <= share) | (F.col("bytes") == 0)
+    owned = owned.withColumn("kept", F.when(F.col("owner").isNotNull() & fits, F.col("owner")))
     slot = F.struct("bytes", "virtual_slot", "rows", "kept")
     all_slots = owned.groupBy("version").agg(
         F.sort_array(F.collect_list(slot), asc=False).alias("slots"))  # at most one element a slot
@@ -81,7 +82,7 @@ def save_map(slots: DataFrame, folder: str) -> None:
     """Add a map to the folder that keeps every version; an existing version is never replaced."""
     version = slots.select("version").first()
     if version is not None:
-        slots.drop("version").write.parquet(f"{folder.rstrip('/')}/version={version[0]}")
+        slots.drop("version").coalesce(1).write.parquet(f"{folder.rstrip('/')}/version={version[0]}")
 
 
 def load_map(spark: SparkSession, folder: str, version: int | None = None) -> DataFrame:
@@ -92,6 +93,20 @@ def load_map(spark: SparkSession, folder: str, version: int | None = None) -> Da
     return stored.where(F.col("version") == version)
 
 
+def next_map(sizes: DataFrame, shards: int, folder: str | None = None) -> DataFrame:
+    """Edit the newest map of ``folder`` for these sizes, or make the first, and store it there.
+
+    Without a ``folder`` the map goes to a new one under the checkpoint folder.
+    """
+    spark = sizes.sparkSession
+    folder = folder or scratch_folder(spark, "slot-maps")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    stored = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    slots = materialize(slot_map(sizes, shards, load_map(spark, folder) if stored else None), "slot-map")
+    save_map(slots, folder)
+    return slots
+
+
 def with_shard(records: DataFrame, slots: DataFrame) -> DataFrame:
     """Add each record's ``shard`` by its ``virtual_slot``; the records are not shuffled."""
     owner = slots.select("virtual_slot", "shard")
@@ -123,25 +138,29 @@ def document_slots(documents: DataFrame, slots: int = SLOTS) -> DataFrame:
             .withColumn("virtual_slot", virtual_slot(F.col("doc_id"), F.col("text_crc32"), F.col("size"), slots=slots)))
 
 
-def with_shards(documents: DataFrame, shards: int = 24) -> DataFrame:
-    """The documents with ``virtual_slot`` and ``shard``; their texts are not shuffled."""
+def with_shards(documents: DataFrame, shards: int = 24, maps: str | None = None) -> DataFrame:
+    """The documents with ``virtual_slot`` and ``shard``; their texts are not shuffled.
+
+    ``maps`` is the folder of the slot maps: with the same folder, a later call moves few documents.
+    """
     columns = [c for c in documents.columns if c not in ("virtual_slot", "shard")]
     small = materialize(document_slots(documents.select("doc_id", "text")).drop("text"), "sized-documents")
-    slots = materialize(slot_map(slot_sizes(small), shards), "slot-map")
+    slots = next_map(slot_sizes(small), shards, maps)
     keyed = documents.withColumn("virtual_slot", virtual_slot(
         F.col("doc_id"), F.crc32(F.coalesce("text", F.lit(""))), text_bytes()))
     return with_shard(keyed, slots).select(*columns, "virtual_slot", "shard")
 
 
-def shard_documents(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:
+def shard_documents(spark: SparkSession, folder: str, shards: int = 24, maps: str | None = None) -> DataFrame:
     """Place every document in one of ``shards`` shards of near-equal bytes.
 
     A document without an id or text is placed like any other; repeated rows share
-    a slot, and each gets a position of its own.  ``slot`` is the position in the shard.
+    a slot, and each gets a position of its own.  ``slot`` is the position in the shard.  ``maps`` is the folder
+    that keeps the slot maps of earlier runs, to be edited and not made anew.
     """
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     records = materialize(document_slots(documents).drop("text"), "sized-documents")
-    slots = materialize(slot_map(slot_sizes(records), shards), "slot-map")
+    slots = next_map(slot_sizes(records), shards, maps)
     placed = with_position(with_shard(records, slots), slots, "doc_id", "text_crc32", "size")
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",

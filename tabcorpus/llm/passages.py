@@ -111,6 +111,14 @@ def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
 
 
+def among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Which ``values`` stand in ``others``; for arrays of a text's length faster than ``numpy.isin``."""
+    if not len(others):
+        return np.zeros(len(values), bool)
+    others = np.sort(others)
+    return others[np.minimum(np.searchsorted(others, values), len(others) - 1)] == values
+
+
 def shared_ranges(same: np.ndarray) -> list[tuple[int, int]]:
     """Word ranges made of passages whose grams, but for one in nine, the other text has too (``same``)."""
     same = np.concatenate([[0], np.cumsum(same)])
@@ -146,9 +154,11 @@ def open_keys(own: np.ndarray, other: np.ndarray, same: np.ndarray) -> tuple[np.
         return none, none
     other = other.astype(np.uint64)
     halves = gram_hashes(own, HALF)[half]
-    had = np.isin(halves, gram_hashes(other, HALF))
+    had = among(halves, gram_hashes(other, HALF))
+    if not had.any():
+        return np.unique(halves), none
     wholes = gram_hashes(own, LEAST)[start[had]]
-    return np.unique(halves[~had]), np.unique(wholes[~np.isin(wholes, gram_hashes(other, LEAST))])
+    return np.unique(halves[~had]), np.unique(wholes[~among(wholes, gram_hashes(other, LEAST))])
 
 
 def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +182,7 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, keys = ([np.zeros(0, np.int64)], [np.zeros(0, np.int64)]), ([np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)])
         for a, b, x, y in zip(*(batch[c] for c in ("a", "b", "grams_a", "grams_b")), strict=True):
             a, b, x, y = a.as_py(), b.as_py(), *(np.frombuffer(v.as_buffer(), np.uint32) for v in (x, y))
-            same = np.isin(x, y), np.isin(y, x)
+            same = among(x, y), among(y, x)
             ranges = shared_ranges(same[0]), shared_ranges(same[1])
             if all(ranges):
                 for name, value in zip(out, (a, b, *ranges), strict=True):
@@ -195,12 +205,13 @@ def _with_grams(pairs: DataFrame, grams: DataFrame) -> DataFrame:
     """Pairs with the grams of both texts.
 
     A text of very many pairs, such as the first of a common passage, is copied, and its pairs are
-    spread over the copies, so that no task gets them all.
+    spread over the copies, so that no task gets them all.  The few busy texts are stored
+    first: Spark then knows their size, and shuffles neither pairs nor grams to find them.
     """
     sides, found = [], pairs
     for side, other in (("b", "a"), ("a", "b")):
-        busy = (pairs.groupBy(side).agg(F.ceil(F.count("*") / PAIRS_A_COPY).cast("int").alias("copies"))
-                .where("copies > 1"))
+        busy = materialize(pairs.groupBy(side).agg(F.ceil(F.count("*") / PAIRS_A_COPY).cast("int").alias("copies"))
+                           .where("copies > 1"), "passage-busy-texts")
         found = found.join(busy, side, "left").withColumn(
             f"copy_{side}", F.pmod(F.xxhash64(other), F.coalesce("copies", F.lit(1))).cast("int")).drop("copies")
         texts = grams.join(busy.withColumnRenamed(side, "text_id"), "text_id", "left")

@@ -40,6 +40,27 @@ def nonfinite_status(packed: DataFrame) -> DataFrame:
                         .otherwise("clean")))
 
 
+def holdout_overlap(packed: DataFrame) -> DataFrame:
+    """Per dataset with test rows: how many of them also stand among its training rows.
+
+    ``seen`` counts test rows whose features equal those of a training row, and
+    ``seen_same_label`` those for which such a row has the same label too.  Null and NaN
+    elements are equal, as are 0.0 and -0.0; a row without features equals nothing.
+    Equal rows are counted before the shuffle, so repeats cost little.
+    """
+    count = lambda part: F.count(F.when(F.col("part") == part, 1))
+    features = F.transform("x", lambda e: F.coalesce(e.cast("double"), F.lit(float("nan"))))
+    rows = (packed.filter(F.col("part").isin("train", "test")).select(*KEY, "part", "y", features.alias("x"))
+            .groupBy(*KEY, "x", "y").agg(count("test").alias("test"), count("train").alias("train")))
+    same = F.when((F.col("train") > 0) & F.col("y").isNotNull(), F.col("test")).otherwise(0)
+    by_features = rows.groupBy(*KEY, "x").agg(F.sum("test").alias("test"), F.sum("train").alias("train"),
+                                              F.sum(same).alias("same"))
+    counted = lambda c: F.sum(F.when(F.col("x").isNotNull() & (F.col("train") > 0), F.col(c)).otherwise(0))
+    return (by_features.groupBy(*KEY).agg(F.sum("test").alias("test_rows"), counted("test").alias("seen"),
+                                          counted("same").alias("seen_same_label"))
+            .filter("test_rows > 0").withColumn("seen_share", F.col("seen") / F.col("test_rows")))
+
+
 def part_presence(packed: DataFrame) -> DataFrame:
     """Per dataset key: whether train and test rows exist, and the bad flags."""
     return (packed.groupBy(*KEY)

@@ -167,6 +167,11 @@ def class_balance(spark: SparkSession, folder: str) -> DataFrame:
         *KEY, "part", "y", "rows", "share")
 
 
+def holdout_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Test rows of each dataset that its training rows repeat, which makes any score on them too good."""
+    return P.holdout_overlap(_packed(spark, folder).select(*KEY, "part", "x", "y"))
+
+
 def orphan_packed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Dataset keys present only in packed rows or only in the catalog."""
     return P.orphans(_packed(spark, folder).select(*KEY), _records(spark, folder).select(*KEY))

@@ -61,6 +61,35 @@ def holdout_overlap(packed: DataFrame) -> DataFrame:
             .filter("test_rows > 0").withColumn("seen_share", F.col("seen") / F.col("test_rows")))
 
 
+def baseline_scores(manifest: DataFrame, packed: DataFrame) -> DataFrame:
+    """Score the best constant answer of each manifest row's dataset on its test labels.
+
+    Classification answers with the most frequent training label, the lowest on a tie, and
+    gives ``accuracy`` and the ``log_loss`` of the training shares, infinite if a test label
+    never occurs in training.  Regression answers with the mean, and gives ``rmse``.  Null
+    labels don't count; without training labels, or test labels to score, scores are null.
+    """
+    labelled = packed.filter(F.col("part").isin("train", "test") & F.col("y").isNotNull()).select(
+        *KEY, F.col("y").cast("double").alias("y"), (F.col("part") == "train").alias("known"))
+    train, test = F.when(F.col("known"), F.col("y")), F.when(~F.col("known"), F.col("y"))
+    ranges = labelled.groupBy(*KEY).agg(
+        F.count(train).alias("learnt"), F.count(test).alias("scored"), F.avg(train).alias("mean"),
+        F.sqrt(F.var_pop(test) + F.pow(F.avg(test) - F.avg(train), 2)).alias("error"))
+    labels = labelled.groupBy(*KEY, "y").agg(F.count(train).alias("train"), F.count(test).alias("test"))
+    classes = labels.groupBy(*KEY).agg(
+        F.max(F.when(F.col("train") > 0, F.struct("train", (-F.col("y")).alias("low"), "y", "test"))).alias("top"),
+        F.sum(F.when(F.col("train") > 0, F.col("test") * F.ln("train"))).alias("logs"),
+        F.bool_or((F.col("train") == 0) & (F.col("test") > 0)).alias("unseen"))
+    rows = manifest.select(*KEY, "task").join(ranges.join(classes, KEY), KEY, "left").fillna(0, ["learnt", "scored"])
+    is_class = F.col("task") == "classification"
+    scores = (F.col("learnt") > 0) & (F.col("scored") > 0)
+    loss = F.when(F.col("unseen"), F.lit(float("inf"))).otherwise(F.ln("learnt") - F.col("logs") / F.col("scored"))
+    return rows.select(
+        *KEY, "task", "scored", F.when(is_class, F.col("top.y")).otherwise(F.col("mean")).alias("answer"),
+        F.when(scores & is_class, F.col("top.test") / F.col("scored")).alias("accuracy"),
+        F.when(scores & is_class, loss).alias("log_loss"), F.when(scores & ~is_class, F.col("error")).alias("rmse"))
+
+
 def part_presence(packed: DataFrame) -> DataFrame:
     """Per dataset key: whether train and test rows exist, and the bad flags."""
     return (packed.groupBy(*KEY)

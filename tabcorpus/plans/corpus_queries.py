@@ -172,6 +172,11 @@ def holdout_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return P.holdout_overlap(_packed(spark, folder).select(*KEY, "part", "x", "y"))
 
 
+def baseline_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of each dataset's best constant answer, the floor for a model trained on the corpus."""
+    return P.baseline_scores(_located_manifest(spark, folder), _packed(spark, folder).select(*KEY, "part", "y"))
+
+
 def orphan_packed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Dataset keys present only in packed rows or only in the catalog."""
     return P.orphans(_packed(spark, folder).select(*KEY), _records(spark, folder).select(*KEY))

@@ -1,3 +1,4 @@
+import hashlib
 import math
 from collections import Counter
 
@@ -5,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabcorpus.operators import preparation as P
-from tabcorpus.operators.ranking import bucketed_positions, bucketed_take, hex_prefix_bucket, value_bucket
+from tabcorpus.operators.ranking import (bucketed_positions, bucketed_take, digest_level, hex_prefix_bucket, spread_bucket,
+                                         value_bucket)
 
 RAW = "task_id bigint, row_key bigint, cells array<string>, target string"
 
@@ -48,6 +50,32 @@ def test_sample_stable_under_repartition(spark):
     assert a == b and len(a) == 100
 
 
+def test_sample_takes_the_first_digests_of_large_and_small_strata(spark, monkeypatch):
+    monkeypatch.setattr(P, "LARGE_STRATUM", 500)
+    rows = [(4, i, [str(i)], "rare" if i % 20 == 0 else "common") for i in range(3000)]
+    rows += [(5, i, [str(i)], "lone" if i == 0 else "other") for i in range(900)]  # can't be stratified
+    digest = lambda r: hashlib.md5(f"sample:0:{r[0]}:{r[1]}".encode()).hexdigest()
+    first = lambda target, n: [r[1] for r in sorted((r for r in rows if r[0] == 4 and r[3] == target), key=digest)[:n]]
+    got = P.subsample(typed(spark, rows), 60).collect()
+    assert {r.task_id for r in got} == {4}
+    assert sorted(r.row_key for r in got) == sorted(first("common", 57) + first("rare", 3))
+
+
+def test_strata_are_counted_in_one_row_each(spark):
+    # A row for each stratum and digest would be as many as the rows themselves.
+    rows = spark.range(4000).select(F.lit(1).alias("task_id"), F.lit("classification").alias("task"), F.lit(200).alias("_k"),
+                                    (F.col("id") % 2).cast("string").alias("_stratum"),
+                                    digest_level(F.md5(F.col("id").cast("string"))).alias("_level"))
+    counts = P.stratum_counts(rows).collect()
+    assert sorted((r._stratum, r.n_c, r._up_to[-1]) for r in counts) == [("0", 2000, 2000), ("1", 2000, 2000)]
+
+
+def test_small_groups_have_one_bucket(spark):
+    digests = spark.range(2000).select(F.md5(F.col("id").cast("string")).alias("h"))
+    buckets = lambda rows: digests.select(spread_bucket(F.col("h"), F.lit(rows)).alias("b")).distinct().count()
+    assert buckets(2000) == 1 and buckets(40_000) == 10
+
+
 def test_bucketed_positions_equal_row_number(spark):
     df = spark.range(0, 5000).select((F.col("id") % 3).alias("g"), ((F.col("id") * 7919) % 5003).alias("k"))
     got = bucketed_positions(df, ["g"], [F.col("k")], value_bucket(F.col("k"), 64)).collect()

@@ -111,3 +111,16 @@ def test_teacher_and_feature_stats(spark):
     nc = spark.createDataFrame([("/r", "s", 0, 2)], "root string, shard_relpath string, dataset_index bigint, n_classes bigint")
     got = sorted((r.row_index, r.status) for r in P.teacher_validate(teacher, nc, packed).collect())
     assert got == [(0, "ok"), (0, "width"), (1, "sum"), (9, "no_packed_row")]
+
+
+def test_recombining_checks_row_indices_once(spark):
+    key = "root string, shard_relpath string, dataset_index bigint"
+    rows = [("r", "a", 0, "train", 5), ("r", "a", 0, "test", 2), ("r", "b", 0, "train", 1), ("r", "b", 0, "test", 1),
+            ("r", "c", 0, "train", 0)]
+    packed = spark.createDataFrame(rows, f"{key}, part string, row_index bigint")
+    out = P.split_recombine(packed, spark.createDataFrame([("r", "a", 0), ("r", "b", 0)], key))
+    got = sorted((r.shard_relpath, r.position, r.part, r.mode) for r in out.collect())
+    assert got == [("a", 0, "test", "global_row_index"), ("a", 1, "train", "global_row_index"),
+                   ("b", 0, "train", "split_concat"), ("b", 1, "test", "split_concat")]
+    # The check is stored, not repeated for each reader of the positions.
+    assert "distinct" not in out._jdf.queryExecution().optimizedPlan().toString()

@@ -8,6 +8,9 @@ have the same smallest gram under most functions, so nodes meet in a join on tha
 and on the smallest gram of another function in the half passage before or after it,
 one of which lies within the passage.  Texts that meet are then compared gram by gram.
 
+Two grams also meet by chance, and ever more often as the texts grow in number.  So a key ends
+in a short sketch of the half passage, and only texts with like sketches are compared.
+
 Of the texts under one key, each is compared with one other only.  Where that one has the
 key but not the half passage around it, the half becomes a key, and where it has the half but
 not the whole passage, the whole does.  The texts with the same words meet in these further
@@ -33,6 +36,12 @@ LEAST_WORDS = 50
 LEAST = LEAST_WORDS - GRAM + 1
 HASHES = 4
 HALF = LEAST // 2
+#: A half's sketch: two bits of its smallest gram under each of so many functions.
+SKETCHED = 8
+SKETCH_BITS = 2 * SKETCHED
+#: Equal parts of the sketches of like halves. Halves that share 8 of 10 grams have fewer in 3 of 1,000 cases,
+#: unlike ones have as many in about 1 of 6.
+ALIKE = 4
 #: Passages of equal length that share 8 of 9 grams have a Jaccard similarity of 0.8.
 SHARE = 8 / 9
 #: Pairs of one text that a task compares; a text with more is copied.
@@ -45,21 +54,37 @@ def _salt(number: int) -> np.uint64:
     return np.uint64((number * 0x9E3779B97F4A7C15 + 0x632BE59BD9B4E019) % 2**64)
 
 
+def half_sketches(grams: np.ndarray) -> np.ndarray:
+    """The sketch of each run of ``HALF`` grams."""
+    grams, out = grams.astype(np.uint32), np.zeros(len(grams) - HALF + 1, np.uint16)
+    for i in range(SKETCHED):
+        low = sliding(grams * (_salt(100 + i).astype(np.uint32) | np.uint32(1)), HALF, np.minimum)
+        out = out << np.uint16(2) | (low & np.uint32(3)).astype(np.uint16)
+    return out
+
+
+def alike(keys: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Which pairs of keys end in sketches of like halves."""
+    differ = keys ^ others
+    return SKETCHED - np.bitwise_count((differ | differ >> 1) & 0x5555) >= ALIKE
+
+
 def passage_keys(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of nodes that stand for whole passages, and their join keys."""
+    """Places of nodes that stand for whole passages, and their join keys, which end in the half's sketch."""
+    if len(grams) < LEAST:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    sketches = half_sketches(grams).astype(np.uint64)
+    bits = np.uint64(SKETCH_BITS)
     hashed = [mix(grams ^ _salt(i)) for i in range(HASHES)]
     places, keys = [], []
     for i, values in enumerate(hashed):
         at = window_minima(values, LEAST)
-        if not len(at):
-            continue
         low = sliding(hashed[(i + 1) % HASHES], HALF, np.minimum)
         for side, start in enumerate((at, at - HALF + 1)):
             inside = (start >= 0) & (start < len(low))
             places.append(at[inside])
-            keys.append(mix(values[at[inside]] ^ mix(low[start[inside]] + _salt(HASHES + 2 * i + side))))
-    if not places:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+            key = mix(values[at[inside]] ^ mix(low[start[inside]] + _salt(HASHES + 2 * i + side)))
+            keys.append(key >> bits << bits | sketches[start[inside]])
     return np.concatenate(places), np.concatenate(keys)
 
 
@@ -89,8 +114,12 @@ def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each row of a sorted partition to the first text of its key."""
-    key, first = None, 0
+    """Link each row of a sorted partition to the first text of its key.
+
+    If their sketches are unlike, the row is linked to the first text with its own sketch instead.
+    """
+    # The last key so far without its sketch, its first row, and the first texts of sketches unlike that row's.
+    last, first, unlike = None, (0, 0), {}
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -100,12 +129,25 @@ def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = [np.stack([ids[ready], others[ready]], 1)]
         keys, ids = keys[~ready], ids[~ready]
         if len(keys):
-            start = np.searchsorted(keys, keys)
-            lead = ids[start]
-            if key == keys[0]:
-                lead[start == 0] = first
+            group = keys >> SKETCH_BITS
+            start = np.searchsorted(group, group)
+            lead_key, lead = keys[start], ids[start]
+            if last == group[0]:
+                lead_key[start == 0], lead[start == 0] = first
+            if last != group[-1]:
+                last, first = group[-1], (lead_key[-1], lead[-1])
+                seen, unlike = unlike, {}
+            else:
+                seen = unlike
+            apart = np.flatnonzero(~alike(keys, lead_key))
+            own, at, back = np.unique(keys[apart], return_index=True, return_inverse=True)
+            own_lead = ids[apart[at]]
+            for i in np.flatnonzero((own >> SKETCH_BITS == group[0]) | (own >> SKETCH_BITS == last)):
+                own_lead[i] = seen.get(own[i], own_lead[i])
+                if own[i] >> SKETCH_BITS == last:
+                    unlike[own[i]] = own_lead[i]
+            lead[apart] = own_lead[back]
             pairs.append(np.stack([ids, lead], 1))
-            key, first = keys[-1], lead[-1]
         both = np.concatenate(pairs)
         both = np.unique(np.sort(both[both[:, 0] != both[:, 1]], 1), axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
@@ -208,6 +250,8 @@ def _with_grams(pairs: DataFrame, grams: DataFrame) -> DataFrame:
     spread over the copies, so that no task gets them all.  The few busy texts are stored
     first: Spark then knows their size, and shuffles neither pairs nor grams to find them.
     """
+    # Later rounds have few pairs; the grams of other texts need no shuffle.
+    grams = grams.join(pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct(), "text_id", "left_semi")
     sides, found = [], pairs
     for side, other in (("b", "a"), ("a", "b")):
         busy = materialize(pairs.groupBy(side).agg(F.ceil(F.count("*") / PAIRS_A_COPY).cast("int").alias("copies"))
@@ -235,7 +279,8 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     rows = materialize(texts.select("doc_id", "text_id"), "passage-texts")
     copies = materialize(rows.groupBy("text_id").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id")),
                          "passage-copies")
-    met = lambda keyed: (keyed.repartition("key").sortWithinPartitions("key", "text_id")
+    unsketched = F.shiftright("key", SKETCH_BITS)
+    met = lambda keyed: (keyed.repartition(unsketched).sortWithinPartitions(unsketched, "text_id")
                          .mapInArrow(_met, "a bigint, b bigint").distinct())
     pairs = materialize(met(texts.select("text_id", "text").mapInArrow(_keyed, KEYED)), "passage-pairs")
     ids = (pairs.select(F.col("a").alias("text_id")).union(pairs.select("b"))

@@ -250,8 +250,6 @@ def _with_grams(pairs: DataFrame, grams: DataFrame) -> DataFrame:
     spread over the copies, so that no task gets them all.  The few busy texts are stored
     first: Spark then knows their size, and shuffles neither pairs nor grams to find them.
     """
-    # Later rounds have few pairs; the grams of other texts need no shuffle.
-    grams = grams.join(pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct(), "text_id", "left_semi")
     sides, found = [], pairs
     for side, other in (("b", "a"), ("a", "b")):
         busy = materialize(pairs.groupBy(side).agg(F.ceil(F.count("*") / PAIRS_A_COPY).cast("int").alias("copies"))
@@ -289,16 +287,18 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     grams = materialize(distinct.join(ids, "text_id", "left_semi").mapInArrow(
         _grams, "text_id bigint, n_words int, grams binary"), "passage-grams")
     range_kind = "array<struct<start:int,end:int>>"
-    compared = lambda pairs: materialize(
+    compared = lambda pairs, grams: materialize(
         _with_grams(pairs, grams).mapInArrow(
             _compared, f"a bigint, b bigint, ranges_a {range_kind}, ranges_b {range_kind}, key bigint, whole boolean"),
         "passage-links")
     again = lambda checked, kind: met(checked.where(kind).select("key", F.col("a").alias("text_id"), F.col("b").alias("other_id")))
-    checked = compared(pairs)
+    # Later rounds have few pairs; the grams of other texts need no shuffle.
+    needed = lambda pairs: grams.join(pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct(), "text_id", "left_semi")
+    checked = compared(pairs, grams)
     halves = materialize(again(checked, "not whole").join(pairs, ["a", "b"], "left_anti"), "passage-pairs")
-    checked = checked.union(compared(halves))
+    checked = checked.union(compared(halves, needed(halves)))
     wholes = materialize(again(checked, "whole").join(pairs.union(halves), ["a", "b"], "left_anti"), "passage-pairs")
-    links = checked.union(compared(wholes)).where("key is null")
+    links = checked.union(compared(wholes, needed(wholes))).where("key is null")
     ranges = links.select(F.col("a").alias("text_id"), F.inline("ranges_a")).union(
         links.select("b", F.inline("ranges_b"))).distinct()
     merged = F.aggregate(

@@ -36,16 +36,19 @@ LEAST_WORDS = 50
 LEAST = LEAST_WORDS - GRAM + 1
 HASHES = 4
 HALF = LEAST // 2
-#: A half's sketch: two bits of its smallest gram under each of so many functions.
+#: A half's sketch: three bits of its smallest gram under each of so many functions.
 SKETCHED = 8
-SKETCH_BITS = 2 * SKETCHED
-#: Equal parts of the sketches of like halves. Halves that share 8 of 10 grams have fewer in 3 of 1,000 cases,
-#: unlike ones have as many in about 1 of 6.
+SKETCH_BITS = 3 * SKETCHED
+#: Equal parts of the sketches of like halves. Like halves, with a Jaccard similarity of 0.8, have fewer in 6 of 1,000
+#: cases, halves without a common gram have as many in 1 of 90.
 ALIKE = 4
 #: Passages of equal length that share 8 of 9 grams have a Jaccard similarity of 0.8.
 SHARE = 8 / 9
 #: Pairs of one text that a task compares; a text with more is copied.
 PAIRS_A_COPY = 500
+#: Bits that mark wanted texts: so many for each text, and at most so many in all (16 MB).
+MARKS_A_TEXT = 16
+MOST_MARKS = 2**27
 
 KEYED = "key bigint, text_id bigint, other_id bigint"
 
@@ -56,17 +59,17 @@ def _salt(number: int) -> np.uint64:
 
 def half_sketches(grams: np.ndarray) -> np.ndarray:
     """The sketch of each run of ``HALF`` grams."""
-    grams, out = grams.astype(np.uint32), np.zeros(len(grams) - HALF + 1, np.uint16)
+    grams, out = grams.astype(np.uint32), np.zeros(len(grams) - HALF + 1, np.uint32)
     for i in range(SKETCHED):
         low = sliding(grams * (_salt(100 + i).astype(np.uint32) | np.uint32(1)), HALF, np.minimum)
-        out = out << np.uint16(2) | (low & np.uint32(3)).astype(np.uint16)
+        out = out << np.uint32(3) | low & np.uint32(7)
     return out
 
 
 def alike(keys: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Which pairs of keys end in sketches of like halves."""
     differ = keys ^ others
-    return SKETCHED - np.bitwise_count((differ | differ >> 1) & 0x5555) >= ALIKE
+    return SKETCHED - np.bitwise_count((differ | differ >> 1 | differ >> 2) & 0o11111111) >= ALIKE
 
 
 def passage_keys(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -243,6 +246,18 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([text, other, none, none, key, pa.array([whole == 1] * len(key), pa.bool_())], names)
 
 
+def _marked(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``table`` whose ``text_id`` is among ``ids``, and a few others.
+
+    The ids are bits of a small table that every task gets, so the rows left out are never shuffled.
+    """
+    bit = F.pmod("text_id", F.lit(min(MOST_MARKS, MARKS_A_TEXT * ids.count() + 1)))
+    part, place = F.bitmap_bucket_number(bit), F.bitmap_bit_position(bit)
+    marks = ids.select("text_id").groupBy(part.alias("part")).agg(F.bitmap_construct_agg(place).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", (F.shiftright(place, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return table.join(F.broadcast(marks), (part == F.col("part")) & (F.getbit(byte, (place % 8).cast("int")) == 1), "left_semi")
+
+
 def _with_grams(pairs: DataFrame, grams: DataFrame) -> DataFrame:
     """Pairs with the grams of both texts.
 
@@ -256,7 +271,8 @@ def _with_grams(pairs: DataFrame, grams: DataFrame) -> DataFrame:
                            .where("copies > 1"), "passage-busy-texts")
         found = found.join(busy, side, "left").withColumn(
             f"copy_{side}", F.pmod(F.xxhash64(other), F.coalesce("copies", F.lit(1))).cast("int")).drop("copies")
-        texts = grams.join(busy.withColumnRenamed(side, "text_id"), "text_id", "left")
+        texts = _marked(grams, pairs.select(F.col(side).alias("text_id"))).join(
+            busy.withColumnRenamed(side, "text_id"), "text_id", "left")
         sides.append(texts.select(F.col("text_id").alias(side), F.col("grams").alias(f"grams_{side}"), F.explode(
             F.sequence(F.lit(0), F.coalesce("copies", F.lit(1)) - 1)).alias(f"copy_{side}")))
     for side, texts in zip("ba", sides, strict=True):
@@ -281,24 +297,22 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     met = lambda keyed: (keyed.repartition(unsketched).sortWithinPartitions(unsketched, "text_id")
                          .mapInArrow(_met, "a bigint, b bigint").distinct())
     pairs = materialize(met(texts.select("text_id", "text").mapInArrow(_keyed, KEYED)), "passage-pairs")
-    ids = (pairs.select(F.col("a").alias("text_id")).union(pairs.select("b"))
-           .union(copies.where("copies > 1").select("text_id")).distinct())
-    distinct = texts.groupBy("text_id").agg(F.first("text").alias("text"))
+    ids = materialize(pairs.select(F.col("a").alias("text_id")).union(pairs.select("b"))
+                      .union(copies.where("copies > 1").select("text_id")).distinct(), "passage-candidates")
+    distinct = _marked(texts, ids).groupBy("text_id").agg(F.first("text").alias("text"))
     grams = materialize(distinct.join(ids, "text_id", "left_semi").mapInArrow(
         _grams, "text_id bigint, n_words int, grams binary"), "passage-grams")
     range_kind = "array<struct<start:int,end:int>>"
-    compared = lambda pairs, grams: materialize(
+    compared = lambda pairs: materialize(
         _with_grams(pairs, grams).mapInArrow(
             _compared, f"a bigint, b bigint, ranges_a {range_kind}, ranges_b {range_kind}, key bigint, whole boolean"),
         "passage-links")
     again = lambda checked, kind: met(checked.where(kind).select("key", F.col("a").alias("text_id"), F.col("b").alias("other_id")))
-    # Later rounds have few pairs; the grams of other texts need no shuffle.
-    needed = lambda pairs: grams.join(pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct(), "text_id", "left_semi")
-    checked = compared(pairs, grams)
+    checked = compared(pairs)
     halves = materialize(again(checked, "not whole").join(pairs, ["a", "b"], "left_anti"), "passage-pairs")
-    checked = checked.union(compared(halves, needed(halves)))
+    checked = checked.union(compared(halves))
     wholes = materialize(again(checked, "whole").join(pairs.union(halves), ["a", "b"], "left_anti"), "passage-pairs")
-    links = checked.union(compared(wholes, needed(wholes))).where("key is null")
+    links = checked.union(compared(wholes)).where("key is null")
     ranges = links.select(F.col("a").alias("text_id"), F.inline("ranges_a")).union(
         links.select("b", F.inline("ranges_b"))).distinct()
     merged = F.aggregate(
